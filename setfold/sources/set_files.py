@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from setfold.functions.text import SET_SEPARATOR, parse_set_line
 
 
-def read_sets(lines: DataFrame, id_col: str, line_col: str = "line", sep: str = SET_SEPARATOR) -> DataFrame:
-    """``(id, items)`` with one row per input row; repeated items collapse, equal lines stay two rows."""
-    return lines.select(F.col(id_col), parse_set_line(F.col(line_col), sep).alias("items"))
+def read_sets(lines: DataFrame, id_col: str, line_col: str = "line", sep: str = SET_SEPARATOR, keep=()) -> DataFrame:
+    """``(id, items, *keep)`` with one row per input row; repeated items collapse, equal lines stay two rows."""
+    return lines.select(F.col(id_col), parse_set_line(F.col(line_col), sep).alias("items"), *keep)
 
 
 def read_set_file(spark: SparkSession, path: str, sep: str = SET_SEPARATOR) -> DataFrame:
@@ -24,7 +24,7 @@ def read_set_file(spark: SparkSession, path: str, sep: str = SET_SEPARATOR) -> D
     position; it is unique, keeps equal lines apart and is stable for a fixed
     file layout.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.option("lineSep", LINE_SEPARATOR).text(path).select(
         "value",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -34,11 +34,21 @@ def read_set_file(spark: SparkSession, path: str, sep: str = SET_SEPARATOR) -> D
     return lines.select(set_id.alias("set_id"), parse_set_line(F.col("value"), sep).alias("items"))
 
 
+# Set files end each line with a bare line feed; a carriage return stays part of the text.
+LINE_SEPARATOR = "\n"
+
+
 def invalid_set_rows(sets: DataFrame, items_col: str = "items", sep: str = SET_SEPARATOR) -> DataFrame:
-    """Rows that cannot be written and read back: empty sets or items holding the separator."""
+    """Rows that cannot be written and read back: empty sets, or items holding the
+    separator or a line feed."""
     items = F.col(items_col)
-    holds_sep = F.exists(items, lambda x: F.contains(x, F.lit(sep)))
-    return sets.filter((F.size(items) == 0) | holds_sep | items.isNull())
+    unreadable = F.exists(items, lambda x: F.contains(x, F.lit(sep)) | F.contains(x, F.lit(LINE_SEPARATOR)))
+    return sets.filter((F.size(items) == 0) | unreadable | items.isNull())
+
+
+def read_set_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The raw lines of set files, split on line feeds only, as ``(line)``."""
+    return spark.read.option("lineSep", LINE_SEPARATOR).text(path).select(F.col("value").alias("line"))
 
 
 def write_set_file(sets: DataFrame, path: str, items_col: str = "items", sep: str = SET_SEPARATOR) -> None:
@@ -52,4 +62,4 @@ def write_set_file(sets: DataFrame, path: str, items_col: str = "items", sep: st
     if not invalid_set_rows(sets, items_col, sep).isEmpty():
         raise ValueError("cannot write empty sets or items containing the separator")
     line = F.array_join(F.array_sort(F.col(items_col)), sep)
-    sets.select(line.alias("value")).write.mode("errorifexists").text(path)
+    sets.select(line.alias("value")).write.mode("errorifexists").option("lineSep", LINE_SEPARATOR).text(path)
