@@ -26,6 +26,7 @@ from setfold.operators.report import cluster_report as render_report
 from setfold.operators.report import cluster_sizes, label_centroids, run_summary, write_report
 from setfold.operators.sets import frequent_items, item_counts, jaccard_pairs, max_item_count
 from setfold.plans.fit import RUN, ClusterFit, RunSpec, fit_clusters, fit_runs, new_state_dir
+from setfold.plans.sql_parts import PLAYLIST_SETS_CTE, assign_cte, fit_ctes, seeds_cte, set_sql, update_cte
 from setfold.sources.set_files import read_sets
 from setfold.sources.tables import new_output_folder, read_table
 
@@ -412,3 +413,165 @@ def resume_playlist_fit(spark: SparkSession, root: str, pause_after: int = 3, st
     resumed = fit_playlists(spark, root, state_dir=state_dir)
     return fit_rows(resumed)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant restates what the query of the same name returns, over the
+# input tables registered as views; tests compare the Spark result with it.
+
+_SETS = PLAYLIST_SETS_CTE
+_SEEDS = seeds_cte("sets", K, SEED)
+_SEED_ASSIGN = assign_cte("a1", "sets", "seeds")
+
+READ_PLAYLIST_SETS_SQL = f"WITH {_SETS} SELECT id AS playlist_id, items FROM sets"
+
+SAMPLE_PLAYLISTS_SQL = (
+    f"WITH {_SETS} SELECT id AS playlist_id, items FROM sets "
+    "WHERE ('0x' || substr(md5('sample:42:' || id::VARCHAR), 1, 8))::UBIGINT::DOUBLE < 0.1 * 4294967296.0"
+)
+
+SEED_PLAYLIST_CENTROIDS_SQL = f"WITH {_SETS}, {_SEEDS} SELECT cluster_id, id AS playlist_id, items FROM seeds"
+
+SCORE_PLAYLISTS_AGAINST_SEEDS_SQL = (
+    f"WITH {_SETS}, {_SEEDS}, g AS (SELECT s.id, c.cluster_id, len(list_intersect(s.items, c.items)) AS n_common, "
+    "len(list_distinct(list_concat(s.items, c.items))) AS n_total FROM sets s CROSS JOIN seeds c) "
+    "SELECT id AS playlist_id, cluster_id, n_common::INTEGER AS n_common, n_total::INTEGER AS n_total, "
+    "CASE WHEN n_total = 0 THEN NULL ELSE n_common::DOUBLE / n_total END AS similarity FROM g"
+)
+
+ASSIGN_PLAYLISTS_TO_SEEDS_SQL = (
+    f"WITH {_SETS}, {_SEEDS}, {_SEED_ASSIGN} SELECT id AS playlist_id, cluster_id, similarity FROM a1"
+)
+
+CLUSTERED_PLAYLISTS_SQL = (
+    f"WITH {_SETS}, {_SEEDS}, {_SEED_ASSIGN} "
+    "SELECT id AS playlist_id, cluster_id, similarity, items FROM a1 WHERE cluster_id IS NOT NULL"
+)
+
+SEED_CLUSTER_MEMBERS_SQL = (
+    f"WITH {_SETS}, {_SEEDS}, {_SEED_ASSIGN} SELECT cluster_id, id AS playlist_id, items FROM a1 WHERE cluster_id = 0"
+)
+
+SEED_CLUSTER_ITEM_COUNTS_SQL = (
+    f"WITH {_SETS}, {_SEEDS}, {_SEED_ASSIGN} SELECT cluster_id, item, count(*) AS n FROM "
+    "(SELECT cluster_id, unnest(items) AS item FROM a1 WHERE cluster_id IS NOT NULL) GROUP BY ALL"
+)
+
+SEED_CLUSTER_TOP_COUNTS_SQL = (
+    f"WITH {_SETS}, {_SEEDS}, {_SEED_ASSIGN}, "
+    "counts AS (SELECT cluster_id, item, count(*) AS n FROM (SELECT cluster_id, unnest(items) AS item FROM a1 "
+    "WHERE cluster_id IS NOT NULL) GROUP BY ALL), "
+    "tops AS (SELECT cluster_id, max(n) AS max_n FROM counts GROUP BY cluster_id), "
+    "members AS (SELECT cluster_id, count(*) AS members FROM a1 WHERE cluster_id IS NOT NULL GROUP BY cluster_id) "
+    "SELECT g.cluster_id::INTEGER AS cluster_id, coalesce(t.max_n, 0)::BIGINT AS max_n, coalesce(m.members, 0)::BIGINT AS members "
+    "FROM range(10) g(cluster_id) LEFT JOIN tops t ON g.cluster_id = t.cluster_id LEFT JOIN members m ON g.cluster_id = m.cluster_id"
+)
+
+_SIZES_TAIL = (
+    "SELECT g.cluster_id::INTEGER AS cluster_id, coalesce(s.size, 0)::BIGINT AS size, "
+    "trunc(coalesce(s.size, 0)::DOUBLE / (SELECT count(*) FROM {a}) * 100)::INTEGER AS pct "
+    "FROM range({k}) g(cluster_id) LEFT JOIN (SELECT cluster_id, count(*) AS size FROM {a} "
+    "WHERE cluster_id IS NOT NULL GROUP BY cluster_id) s ON g.cluster_id = s.cluster_id"
+)
+
+SEED_CLUSTER_SIZES_SQL = f"WITH {_SETS}, {_SEEDS}, {_SEED_ASSIGN} " + _SIZES_TAIL.format(a="a1", k=K)
+
+FIRST_ROUND_CENTROIDS_SQL = (
+    f"WITH {_SETS}, {_SEEDS}, {_SEED_ASSIGN}, {update_cte('c1', 'a1', K, THRESHOLD)} SELECT cluster_id, items FROM c1"
+)
+
+FIRST_ROUND_CONVERGENCE_SQL = (
+    f"WITH {_SETS}, {_SEEDS}, {_SEED_ASSIGN}, {update_cte('c1', 'a1', K, THRESHOLD)}, "
+    "p AS (SELECT o.items AS a, n.items AS b FROM seeds o JOIN c1 n USING (cluster_id)) "
+    "SELECT coalesce(sum(CASE WHEN len(list_distinct(list_concat(a, b))) = 0 THEN NULL "
+    "ELSE len(list_intersect(a, b))::DOUBLE / len(list_distinct(list_concat(a, b))) END), 0.0) AS similarity_sum, "
+    "count(*) FILTER (WHERE a = b) AS n_unchanged, count(*) FILTER (WHERE len(a) = 0 AND len(b) = 0) AS n_both_empty FROM p"
+)
+
+_ITEM_COUNTS = "counts AS (SELECT item, count(*) AS n FROM (SELECT unnest(items) AS item FROM sets) GROUP BY item)"
+
+PLAYLIST_ITEM_COUNTS_SQL = f"WITH {_SETS}, {_ITEM_COUNTS} SELECT item, n FROM counts"
+
+PLAYLIST_TOP_ITEM_COUNT_SQL = f"WITH {_SETS}, {_ITEM_COUNTS} SELECT max(n) AS max_n FROM counts"
+
+PLAYLIST_AVERAGE_SET_SQL = (
+    f"WITH {_SETS}, {_ITEM_COUNTS} SELECT item, n FROM counts "
+    "WHERE n::DOUBLE >= (SELECT max(n) FROM counts)::DOUBLE * 0.3::DOUBLE"
+)
+
+PLAYLIST_PAIR_SIMILARITY_SQL = (
+    f"WITH {_SETS}, p AS (SELECT id, items, lag(id) OVER (ORDER BY id) AS other_id FROM sets), "
+    "j AS (SELECT p.id, p.other_id, len(list_intersect(p.items, o.items)) AS c, "
+    "len(list_distinct(list_concat(p.items, o.items))) AS t FROM p JOIN sets o ON o.id = p.other_id) "
+    "SELECT id AS playlist_id, other_id, c::INTEGER AS n_common, t::INTEGER AS n_total, "
+    "CASE WHEN t = 0 THEN NULL ELSE c::DOUBLE / t END AS similarity FROM j"
+)
+
+PLAYLIST_DUPLICATE_LINES_SQL = (
+    "SELECT line, count(*) AS n, list_sort(list(playlist_id)) AS playlist_ids, min(created_at) AS first_created "
+    "FROM playlists GROUP BY line HAVING count(*) >= 2"
+)
+
+_FIT = fit_ctes("sets", K, SEED, THRESHOLD, MAX_ITER, True)
+_FIT_FULL = fit_ctes("sets", K, SEED, THRESHOLD, MAX_ITER, False)
+
+FIT_PLAYLIST_CLUSTERS_SQL = (
+    f"WITH {_SETS}, {_FIT} SELECT id AS playlist_id, cluster_id, similarity, iterations, stop_reason FROM final"
+)
+
+RESUME_PLAYLIST_FIT_SQL = FIT_PLAYLIST_CLUSTERS_SQL
+
+FIT_PLAYLIST_CLUSTERS_FULL_SQL = (
+    f"WITH {_SETS}, {_FIT_FULL} SELECT id AS playlist_id, cluster_id, similarity, iterations, stop_reason FROM final"
+)
+
+FIT_PLAYLIST_CENTROIDS_SQL = f"WITH {_SETS}, {_FIT} SELECT cluster_id, items FROM final_centroids"
+
+FIT_RUN_SUMMARY_SQL = (
+    f"WITH {_SETS}, {_FIT} SELECT count(*) AS data_count, 10 AS k, any_value(iterations) AS iterations, "
+    "count(*) FILTER (WHERE cluster_id IS NULL) AS unclustered, any_value(stop_reason) AS stop_reason FROM final"
+)
+
+FIT_CLUSTER_SIZES_SQL = f"WITH {_SETS}, {_FIT} " + _SIZES_TAIL.format(a="final", k=K)
+
+_LABELS = "labels AS (SELECT cluster_id, cluster_id::VARCHAR || ': {' || array_to_string(items, ', ') || '}' AS label FROM final_centroids)"
+
+CENTROID_LABELS_SQL = f"WITH {_SETS}, {_FIT}, {_LABELS} SELECT cluster_id, label FROM labels"
+
+CLUSTER_REPORT_SQL = (
+    f"WITH {_SETS}, {_FIT}, {_LABELS}, "
+    f"sizes AS ({_SIZES_TAIL.format(a='final', k=K)}), "
+    "summary AS (SELECT count(*) AS n, any_value(iterations) AS it, count(*) FILTER (WHERE cluster_id IS NULL) AS u FROM final) "
+    "SELECT 0 AS line_no, '' AS line UNION ALL SELECT 1, 'CLUSTERING RESULTS' "
+    "UNION ALL SELECT 2, 'Dataset Size = ' || n FROM summary UNION ALL SELECT 3, 'K = 10' "
+    "UNION ALL SELECT 4, 'Iterations = ' || it FROM summary UNION ALL SELECT 5, '    ' UNION ALL SELECT 6, 'Summary:' "
+    "UNION ALL SELECT 7 + cluster_id, cluster_id || ': ' || size || '(' || pct || '%)' FROM sizes "
+    "UNION ALL SELECT 17, 'Unclustered: ' || u FROM summary UNION ALL SELECT 18, '' UNION ALL SELECT 19, 'Centroids: ' "
+    "UNION ALL SELECT 20 + cluster_id, label FROM labels"
+)
+
+_FRESH = assign_cte("fresh", "sets", "final_centroids")
+
+FRESH_PLAYLIST_ASSIGNMENTS_SQL = (
+    f"WITH {_SETS}, {_FIT}, {_FRESH} SELECT id AS playlist_id, cluster_id, similarity FROM fresh"
+)
+
+FIT_CLUSTER_COHESION_SQL = (
+    f"WITH {_SETS}, {_FIT}, {_FRESH} SELECT g.cluster_id::INTEGER AS cluster_id, count(f.id) AS n_members, "
+    "avg(f.similarity) AS mean_similarity, min(f.similarity) AS min_similarity "
+    "FROM range(10) g(cluster_id) LEFT JOIN fresh f ON f.cluster_id = g.cluster_id GROUP BY g.cluster_id"
+)
+
+CENTROID_PAIR_SIMILARITY_SQL = (
+    f"WITH {_SETS}, {_FIT}, p AS (SELECT a.cluster_id AS cluster_a, b.cluster_id AS cluster_b, "
+    "len(list_intersect(a.items, b.items)) AS c, len(list_distinct(list_concat(a.items, b.items))) AS t "
+    "FROM final_centroids a JOIN final_centroids b ON a.cluster_id < b.cluster_id) "
+    "SELECT cluster_a, cluster_b, c::INTEGER AS n_common, t::INTEGER AS n_total, "
+    "CASE WHEN t = 0 THEN NULL ELSE c::DOUBLE / t END AS similarity FROM p"
+)
+
+CLUSTER_PLAYLISTS_SQL = (
+    f"WITH all_sets AS (SELECT playlist_id AS id, {set_sql('line')} AS items FROM playlists), "
+    "sets AS (SELECT * FROM all_sets WHERE ('0x' || substr(md5('sample:42:' || id::VARCHAR), 1, 8))::UBIGINT::DOUBLE "
+    f"< 0.1 * 4294967296.0), {_FIT} SELECT id AS playlist_id, cluster_id, similarity, iterations, stop_reason FROM final"
+)
