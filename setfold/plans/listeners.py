@@ -24,6 +24,16 @@ from setfold.operators.prepare import shared_titles as titles_shared_by_ids
 from setfold.operators.sets import frequent_items, item_counts
 from setfold.plans import playlists
 from setfold.plans.fit import fit_clusters
+from setfold.plans.sql_parts import (
+    CATALOG_CTE,
+    LISTENER_SETS_CTE,
+    MISMATCH_IDS_CTE,
+    PLAY_FIELDS_CTE,
+    PLAYLIST_SETS_CTE,
+    PLAYS_CTE,
+    assign_cte,
+    fit_ctes,
+)
 from setfold.sources import logs
 from setfold.sources.set_files import read_set_lines, write_set_file
 from setfold.sources.tables import new_output_folder, read_table
@@ -248,3 +258,96 @@ def suggest_cluster_titles(spark: SparkSession, root: str) -> DataFrame:
     return placed.join(cents, on="cluster_id").select(
         USER, "cluster_id", F.array_sort(F.array_except("_centroid", "items")).alias("items")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant restates what the query of the same name returns, over the
+# input tables registered as views; tests compare the Spark result with it.
+
+PARSE_PLAY_LOG_SQL = (
+    f"WITH {PLAY_FIELDS_CTE} SELECT DISTINCT event_id, f[1] AS user_id, f[2] AS song_id, played_at, received_at "
+    "FROM fields WHERE len(f) >= 2"
+)
+
+PLAY_LOG_REJECTS_SQL = f"WITH {PLAY_FIELDS_CTE} SELECT DISTINCT event_id, line FROM fields WHERE len(f) < 2"
+
+DEDUPE_PLAY_LOG_SQL = "SELECT DISTINCT event_id, line, played_at, received_at FROM play_log"
+
+PARSE_MISMATCH_LOG_SQL = f"WITH {MISMATCH_IDS_CTE} SELECT song_id FROM mismatched"
+
+MISMATCH_LOG_REJECTS_SQL = "SELECT line_no, line FROM mismatch_log WHERE NOT regexp_matches(line, '^[^<]*<[^ ]* ')"
+
+PARSE_TRACK_CATALOG_SQL = f"WITH {CATALOG_CTE} SELECT record_no, song_id, title FROM valid"
+
+CATALOG_REJECTS_SQL = f"WITH {CATALOG_CTE} SELECT record_no, line, len(f)::INTEGER AS n_fields FROM records WHERE len(f) <> 4"
+
+CURRENT_SONG_TITLES_SQL = f"WITH {CATALOG_CTE} SELECT song_id, title, record_no FROM titles"
+
+SHARED_TITLES_SQL = (
+    f"WITH {CATALOG_CTE} SELECT title, count(*)::INTEGER AS n_song_ids, list_sort(list(song_id)) AS song_ids "
+    "FROM titles GROUP BY title HAVING count(*) >= 2"
+)
+
+EXCLUDE_MISMATCHED_PLAYS_SQL = f"WITH {LISTENER_SETS_CTE} SELECT event_id, user_id, song_id FROM kept"
+
+TRANSLATE_PLAYS_SQL = f"WITH {LISTENER_SETS_CTE} SELECT event_id, user_id, item FROM named"
+
+LISTENER_SONG_ID_SETS_SQL = (
+    f"WITH {PLAYS_CTE} SELECT user_id, list_sort(list_distinct(list(song_id))) AS song_ids FROM plays GROUP BY user_id"
+)
+
+PREPARE_LISTENER_SETS_SQL = f"WITH {LISTENER_SETS_CTE} SELECT user_id, items FROM listener_sets"
+
+REFRESH_LISTENER_SETS_SQL = PREPARE_LISTENER_SETS_SQL
+
+WRITE_LISTENER_SET_FILE_SQL = (
+    f"WITH {LISTENER_SETS_CTE} SELECT array_to_string(items, '<SEP>') AS line FROM listener_sets"
+)
+
+LISTENER_SET_SIZES_SQL = f"WITH {LISTENER_SETS_CTE} SELECT user_id, len(items)::INTEGER AS n_items FROM listener_sets"
+
+_TITLE_COUNTS = "title_counts AS (SELECT item, count(*) AS n FROM (SELECT unnest(items) AS item FROM listener_sets) GROUP BY item)"
+
+LISTENER_TITLE_COUNTS_SQL = f"WITH {LISTENER_SETS_CTE}, {_TITLE_COUNTS} SELECT item, n FROM title_counts"
+
+LISTENER_TOP_TITLES_SQL = (
+    f"WITH {LISTENER_SETS_CTE}, {_TITLE_COUNTS} SELECT (row_number() OVER (ORDER BY n DESC, item))::INTEGER AS rank, "
+    "item, n FROM title_counts QUALIFY rank <= 20"
+)
+
+LISTENER_AVERAGE_SET_SQL = (
+    f"WITH {LISTENER_SETS_CTE}, {_TITLE_COUNTS} SELECT list_sort(list(item)) AS items FROM title_counts "
+    "WHERE n::DOUBLE >= (SELECT max(n) FROM title_counts)::DOUBLE * 0.65::DOUBLE"
+)
+
+MISMATCHED_PLAY_COUNTS_SQL = (
+    f"WITH {PLAYS_CTE}, {MISMATCH_IDS_CTE} SELECT m.song_id, count(p.event_id) AS n_plays, "
+    "count(DISTINCT p.user_id) AS n_listeners FROM mismatched m LEFT JOIN plays p ON p.song_id = m.song_id GROUP BY m.song_id"
+)
+
+UNTITLED_SONG_PLAYS_SQL = (
+    f"WITH {LISTENER_SETS_CTE} SELECT song_id, count(*) AS n_plays, count(DISTINCT user_id) AS n_listeners FROM kept "
+    "WHERE song_id NOT IN (SELECT song_id FROM titles) GROUP BY song_id"
+)
+
+_LISTENER_FIT_SETS = "sets AS (SELECT user_id AS id, items FROM listener_sets)"
+
+CLUSTER_LISTENER_SETS_SQL = (
+    f"WITH {LISTENER_SETS_CTE}, {_LISTENER_FIT_SETS}, {fit_ctes('sets')} "
+    "SELECT id AS user_id, cluster_id, similarity, iterations, stop_reason FROM final"
+)
+
+_PLAYLIST_FIT = (
+    f"{PLAYLIST_SETS_CTE.replace('sets AS', 'psets AS', 1)}, {fit_ctes('psets')}"
+)
+
+ASSIGN_LISTENERS_TO_PLAYLIST_CLUSTERS_SQL = (
+    f"WITH {LISTENER_SETS_CTE}, {_LISTENER_FIT_SETS}, {_PLAYLIST_FIT}, {assign_cte('placed', 'sets', 'final_centroids')} "
+    "SELECT id AS user_id, cluster_id, similarity FROM placed"
+)
+
+SUGGEST_CLUSTER_TITLES_SQL = (
+    f"WITH {LISTENER_SETS_CTE}, {_LISTENER_FIT_SETS}, {_PLAYLIST_FIT}, {assign_cte('placed', 'sets', 'final_centroids')} "
+    "SELECT p.id AS user_id, p.cluster_id, list_sort(list_filter(c.items, lambda x: NOT list_contains(p.items, x))) AS items "
+    "FROM placed p JOIN final_centroids c ON p.cluster_id = c.cluster_id"
+)

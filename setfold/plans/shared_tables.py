@@ -14,6 +14,7 @@ from setfold.functions.text import word_set
 from setfold.operators.prepare import build_sets, distinct_pairs
 from setfold.plans import playlists
 from setfold.plans.fit import fit_clusters
+from setfold.plans.sql_parts import fit_ctes
 from setfold.sources.tables import read_table
 
 
@@ -88,3 +89,48 @@ def cluster_event_users(spark: SparkSession, root: str) -> DataFrame:
     """Ten kinds of event-stream user by the event types they produced."""
     return _fit_rows(event_user_sets(spark, root), "user_id")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant restates what the query of the same name returns, over the
+# input tables registered as views; tests compare the Spark result with it.
+
+_ORDER_NAMES = (
+    "order_names AS (SELECT DISTINCT l.l_orderkey, p.p_name FROM lineitem l JOIN part p ON p.p_partkey = l.l_partkey "
+    "WHERE p.p_name IS NOT NULL)"
+)
+
+ORDER_PART_NAME_COUNTS_SQL = f"WITH {_ORDER_NAMES} SELECT p_name, count(*) AS n FROM order_names GROUP BY p_name"
+
+CLUSTER_ORDERS_BY_PART_NAMES_SQL = (
+    f"WITH {_ORDER_NAMES}, sets AS (SELECT l_orderkey AS id, list_sort(list(p_name)) AS items FROM order_names GROUP BY l_orderkey), "
+    f"{fit_ctes('sets')} SELECT id AS l_orderkey, cluster_id, similarity, iterations, stop_reason FROM final"
+)
+
+_CUSTOMER_SETS = (
+    "customer_sets AS (SELECT c.c_custkey, list_sort(list(DISTINCT p.p_name)) AS items FROM lineitem l "
+    "JOIN orders o ON l.l_orderkey = o.o_orderkey JOIN part p ON l.l_partkey = p.p_partkey "
+    "JOIN customer c ON o.o_custkey = c.c_custkey WHERE p.p_name IS NOT NULL GROUP BY c.c_custkey)"
+)
+
+PREPARE_CUSTOMER_PART_SETS_SQL = f"WITH {_CUSTOMER_SETS} SELECT c_custkey, items FROM customer_sets"
+
+CLUSTER_CUSTOMERS_BY_PART_NAMES_SQL = (
+    f"WITH {_CUSTOMER_SETS}, sets AS (SELECT c_custkey AS id, items FROM customer_sets), {fit_ctes('sets')} "
+    "SELECT id AS c_custkey, cluster_id, similarity, iterations, stop_reason FROM final"
+)
+
+CLUSTER_EVENT_USERS_SQL = (
+    "WITH sets AS (SELECT user_id AS id, list_sort(list(DISTINCT event_type)) AS items FROM events "
+    f"WHERE user_id IS NOT NULL AND event_type IS NOT NULL GROUP BY user_id), {fit_ctes('sets')} "
+    "SELECT id AS user_id, cluster_id, similarity, iterations, stop_reason FROM final"
+)
+
+# Unicode white space, as Java's \p{IsWhite_Space} defines it.
+_WHITE = "[\\x{9}-\\x{D}\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
+
+CLUSTER_DOCUMENTS_BY_WORDS_SQL = (
+    f"WITH words AS (SELECT doc_id AS id, list_sort(list_distinct(list_filter(regexp_split_to_array(text, '{_WHITE}'), "
+    "lambda w: w <> ''))) AS items FROM documents), sets AS (SELECT * FROM words WHERE len(items) > 0), "
+    f"{fit_ctes('sets')} SELECT id AS doc_id, cluster_id, similarity, iterations, stop_reason FROM final"
+)
