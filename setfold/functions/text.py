@@ -54,8 +54,14 @@ def field(fields: Column | str, index: int) -> Column:
 
 
 def item_set(items: Column | str) -> Column:
-    """Normalise an array into a set value: null-free, distinct, sorted by code point."""
-    return F.array_sort(F.array_distinct(F.array_compact(_col(items))))
+    """Normalise an array into a set value: null-free, distinct, sorted by code point.
+
+    ``array_except`` against ``[null]`` drops nulls and repeats in one
+    code-generated step; ``sort_array`` orders strings by their UTF-8 bytes,
+    which is code point order.
+    """
+    no_nulls = F.array(F.lit(None).cast("string"))
+    return F.sort_array(F.array_except(_col(items), no_nulls))
 
 
 def parse_set_line(line: Column | str, sep: str = SET_SEPARATOR) -> Column:

@@ -99,14 +99,16 @@ def overlap_counts(
 
 
 def best_centroid(overlaps: DataFrame, id_col: str, keys: Sequence[str] = ()) -> DataFrame:
-    """``(*keys, id, cluster_id, similarity)``: highest similarity, ties to the lowest cluster id."""
+    """``(*keys, id, cluster_id, similarity)``: highest similarity, ties to the lowest cluster id.
+
+    A row-number window with a literal bound plans as a window group limit:
+    each partition keeps one row per set before any sort-merge.
+    """
     sim = overlap_similarity(F.col("n_common"), F.col("n"), F.col("m"))
-    best = F.max(F.struct(sim.alias("s"), (-F.col("cluster_id")).alias("neg_id"))).alias("_best")
-    return overlaps.groupBy(*keys, id_col).agg(best).select(
-        *keys,
-        id_col,
-        (-F.col("_best.neg_id")).cast("int").alias("cluster_id"),
-        F.col("_best.s").alias("similarity"),
+    scored = overlaps.select(*keys, id_col, "cluster_id", sim.alias("similarity"))
+    w = Window.partitionBy(*keys, id_col).orderBy(F.col("similarity").desc(), F.col("cluster_id").asc())
+    return scored.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(
+        *keys, id_col, F.col("cluster_id").cast("int").alias("cluster_id"), "similarity"
     )
 
 
@@ -126,7 +128,7 @@ def assign_clusters(
     overlap aggregation, the best-centroid pick and the join back then need
     no further shuffle.
     """
-    points = sets.select(*keys, id_col, F.col(items_col).alias("items")).repartition(*keys, id_col)
+    points = sets.select(*keys, id_col, F.col(items_col).alias("items")).repartition(id_col)
     best = best_centroid(
         overlap_counts(explode_sets(points, id_col, keys), explode_centroids(centroids, keys), id_col, keys, broadcast_centroids),
         id_col,
@@ -229,7 +231,7 @@ def centroid_items(counts: DataFrame, threshold: float = 0.65, keys: Sequence[st
 def update_centroids(assignments: DataFrame, k: int, threshold: float = 0.65, items_col: str = "items") -> DataFrame:
     """New centroids ``(cluster_id, items)`` for ids 0..k-1; a cluster without members gets ``[]``."""
     kept = centroid_items(member_item_counts(assignments, items_col=items_col), threshold)
-    per_cluster = kept.groupBy("cluster_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    per_cluster = kept.groupBy("cluster_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
     return complete_clusters(per_cluster, k, {"items": F.array().cast("array<string>")})
 
 
@@ -250,7 +252,7 @@ def centroid_convergence(old: DataFrame, new: DataFrame) -> DataFrame:
     both_empty = total == 0
     return pairs.agg(
         F.coalesce(F.sum(ratio(common, total)), F.lit(0.0)).alias("similarity_sum"),
-        F.count_if(F.array_sort(old_items) == F.array_sort(new_items)).alias("n_unchanged"),
+        F.count_if(F.sort_array(old_items) == F.sort_array(new_items)).alias("n_unchanged"),
         F.count_if(both_empty).alias("n_both_empty"),
     )
 

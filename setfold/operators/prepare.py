@@ -45,7 +45,7 @@ def build_sets(named: DataFrame, entity_col: str, item_col: str = "item", out_co
     return (
         named.filter(F.col(entity_col).isNotNull() & F.col(item_col).isNotNull())
         .groupBy(entity_col)
-        .agg(F.array_sort(F.collect_set(item_col)).alias(out_col))
+        .agg(F.sort_array(F.collect_set(item_col)).alias(out_col))
     )
 
 
@@ -79,7 +79,7 @@ def shared_titles(titles: DataFrame) -> DataFrame:
         titles.groupBy("title")
         .agg(
             F.count("*").cast("int").alias("n_song_ids"),
-            F.array_sort(F.collect_list("song_id")).alias("song_ids"),
+            F.sort_array(F.collect_list("song_id")).alias("song_ids"),
         )
         .filter(F.col("n_song_ids") >= 2)
     )

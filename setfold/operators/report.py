@@ -39,7 +39,7 @@ def run_summary(assignments: DataFrame, k: int, iterations: int, stop_reason: st
 
 def label_centroids(centroids: DataFrame) -> DataFrame:
     """``(cluster_id, label)`` with labels such as ``0: {a, b}``; items sorted, not escaped."""
-    label = F.format_string("%d: {%s}", F.col("cluster_id"), F.array_join(F.array_sort("items"), ", "))
+    label = F.format_string("%d: {%s}", F.col("cluster_id"), F.array_join(F.sort_array("items"), ", "))
     return centroids.select("cluster_id", label.alias("label"))
 
 

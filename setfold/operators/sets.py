@@ -48,7 +48,7 @@ def frequent_items(counts: DataFrame, by: Sequence[str] = (), threshold: float =
 def set_average(sets: DataFrame, by: Sequence[str] = (), threshold: float = 0.3, items_col: str = "items") -> DataFrame:
     """``(*by, items)``: the frequent-item average set of each group, sorted by code point."""
     kept = frequent_items(item_counts(sets, by, items_col), by, threshold)
-    return kept.groupBy(*by).agg(F.array_sort(F.collect_list("item")).alias("items"))
+    return kept.groupBy(*by).agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
 def jaccard_pairs(pairs: DataFrame, left: str, right: str) -> DataFrame:

@@ -4,7 +4,7 @@ One call fits one or many independent runs (different k, seeds, subsets or
 starting centroids) in the same Spark jobs: every table carries a ``run`` key,
 so a k sweep or a per-month fit costs one job per round, not one per run.
 
-Per round, on sets that are hash-partitioned by ``(run, id)`` and persisted:
+Per round, on sets that are hash-partitioned by id and persisted:
 
 1. explode the sets and join them on the item to the exploded centroids
    (broadcast: the centroid table has a checked size bound);
@@ -269,10 +269,14 @@ def _load_state(spark: SparkSession, state_dir: str):
 
 
 def prepare_points(sets: DataFrame, id_col: str, run_col: str | None = None, items_col: str = "items") -> DataFrame:
-    """``(run, id, items, n)``, items normalised, hash-partitioned by ``(run, id)``."""
+    """``(run, id, items, n)``, items normalised, hash-partitioned by the id.
+
+    Partitioning by the id alone satisfies every later grouping on
+    ``(run, id, ...)``, so per-set work in a round stays inside its partition.
+    """
     run = F.col(run_col).cast("int") if run_col else F.lit(0)
     pts = sets.select(run.alias(RUN), F.col(id_col), item_set(F.col(items_col)).alias("items"))
-    return pts.withColumn("n", F.size("items")).repartition(RUN, id_col)
+    return pts.withColumn("n", F.size("items")).repartition(id_col)
 
 
 def _draw_seeds(points: DataFrame, id_col: str, specs: list[RunSpec]) -> dict[int, list[list[str]]]:
@@ -413,7 +417,7 @@ def _final_tables(spark, points: DataFrame, id_col: str, results: dict[int, RunR
         table = out_tables[0]
         for t in out_tables[1:]:
             table = table.unionByName(t)
-        grouped = table.groupBy(RUN, "cluster_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
+        grouped = table.groupBy(RUN, "cluster_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
         filled = grid.join(grouped, on=[RUN, "cluster_id"], how="left").select(
             RUN, "cluster_id", F.coalesce("items", F.array().cast("array<string>")).alias("items")
         )

@@ -184,7 +184,7 @@ def listener_top_titles(spark: SparkSession, root: str, top: int = 20) -> DataFr
 def listener_average_set(spark: SparkSession, root: str, threshold: float = 0.65) -> DataFrame:
     """The frequent-title set of all listeners: one row with the sorted items."""
     kept = frequent_items(item_counts(prepared_sets(spark, root)), threshold=threshold)
-    return kept.agg(F.array_sort(F.collect_list("item")).alias("items"))
+    return kept.agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
 def mismatched_play_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +213,7 @@ def merge_sets(existing: DataFrame, updates: DataFrame, key: str = USER) -> Data
     old = existing.select(key, F.col("items").alias("_old"))
     new = updates.select(key, F.col("items").alias("_new"))
     empty = F.array().cast("array<string>")
-    merged = F.array_sort(F.array_union(F.coalesce("_old", empty), F.coalesce("_new", empty)))
+    merged = F.sort_array(F.array_union(F.coalesce("_old", empty), F.coalesce("_new", empty)))
     return old.join(new, on=key, how="full").select(key, merged.alias("items"))
 
 
@@ -256,7 +256,7 @@ def suggest_cluster_titles(spark: SparkSession, root: str) -> DataFrame:
     # The centroid table has one row per cluster: a bounded broadcast.
     cents = F.broadcast(centroids.select("cluster_id", F.col("items").alias("_centroid")))
     return placed.join(cents, on="cluster_id").select(
-        USER, "cluster_id", F.array_sort(F.array_except("_centroid", "items")).alias("items")
+        USER, "cluster_id", F.sort_array(F.array_except("_centroid", "items")).alias("items")
     )
 
 

@@ -176,7 +176,7 @@ def playlist_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
         table.groupBy("line")
         .agg(
             F.count("*").alias("n"),
-            F.array_sort(F.collect_list(ID)).alias("playlist_ids"),
+            F.sort_array(F.collect_list(ID)).alias("playlist_ids"),
             F.min("created_at").alias("first_created"),
         )
         .filter(F.col("n") >= 2)

@@ -61,5 +61,5 @@ def write_set_file(sets: DataFrame, path: str, items_col: str = "items", sep: st
     """
     if not invalid_set_rows(sets, items_col, sep).isEmpty():
         raise ValueError("cannot write empty sets or items containing the separator")
-    line = F.array_join(F.array_sort(F.col(items_col)), sep)
+    line = F.array_join(F.sort_array(F.col(items_col)), sep)
     sets.select(line.alias("value")).write.mode("errorifexists").option("lineSep", LINE_SEPARATOR).text(path)
