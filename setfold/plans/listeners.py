@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setfold.operators.cluster import assign_clusters
+from setfold.operators.pairs import similar_pairs
 from setfold.operators.prepare import (
     build_sets,
     exclude_items,
@@ -351,3 +352,57 @@ SUGGEST_CLUSTER_TITLES_SQL = (
     "SELECT p.id AS user_id, p.cluster_id, list_sort(list_filter(c.items, lambda x: NOT list_contains(p.items, x))) AS items "
     "FROM placed p JOIN final_centroids c ON p.cluster_id = c.cluster_id"
 )
+
+
+def similar_listener_pairs(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    """Every pair of listeners whose title sets have Jaccard similarity >= 0.8."""
+    pairs = similar_pairs(prepared_sets(spark, root), USER, threshold)
+    return pairs.select(
+        F.col("id_a").alias("user_a"),
+        F.col("id_b").alias("user_b"),
+        F.col("n_common").cast("int").alias("n_common"),
+        F.col("n_total").cast("int").alias("n_total"),
+        "similarity",
+    )
+
+
+SIMILAR_LISTENER_PAIRS_SQL = (
+    f"WITH {LISTENER_SETS_CTE}, p AS (SELECT a.user_id AS user_a, b.user_id AS user_b, len(list_intersect(a.items, b.items)) AS c, "
+    "len(list_distinct(list_concat(a.items, b.items))) AS t FROM listener_sets a JOIN listener_sets b ON a.user_id < b.user_id) "
+    "SELECT user_a, user_b, c::INTEGER AS n_common, t::INTEGER AS n_total, c::DOUBLE / t AS similarity "
+    "FROM p WHERE t > 0 AND c::DOUBLE / t >= 0.8"
+)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _run_listener_stream(spark: SparkSession, root: str, folder: str | None) -> str:
+    from setfold.streaming import listeners as stream
+
+    folder = folder or new_output_folder(spark, "listener-stream")
+    plays = stream.play_log_stream(spark, root, pattern="play_log.parquet")
+    queries = stream.start_listener_stream(
+        plays, mismatch_table(spark, root), catalog_table(spark, root), f"{folder}/store", f"{folder}/checkpoint"
+    )
+    for q in queries:
+        q.awaitTermination()
+    return f"{folder}/store"
+
+
+def stream_listener_sets(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Listener sets maintained from the play log read as a stream."""
+    from setfold.streaming import listeners as stream
+
+    return stream.current_listener_sets(spark, _run_listener_stream(spark, root, folder))
+
+
+def stream_listener_title_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Listeners per title maintained from the play log read as a stream."""
+    from setfold.streaming import listeners as stream
+
+    return stream.current_title_counts(spark, _run_listener_stream(spark, root, folder))
+
+
+STREAM_LISTENER_SETS_SQL = PREPARE_LISTENER_SETS_SQL
+STREAM_LISTENER_TITLE_COUNTS_SQL = LISTENER_TITLE_COUNTS_SQL

@@ -24,6 +24,7 @@ from setfold.operators.cluster import (
 )
 from setfold.operators.report import cluster_report as render_report
 from setfold.operators.report import cluster_sizes, label_centroids, run_summary, write_report
+from setfold.operators.pairs import approx_similar_pairs, similar_pairs
 from setfold.operators.sets import frequent_items, item_counts, jaccard_pairs, max_item_count
 from setfold.plans.fit import RUN, ClusterFit, RunSpec, fit_clusters, fit_runs, new_state_dir
 from setfold.plans.sql_parts import PLAYLIST_SETS_CTE, assign_cte, fit_ctes, seeds_cte, set_sql, update_cte
@@ -575,3 +576,51 @@ CLUSTER_PLAYLISTS_SQL = (
     "sets AS (SELECT * FROM all_sets WHERE ('0x' || substr(md5('sample:42:' || id::VARCHAR), 1, 8))::UBIGINT::DOUBLE "
     f"< 0.1 * 4294967296.0), {_FIT} SELECT id AS playlist_id, cluster_id, similarity, iterations, stop_reason FROM final"
 )
+
+
+# ---------------------------------------------------------------- similar pairs
+
+
+def _pair_columns(pairs: DataFrame, a: str, b: str, counts: bool = True) -> DataFrame:
+    cols = [F.col("id_a").alias(a), F.col("id_b").alias(b)]
+    if counts:
+        cols += [F.col("n_common").cast("int").alias("n_common"), F.col("n_total").cast("int").alias("n_total")]
+    return pairs.select(*cols, "similarity")
+
+
+def similar_playlist_pairs(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    """Every pair of playlists with Jaccard similarity >= 0.8, equal lines included."""
+    return _pair_columns(similar_pairs(read_playlist_sets(spark, root), ID, threshold), "playlist_a", "playlist_b")
+
+
+def approx_similar_playlist_pairs(spark: SparkSession, root: str, threshold: float = 0.6) -> DataFrame:
+    """Near-duplicate playlist pairs by MinHash LSH, each with its exact similarity."""
+    pairs = approx_similar_pairs(read_playlist_sets(spark, root), ID, threshold)
+    return _pair_columns(pairs, "playlist_a", "playlist_b", counts=False)
+
+
+SIMILAR_PLAYLIST_PAIRS_SQL = (
+    f"WITH {_SETS}, p AS (SELECT a.id AS playlist_a, b.id AS playlist_b, len(list_intersect(a.items, b.items)) AS c, "
+    "len(list_distinct(list_concat(a.items, b.items))) AS t FROM sets a JOIN sets b ON a.id < b.id) "
+    "SELECT playlist_a, playlist_b, c::INTEGER AS n_common, t::INTEGER AS n_total, c::DOUBLE / t AS similarity "
+    "FROM p WHERE t > 0 AND c::DOUBLE / t >= 0.8"
+)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_assign_playlists(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Fit first, then label playlists read as a stream against the fitted centroids."""
+    from setfold.streaming import playlists as stream
+
+    folder = folder or new_output_folder(spark, "playlist-labels")
+    centroids = fit_centroids(fit_playlists(spark, root))
+    query = stream.start_labelling(
+        stream.playlist_stream(spark, root, pattern="playlists.parquet"), centroids, f"{folder}/labels", f"{folder}/checkpoint"
+    )
+    query.awaitTermination()
+    return stream.current_labels(spark, f"{folder}/labels")
+
+
+STREAM_ASSIGN_PLAYLISTS_SQL = FRESH_PLAYLIST_ASSIGNMENTS_SQL
