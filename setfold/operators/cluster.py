@@ -271,3 +271,41 @@ def ranked_draws(sets: DataFrame, id_col: str, run_col: str, seeds: dict, ks: di
     return ranked.filter(F.col("_rank") <= F.element_at(k_map, F.col(run_col))).select(
         run_col, (F.col("_rank") - 1).cast("int").alias("cluster_id"), id_col, items_col
     )
+
+
+def minhash_signatures(sets: DataFrame, id_col: str, bands: int, rows: int, seed: int = 42, items_col: str = "items") -> DataFrame:
+    """``(id, band, sig)``: MinHash band signatures of each non-empty set."""
+    n_hash = bands * rows
+    exploded = sets.select(id_col, F.explode(items_col).alias("_item"))
+    hashes = exploded.select(id_col, *[F.xxhash64(F.lit(seed + i), "_item").alias(f"_h{i}") for i in range(n_hash)])
+    mins = hashes.groupBy(id_col).agg(*[F.min(f"_h{i}").alias(f"_h{i}") for i in range(n_hash)])
+    per_band = [
+        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"_h{b * rows + r}") for r in range(rows)]).alias("sig"))
+        for b in range(bands)
+    ]
+    return mins.select(id_col, F.explode(F.array(*per_band)).alias("_s")).select(id_col, "_s.band", "_s.sig")
+
+
+def approx_assign_clusters(
+    sets: DataFrame, centroids: DataFrame, id_col: str, bands: int = 16, rows: int = 2, seed: int = 42
+) -> DataFrame:
+    """Assign each set among the centroids that share a MinHash band signature with it.
+
+    For very many centroids this scores a set only against hashed candidates
+    instead of every centroid sharing an item. The chosen candidate's
+    similarity is exact; a set whose best centroid is not a candidate may get
+    a worse one or none (similarity 0).
+    """
+    set_sigs = minhash_signatures(sets, id_col, bands, rows, seed)
+    cent_sigs = minhash_signatures(centroids.filter(F.size("items") > 0), "cluster_id", bands, rows, seed)
+    pairs = set_sigs.join(F.broadcast(cent_sigs), on=["band", "sig"]).select(id_col, "cluster_id").distinct()
+    a = sets.select(id_col, F.col("items").alias("_a"))
+    c = F.broadcast(centroids.select("cluster_id", F.col("items").alias("_c")))
+    scored = pairs.join(a, on=id_col).join(c, on="cluster_id").select(
+        id_col, "cluster_id", ratio(F.size(F.array_intersect("_a", "_c")), F.size(F.array_union("_a", "_c"))).alias("similarity")
+    ).filter(F.col("similarity") > 0)
+    w = Window.partitionBy(id_col).orderBy(F.col("similarity").desc(), F.col("cluster_id"))
+    best = scored.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    return sets.select(id_col).join(best, on=id_col, how="left").select(
+        id_col, F.col("cluster_id").cast("int"), F.coalesce("similarity", F.lit(0.0)).alias("similarity")
+    )

@@ -23,6 +23,7 @@ from setfold.operators.prepare import (
 )
 from setfold.operators.prepare import shared_titles as titles_shared_by_ids
 from setfold.operators.sets import frequent_items, item_counts
+from setfold.operators.sketches import distinct_per_key, heaviest_keys
 from setfold.plans import playlists
 from setfold.plans.fit import fit_clusters
 from setfold.plans.sql_parts import (
@@ -406,3 +407,24 @@ def stream_listener_title_counts(spark: SparkSession, root: str, folder: str | N
 
 STREAM_LISTENER_SETS_SQL = PREPARE_LISTENER_SETS_SQL
 STREAM_LISTENER_TITLE_COUNTS_SQL = LISTENER_TITLE_COUNTS_SQL
+
+
+# ---------------------------------------------------------------- approximate counts
+
+
+def approx_listeners_per_title(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated listeners per title; exact for titles with few plays, HyperLogLog++ above."""
+    play_log = play_log_table(spark, root)
+    plays = logs.parse_plays(play_log, keep=())
+    kept = exclude_items(plays, logs.parse_mismatch_log(mismatch_table(spark, root)))
+    named = translate_items(kept, current_song_titles(spark, root))
+    return distinct_per_key(named, "item", "user_id")
+
+
+def approx_top_played_songs(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+    """The most played song ids, counted by distinct delivery, without de-duplicating the whole log."""
+    plays = logs.parse_plays(play_log_table(spark, root), keep=("event_id",))
+    heavy = heaviest_keys(plays, "song_id", "event_id", top)
+    return heavy.select("rank", "song_id", F.col("count").cast("double").alias("plays_est"))
+
+

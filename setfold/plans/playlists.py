@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from setfold.functions.hashing import sample_keep
 from setfold.operators.cluster import (
+    approx_assign_clusters,
     assign_clusters,
     cluster_members,
     centroid_convergence,
@@ -624,3 +625,9 @@ def stream_assign_playlists(spark: SparkSession, root: str, folder: str | None =
 
 
 STREAM_ASSIGN_PLAYLISTS_SQL = FRESH_PLAYLIST_ASSIGNMENTS_SQL
+
+
+def approx_assign_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """Assign playlists to the fitted centroids through MinHash candidates instead of scoring every centroid."""
+    centroids = fit_centroids(fit_playlists(spark, root))
+    return approx_assign_clusters(read_playlist_sets(spark, root), centroids, ID)

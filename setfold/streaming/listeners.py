@@ -16,6 +16,7 @@ their own. Readers fold the appended batches into the current tables.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +31,7 @@ def play_log_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet"
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
@@ -88,17 +90,26 @@ def start_listener_stream(
     return [main, rejects]
 
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A batch folder set, or an empty table before the first batch has landed."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def current_listener_sets(spark: SparkSession, store: str) -> DataFrame:
     """The listener sets as of the last completed batch: ``(user_id, items)``."""
-    pairs = spark.read.parquet(f"{store}/pairs")
+    pairs = _read(spark, f"{store}/pairs", "user_id STRING, item STRING")
     return pairs.groupBy("user_id").agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
 def current_title_counts(spark: SparkSession, store: str) -> DataFrame:
     """Listeners per title as of the last completed batch: ``(item, n)``."""
-    return spark.read.parquet(f"{store}/counts").groupBy("item").agg(F.sum("n").alias("n"))
+    counts = _read(spark, f"{store}/counts", "item STRING, n BIGINT")
+    return counts.groupBy("item").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def current_rejects(spark: SparkSession, store: str) -> DataFrame:
     """Quarantined play lines, one row per event id."""
-    return spark.read.parquet(f"{store}/rejects").dropDuplicates(["event_id"])
+    return _read(spark, f"{store}/rejects", "event_id BIGINT, line STRING").dropDuplicates(["event_id"])

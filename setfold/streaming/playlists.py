@@ -20,6 +20,7 @@ def playlist_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet"
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
