@@ -218,14 +218,13 @@ def member_item_counts(assignments: DataFrame, keys: Sequence[str] = (), items_c
 def centroid_items(counts: DataFrame, threshold: float = 0.65, keys: Sequence[str] = ()) -> DataFrame:
     """``(*keys, cluster_id, item)``: items with ``n >= max_n * threshold`` in their cluster.
 
-    The top count per cluster has one row per cluster, so it is broadcast back
-    onto the counts; the counts themselves never move to one task per cluster.
+    The top count comes from a max over a window per cluster on the already
+    aggregated counts (at most one row per distinct item and cluster), so the
+    counts are computed once and the raw member rows are never regrouped.
     """
-    tops = counts.groupBy(*keys, "cluster_id").agg(F.max("n").alias("max_n"))
-    bar = F.col("max_n").cast("double") * F.lit(float(threshold))
-    return counts.join(F.broadcast(tops), on=[*keys, "cluster_id"]).filter(F.col("n").cast("double") >= bar).select(
-        *keys, "cluster_id", "item"
-    )
+    top = F.max("n").over(Window.partitionBy(*keys, "cluster_id"))
+    bar = top.cast("double") * F.lit(float(threshold))
+    return counts.withColumn("_bar", bar).filter(F.col("n").cast("double") >= F.col("_bar")).select(*keys, "cluster_id", "item")
 
 
 def update_centroids(assignments: DataFrame, k: int, threshold: float = 0.65, items_col: str = "items") -> DataFrame:

@@ -172,12 +172,22 @@ def _decide(old: list[list[str]], new: list[list[str]], r: int, max_iter: int, s
     return None
 
 
-def _round_new_items(points: DataFrame, cents: _Centroids, id_col: str, threshold: float) -> DataFrame:
+def _round_new_items(points: DataFrame, cents: _Centroids, id_col: str, threshold: float, keys=(RUN,)) -> DataFrame:
+    """One round's new centroid items ``(run, cluster_id, item)``.
+
+    ``keys`` is ``(run,)`` when several runs share the points and empty for a
+    single run; every join and grouping on ``(*keys, id)`` then matches the
+    points' hash partitioning exactly, so none of them shuffles.
+    """
     spark = points.sparkSession
+    keys = list(keys)
     px = explode_sets(points, id_col, [RUN])
     cx, small = cents.exploded(spark)
-    best = best_centroid(overlap_counts(px, cx, id_col, [RUN], broadcast_centroids=small), id_col, [RUN])
-    members = px.join(best.select(RUN, id_col, "cluster_id"), on=[RUN, id_col])
+    if not keys:
+        cx = cx.drop(RUN)
+    best = best_centroid(overlap_counts(px, cx, id_col, keys, broadcast_centroids=small), id_col, keys)
+    # Both sides are partitioned on (*keys, id): a hash join per partition, never a broadcast of the sets.
+    members = px.join(best.select(*keys, id_col, "cluster_id").hint("shuffle_hash"), on=[*keys, id_col])
     counts = members.groupBy(RUN, "cluster_id", "item").agg(F.count("*").alias("n"))
     return centroid_items(counts, threshold, [RUN])
 
@@ -269,14 +279,12 @@ def _load_state(spark: SparkSession, state_dir: str):
 
 
 def prepare_points(sets: DataFrame, id_col: str, run_col: str | None = None, items_col: str = "items") -> DataFrame:
-    """``(run, id, items, n)``, items normalised, hash-partitioned by the id.
-
-    Partitioning by the id alone satisfies every later grouping on
-    ``(run, id, ...)``, so per-set work in a round stays inside its partition.
-    """
+    """``(run, id, items, n)``, items normalised, hash-partitioned by ``(run, id)``
+    (by the id alone for a single run), the keys every round joins and groups on."""
     run = F.col(run_col).cast("int") if run_col else F.lit(0)
     pts = sets.select(run.alias(RUN), F.col(id_col), item_set(F.col(items_col)).alias("items"))
-    return pts.withColumn("n", F.size("items")).repartition(id_col)
+    pts = pts.withColumn("n", F.size("items"))
+    return pts.repartition(RUN, id_col) if run_col else pts.repartition(id_col)
 
 
 def _draw_seeds(points: DataFrame, id_col: str, specs: list[RunSpec]) -> dict[int, list[list[str]]]:
@@ -326,6 +334,7 @@ def fit_runs(
     if any(k < 1 for k in ks.values()):
         raise ValueError("k must be at least 1")
     points = prepare_points(sets, id_col, run_col, items_col).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = [RUN] if run_col else []
 
     results: dict[int, RunResult] = {}
     state = _load_state(spark, state_dir) if state_dir else None
@@ -350,7 +359,7 @@ def fit_runs(
         rounds_here += 1
         act_ks = {run: ks[run] for run in active}
         act_points = points.filter(F.col(RUN).isin(active)) if len(active) < len(ks) else points
-        new_items = _round_new_items(act_points, cents, id_col, threshold)
+        new_items = _round_new_items(act_points, cents, id_col, threshold, keys)
         rows = new_items.limit(centroid_limit + 1).collect()
         if len(rows) <= centroid_limit:
             new = _Centroids(local=_to_local(rows, act_ks))
@@ -382,11 +391,11 @@ def fit_runs(
         cents = new.only(active)
 
     finished = all(res.stop_reason for res in results.values())
-    assignments, centroids = _final_tables(spark, points, id_col, results)
+    assignments, centroids = _final_tables(spark, points, id_col, results, keys)
     return ClusterFit(results, assignments, centroids, points, id_col, finished, [points])
 
 
-def _final_tables(spark, points: DataFrame, id_col: str, results: dict[int, RunResult]) -> tuple[DataFrame, DataFrame]:
+def _final_tables(spark, points: DataFrame, id_col: str, results: dict[int, RunResult], keys) -> tuple[DataFrame, DataFrame]:
     """Assignments against each run's last input centroids, and its last output centroids."""
     in_rows, out_rows, in_tables, out_tables = [], [], [], []
     for run, res in results.items():
@@ -403,9 +412,13 @@ def _final_tables(spark, points: DataFrame, id_col: str, results: dict[int, RunR
     for t in in_tables:
         cx = cx.unionByName(t.select(RUN, "cluster_id", "item"))
     cx = _Centroids(table=cx).exploded(spark)[0]
+    if not keys:
+        cx = cx.drop(RUN)
     px = explode_sets(points, id_col, [RUN])
-    best = best_centroid(overlap_counts(px, cx, id_col, [RUN], broadcast_centroids=not in_tables), id_col, [RUN])
-    assignments = points.join(best, on=[RUN, id_col], how="left").select(
+    best = best_centroid(overlap_counts(px, cx, id_col, keys, broadcast_centroids=not in_tables), id_col, keys)
+    if not keys:
+        best = best.drop(RUN)
+    assignments = points.join(best, on=[*keys, id_col], how="left").select(
         RUN, id_col, "cluster_id", F.coalesce("similarity", F.lit(0.0)).alias("similarity"), "items"
     )
     centroids = spark.createDataFrame(out_rows, _local_schema())
