@@ -37,7 +37,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from setfold.functions.hashing import seeded_order_key
 from setfold.functions.text import item_set
 from setfold.operators.cluster import (
     best_centroid,
@@ -278,12 +277,23 @@ def _load_state(spark: SparkSession, state_dir: str):
     return last, latest, cents
 
 
-def prepare_points(sets: DataFrame, id_col: str, run_col: str | None = None, items_col: str = "items") -> DataFrame:
+def prepare_points(
+    sets: DataFrame, id_col: str, run_col: str | None = None, items_col: str = "items", reliable: bool = False
+) -> DataFrame:
     """``(run, id, items, n)``, items normalised, hash-partitioned by ``(run, id)``
-    (by the id alone for a single run), the keys every round joins and groups on."""
+    (by the id alone for a single run), the keys every round joins and groups on.
+
+    With ``reliable`` and a checkpoint folder set, the normalised sets are first
+    written as a checkpoint in the shared folder: that cuts the lineage back to
+    the raw inputs, so a lost executor costs a re-read, not a re-run of the
+    preparation. The hash partitioning is applied after it, where Spark can
+    see it.
+    """
     run = F.col(run_col).cast("int") if run_col else F.lit(0)
     pts = sets.select(run.alias(RUN), F.col(id_col), item_set(F.col(items_col)).alias("items"))
     pts = pts.withColumn("n", F.size("items"))
+    if reliable and sets.sparkSession.sparkContext.getCheckpointDir():
+        pts = pts.checkpoint(eager=True)
     return pts.repartition(RUN, id_col) if run_col else pts.repartition(id_col)
 
 
@@ -333,7 +343,7 @@ def fit_runs(
     ks = {s.run: s.k for s in specs}
     if any(k < 1 for k in ks.values()):
         raise ValueError("k must be at least 1")
-    points = prepare_points(sets, id_col, run_col, items_col).persist(StorageLevel.MEMORY_AND_DISK)
+    points = prepare_points(sets, id_col, run_col, items_col, reliable=True).persist(StorageLevel.MEMORY_AND_DISK)
     keys = [RUN] if run_col else []
 
     results: dict[int, RunResult] = {}
@@ -470,8 +480,3 @@ def fit_clusters(
 def new_state_dir(spark: SparkSession, name: str = "fit-state") -> str:
     """A fresh folder for saved rounds under the shared checkpoint folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def seed_key(id_col: str, seed: int):
-    """The draw key of a seed, exposed for reports that show the draw order."""
-    return seeded_order_key(id_col, seed)
