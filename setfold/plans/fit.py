@@ -250,8 +250,13 @@ def _state_rows(spark, role: str, cents: _Centroids) -> DataFrame:
     return cents.table.select(RUN, F.lit(role).alias("role"), "cluster_id", "item")
 
 
-def _load_state(spark: SparkSession, state_dir: str):
-    """The last saved round per run: metadata plus input and output centroids, or None."""
+def _load_state(spark: SparkSession, state_dir: str, centroid_limit: int):
+    """The last saved round per run: ``(last round, metadata per run, centroids)``, or None.
+
+    The centroids map ``(run, role)`` to local lists while the saved items of
+    those rounds number at most ``centroid_limit``; beyond it they stay a
+    distributed ``(run, cluster_id, item)`` table read from the saved files.
+    """
     try:
         meta = spark.read.parquet(f"{state_dir}/meta").collect()
     except AnalysisException:
@@ -266,7 +271,14 @@ def _load_state(spark: SparkSession, state_dir: str):
             latest[m["run"]] = m.asDict()
     items = spark.read.parquet(f"{state_dir}/centroids")
     wanted = spark.createDataFrame([(run, m["round"]) for run, m in latest.items()], "run INT, round INT")
-    rows = items.join(F.broadcast(wanted), on=[RUN, "round"]).collect()
+    chosen = items.join(F.broadcast(wanted), on=[RUN, "round"]).select(RUN, "role", "cluster_id", "item")
+    rows = chosen.limit(centroid_limit + 1).collect()
+    if len(rows) > centroid_limit:
+        return last, latest, {
+            (run, role): chosen.filter((F.col(RUN) == run) & (F.col("role") == role)).drop("role")
+            for run in latest
+            for role in ("in", "out")
+        }
     cents: dict[tuple[int, str], list[list[str]]] = {
         (run, role): [[] for _ in range(m["k"])] for run, m in latest.items() for role in ("in", "out")
     }
@@ -348,22 +360,30 @@ def fit_runs(
     keys = [RUN] if run_col else []
 
     results: dict[int, RunResult] = {}
-    state = _load_state(spark, state_dir) if state_dir else None
+    state = _load_state(spark, state_dir, centroid_limit) if state_dir else None
     if state is not None:
         last, latest, saved = state
-        current = {}
+        unfinished = [run for run, m in latest.items() if not m["stop_reason"]]
         for run, m in latest.items():
-            results[run] = RunResult(run, m["k"], m["iteration"], m["stop_reason"], saved[(run, "out")], saved[(run, "in")])
-            if not m["stop_reason"]:
-                current[run] = saved[(run, "out")]
+            out, inp = saved[(run, "out")], saved[(run, "in")]
+            if isinstance(out, DataFrame):
+                results[run] = RunResult(run, m["k"], m["iteration"], m["stop_reason"], output_table=out, input_table=inp)
+            else:
+                results[run] = RunResult(run, m["k"], m["iteration"], m["stop_reason"], out, inp)
+        if unfinished and isinstance(saved[(unfinished[0], "out")], DataFrame):
+            table = saved[(unfinished[0], "out")]
+            for run in unfinished[1:]:
+                table = table.unionByName(saved[(run, "out")])
+            cents = _Centroids(table=table)
+        else:
+            cents = _Centroids(local={run: saved[(run, "out")] for run in unfinished})
         r = last
     else:
-        current = _draw_seeds(points, id_col, specs)
         results = {s.run: RunResult(s.run, s.k, 0, None) for s in specs}
+        cents = _Centroids(local=_draw_seeds(points, id_col, specs))
         r = 0
 
-    cents = _Centroids(local=current)
-    active = sorted(current)
+    active = sorted(cents.local) if cents.local is not None else sorted(unfinished)
     rounds_here = 0
     while active and (stop_after is None or rounds_here < stop_after):
         r += 1

@@ -133,6 +133,22 @@ def test_distributed_centroids_give_the_same_fit(spark):
     assert sorted(local.centroids.collect()) == sorted(dist.centroids.collect())
 
 
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_resumed_fit_matches_uninterrupted(spark, scratch, limit):
+    whole = fit_clusters(f5(spark), "set_id", k=2, init=[["a"], ["a"]], stop_on_empty=False)
+    state = f"{scratch}/state"
+    first = fit_clusters(f5(spark), "set_id", k=2, init=[["a"], ["a"]], stop_on_empty=False,
+                         state_dir=state, stop_after=1, centroid_limit=limit)
+    assert not first.finished
+    rest = fit_clusters(f5(spark), "set_id", k=2, init=[["a"], ["a"]], stop_on_empty=False,
+                        state_dir=state, centroid_limit=limit)
+    assert rest.finished
+    assert (rest.runs[0].iterations, rest.runs[0].stop_reason) == (whole.runs[0].iterations, whole.runs[0].stop_reason)
+    cols = ["set_id", "cluster_id", "similarity"]
+    assert sorted(rest.assignments.select(cols).collect()) == sorted(whole.assignments.select(cols).collect())
+    assert sorted(rest.centroids.collect()) == sorted(whole.centroids.collect())
+
+
 def test_report_layout(spark):
     fit = fit_clusters(f4(spark), "set_id", k=2, init=[["a", "b", "c"], ["x", "y", "z"]])
     res = fit.runs[0]
