@@ -7,6 +7,7 @@ from the session's shared checkpoint folder unless one is given.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -143,20 +144,30 @@ def playlist_average_set(spark: SparkSession, root: str, threshold: float = 0.3)
     return frequent_items(item_counts(read_playlist_sets(spark, root)), threshold=threshold)
 
 
-def predecessor_ids(ids: DataFrame, id_col: str, other_col: str = "other_id", bucket_bits: int = 16) -> DataFrame:
+def predecessor_ids(ids: DataFrame, id_col: str, other_col: str = "other_id", n_buckets: int | None = None) -> DataFrame:
     """Each id paired with the largest smaller id, without a global single-partition window.
 
-    Ids are bucketed by ``id >> bucket_bits``; a window per bucket finds the
-    predecessor inside the bucket, and the first id of a bucket takes the
-    largest id of the nearest earlier non-empty bucket from a table with one
-    row per bucket.
+    Ids are cut into ``n_buckets`` ranges at approximate quantiles (one pass
+    over the id column), so every range holds about the same number of rows
+    however sparse or clustered the ids are. A window per range finds the
+    predecessor inside it; the first id of a range takes the largest id of
+    the nearest earlier non-empty range, from a table with one row per range.
+    Equal ids share a range and pair with each other; null ids get no pair.
     """
-    bucket = F.shiftright(F.col(id_col), bucket_bits)
-    b = ids.select(id_col).withColumn("_bucket", bucket)
+    spark = ids.sparkSession
+    n = n_buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    b = ids.select(id_col).filter(F.col(id_col).isNotNull())
+    bounds = sorted(set(b.approxQuantile(id_col, [i / n for i in range(1, n)], 1.0 / (4 * n)))) if n > 1 else []
+    if bounds:
+        bucketizer = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="_key", outputCol="_bucket")
+        b = bucketizer.transform(b.withColumn("_key", F.col(id_col).cast("double"))).drop("_key")
+    else:
+        b = b.withColumn("_bucket", F.lit(0.0))
     inner = b.withColumn(other_col, F.lag(id_col).over(Window.partitionBy("_bucket").orderBy(id_col)))
     tops = b.groupBy("_bucket").agg(F.max(id_col).alias("_top"))
+    # One row per range: the global window and the broadcast are bounded by n.
     prev_top = tops.select("_bucket", F.lag("_top").over(Window.orderBy("_bucket")).alias("_prev_top"))
-    return inner.join(prev_top, on="_bucket", how="left").select(
+    return inner.join(F.broadcast(prev_top), on="_bucket", how="left").select(
         id_col, F.coalesce(F.col(other_col), F.col("_prev_top")).alias(other_col)
     ).filter(F.col(other_col).isNotNull())
 

@@ -9,6 +9,7 @@ from setfold.operators.prepare import prepare_sets
 from setfold.operators.report import cluster_report, cluster_sizes, label_centroids, run_summary
 from setfold.operators.sets import frequent_items, item_counts, set_average
 from setfold.plans.fit import fit_clusters
+from setfold.plans.playlists import predecessor_ids
 from setfold.sources import logs
 from setfold.sources.set_files import read_set_file, write_set_file
 
@@ -227,3 +228,16 @@ def test_label_has_no_escaping(spark):
     got = {r["cluster_id"]: r["label"] for r in label_centroids(df).collect()}
     assert got == {3: "3: {}", 0: "0: { c, a, b}"}
 
+
+
+@pytest.mark.parametrize("n_buckets", [1, 3, 50])
+def test_predecessor_ids_on_sparse_ids(spark, n_buckets):
+    import random
+
+    rng = random.Random(5)
+    ids = [-(2**62), -5, 0, 3, 3, 2**40, 2**62, 2**62 + 1, 2**62 + 1, None]
+    ids += [rng.randrange(-(2**63), 2**63) for _ in range(300)] + list(range(1000, 1100))
+    df = spark.createDataFrame([(i,) for i in ids], "playlist_id BIGINT")
+    got = sorted(tuple(r) for r in predecessor_ids(df, "playlist_id", n_buckets=n_buckets).collect())
+    s = sorted(i for i in ids if i is not None)
+    assert got == sorted((s[i], s[i - 1]) for i in range(1, len(s)))
