@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from setfold.operators.cluster import assign_clusters
 from setfold.operators.pairs import similar_pairs
+from setfold.operators.report import cluster_sizes
 from setfold.operators.prepare import (
     build_sets,
     exclude_items,
@@ -35,6 +36,7 @@ from setfold.plans.sql_parts import (
     PLAYS_CTE,
     assign_cte,
     fit_ctes,
+    sizes_sql,
 )
 from setfold.sources import logs
 from setfold.sources.set_files import read_set_lines, write_set_file
@@ -243,6 +245,15 @@ def cluster_listener_sets(spark: SparkSession, root: str, out_dir: str | None =
     return playlists.fit_rows(fit, USER)
 
 
+def listener_cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Size and truncated percentage of each cluster when all prepared listener
+    sets are clustered into ten groups, empty clusters included."""
+    fit = fit_clusters(
+        prepared_sets(spark, root), USER, k=K, max_iter=playlists.MAX_ITER, threshold=playlists.THRESHOLD, seed=playlists.SEED
+    )
+    return cluster_sizes(fit.assignments, K)
+
+
 def assign_listeners_to_playlist_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Each listener placed in the playlist cluster whose final centroid fits best."""
     centroids = playlists.fit_centroids(playlists.fit_playlists(spark, root))
@@ -339,6 +350,8 @@ CLUSTER_LISTENER_SETS_SQL = (
     "SELECT id AS user_id, cluster_id, similarity, iterations, stop_reason FROM final"
 )
 
+LISTENER_CLUSTER_SIZES_SQL = f"WITH {LISTENER_SETS_CTE}, {_LISTENER_FIT_SETS}, {fit_ctes('sets')} " + sizes_sql("final", K)
+
 _PLAYLIST_FIT = (
     f"{PLAYLIST_SETS_CTE.replace('sets AS', 'psets AS', 1)}, {fit_ctes('psets')}"
 )

@@ -29,7 +29,7 @@ from setfold.operators.report import cluster_sizes, label_centroids, run_summary
 from setfold.operators.pairs import approx_similar_pairs, similar_pairs
 from setfold.operators.sets import frequent_items, item_counts, jaccard_pairs, max_item_count
 from setfold.plans.fit import RUN, ClusterFit, RunSpec, fit_clusters, fit_runs, new_state_dir
-from setfold.plans.sql_parts import PLAYLIST_SETS_CTE, assign_cte, fit_ctes, seeds_cte, set_sql, update_cte
+from setfold.plans.sql_parts import PLAYLIST_SETS_CTE, assign_cte, fit_ctes, seeds_cte, set_sql, sizes_sql, update_cte
 from setfold.sources.set_files import read_sets
 from setfold.sources.tables import new_output_folder, read_table
 
@@ -480,14 +480,7 @@ SEED_CLUSTER_TOP_COUNTS_SQL = (
     "FROM range(10) g(cluster_id) LEFT JOIN tops t ON g.cluster_id = t.cluster_id LEFT JOIN members m ON g.cluster_id = m.cluster_id"
 )
 
-_SIZES_TAIL = (
-    "SELECT g.cluster_id::INTEGER AS cluster_id, coalesce(s.size, 0)::BIGINT AS size, "
-    "trunc(coalesce(s.size, 0)::DOUBLE / (SELECT count(*) FROM {a}) * 100)::INTEGER AS pct "
-    "FROM range({k}) g(cluster_id) LEFT JOIN (SELECT cluster_id, count(*) AS size FROM {a} "
-    "WHERE cluster_id IS NOT NULL GROUP BY cluster_id) s ON g.cluster_id = s.cluster_id"
-)
-
-SEED_CLUSTER_SIZES_SQL = f"WITH {_SETS}, {_SEEDS}, {_SEED_ASSIGN} " + _SIZES_TAIL.format(a="a1", k=K)
+SEED_CLUSTER_SIZES_SQL = f"WITH {_SETS}, {_SEEDS}, {_SEED_ASSIGN} " + sizes_sql('a1', K)
 
 FIRST_ROUND_CENTROIDS_SQL = (
     f"WITH {_SETS}, {_SEEDS}, {_SEED_ASSIGN}, {update_cte('c1', 'a1', K, THRESHOLD)} SELECT cluster_id, items FROM c1"
@@ -545,7 +538,7 @@ FIT_RUN_SUMMARY_SQL = (
     "count(*) FILTER (WHERE cluster_id IS NULL) AS unclustered, any_value(stop_reason) AS stop_reason FROM final"
 )
 
-FIT_CLUSTER_SIZES_SQL = f"WITH {_SETS}, {_FIT} " + _SIZES_TAIL.format(a="final", k=K)
+FIT_CLUSTER_SIZES_SQL = f"WITH {_SETS}, {_FIT} " + sizes_sql('final', K)
 
 _LABELS = "labels AS (SELECT cluster_id, cluster_id::VARCHAR || ': {' || array_to_string(items, ', ') || '}' AS label FROM final_centroids)"
 
@@ -553,7 +546,7 @@ CENTROID_LABELS_SQL = f"WITH {_SETS}, {_FIT}, {_LABELS} SELECT cluster_id, label
 
 CLUSTER_REPORT_SQL = (
     f"WITH {_SETS}, {_FIT}, {_LABELS}, "
-    f"sizes AS ({_SIZES_TAIL.format(a='final', k=K)}), "
+    f"sizes AS ({sizes_sql('final', K)}), "
     "summary AS (SELECT count(*) AS n, any_value(iterations) AS it, count(*) FILTER (WHERE cluster_id IS NULL) AS u FROM final) "
     "SELECT 0 AS line_no, '' AS line UNION ALL SELECT 1, 'CLUSTERING RESULTS' "
     "UNION ALL SELECT 2, 'Dataset Size = ' || n FROM summary UNION ALL SELECT 3, 'K = 10' "

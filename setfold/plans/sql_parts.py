@@ -129,3 +129,14 @@ def fit_ctes(
     )
     parts.append(f"final_centroids AS ({cents})")
     return ", ".join(parts)
+
+
+def sizes_sql(assigned: str, k: int) -> str:
+    """``(cluster_id, size, pct)`` for every cluster of ``assigned`` (``cluster_id`` column),
+    empty clusters included, percentages of all rows truncated."""
+    return (
+        "SELECT g.cluster_id::INTEGER AS cluster_id, coalesce(s.size, 0)::BIGINT AS size, "
+        "trunc(coalesce(s.size, 0)::DOUBLE / (SELECT count(*) FROM {assigned}) * 100)::INTEGER AS pct "
+        "FROM range({k}) g(cluster_id) LEFT JOIN (SELECT cluster_id, count(*) AS size FROM {assigned} "
+        "WHERE cluster_id IS NOT NULL GROUP BY cluster_id) s ON g.cluster_id = s.cluster_id"
+    ).format(assigned=assigned, k=k)
