@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from setfold.functions.similarity import overlap_similarity
 from setfold.functions.text import item_set
 from setfold.operators.cluster import (
     best_centroid,
@@ -498,6 +499,58 @@ def fit_clusters(
     )
 
 
+def fit_history(fit: ClusterFit, state_dir: str, run: int = 0) -> DataFrame:
+    """How one run moved, from the rounds saved in ``state_dir``.
+
+    One row per round and cluster: ``(round, cluster_id, size, n_items_in,
+    n_items_out, similarity)``. ``size`` counts the sets that round assigned to
+    the cluster (against its input centroids); ``similarity`` is the Jaccard
+    similarity of the round's input and output centroid, null when both are
+    empty. All rounds are assigned in one job: the sets are exploded once and
+    joined on the item to every round's input centroid items, so a fit of r
+    rounds costs one pass over the sets, not r.
+    """
+    spark = fit.points.sparkSession
+    res = fit.runs[run]
+    id_col = fit.id_col
+    saved = spark.read.parquet(f"{state_dir}/centroids").filter(
+        (F.col(RUN) == run) & (F.col("round") <= res.iterations)
+    )
+    grid = spark.createDataFrame(
+        [(r, c) for r in range(1, res.iterations + 1) for c in range(res.k)], "round INT, cluster_id INT"
+    )
+
+    inputs = saved.filter(F.col("role") == "in").select("round", "cluster_id", "item")
+    in_sizes = inputs.groupBy("round", "cluster_id").agg(F.count("*").cast("int").alias("m"))
+    cx = inputs.join(in_sizes, on=["round", "cluster_id"])
+    px = explode_sets(fit.points.filter(F.col(RUN) == run), id_col)
+    overlaps = px.join(cx, on="item").groupBy("round", id_col, "cluster_id", "n", "m").agg(F.count("*").alias("n_common"))
+    sizes = best_centroid(overlaps, id_col, ["round"]).groupBy("round", "cluster_id").agg(F.count("*").alias("size"))
+
+    per_item = saved.groupBy("round", "cluster_id", "item").agg(
+        F.max(F.col("role") == "in").alias("_in"), F.max(F.col("role") == "out").alias("_out")
+    )
+    moves = per_item.groupBy("round", "cluster_id").agg(
+        F.count_if("_in").cast("int").alias("n_items_in"),
+        F.count_if("_out").cast("int").alias("n_items_out"),
+        F.count_if(F.col("_in") & F.col("_out")).cast("int").alias("_common"),
+    )
+    n_in, n_out = F.coalesce("n_items_in", F.lit(0)), F.coalesce("n_items_out", F.lit(0))
+    common = F.coalesce("_common", F.lit(0))
+    return (
+        grid.join(moves, on=["round", "cluster_id"], how="left")
+        .join(sizes, on=["round", "cluster_id"], how="left")
+        .select(
+            "round",
+            "cluster_id",
+            F.coalesce("size", F.lit(0)).alias("size"),
+            n_in.alias("n_items_in"),
+            n_out.alias("n_items_out"),
+            overlap_similarity(common, n_in, n_out).alias("similarity"),
+        )
+    )
+
+
 def new_state_dir(spark: SparkSession, name: str = "fit-state") -> str:
     """A fresh folder for saved rounds under the shared checkpoint folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"

@@ -28,7 +28,7 @@ from setfold.operators.report import cluster_report as render_report
 from setfold.operators.report import cluster_sizes, label_centroids, run_summary, write_report
 from setfold.operators.pairs import approx_similar_pairs, similar_pairs
 from setfold.operators.sets import frequent_items, item_counts, jaccard_pairs, max_item_count
-from setfold.plans.fit import RUN, ClusterFit, RunSpec, fit_clusters, fit_runs, new_state_dir
+from setfold.plans.fit import RUN, ClusterFit, RunSpec, fit_clusters, fit_history, fit_runs, new_state_dir
 from setfold.plans.sql_parts import PLAYLIST_SETS_CTE, assign_cte, fit_ctes, seeds_cte, set_sql, sizes_sql, update_cte
 from setfold.sources.set_files import read_sets
 from setfold.sources.tables import new_output_folder, read_table
@@ -236,6 +236,13 @@ def fit_playlist_centroids(spark: SparkSession, root: str) -> DataFrame:
     return fit_centroids(fit_playlists(spark, root))
 
 
+def playlist_fit_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per round and cluster of the full playlist run: members, centroid sizes
+    before and after the update, and how similar the two centroids are."""
+    state_dir = new_state_dir(spark, "playlist-fit")
+    return fit_history(fit_playlists(spark, root, state_dir=state_dir), state_dir)
+
+
 def fit_summary(fit: ClusterFit, run: int = 0) -> DataFrame:
     res = fit.runs[run]
     return run_summary(fit.assignments.filter(F.col(RUN) == run), res.k, res.iterations, res.stop_reason)
@@ -540,6 +547,22 @@ FIT_RUN_SUMMARY_SQL = (
 
 FIT_CLUSTER_SIZES_SQL = f"WITH {_SETS}, {_FIT} " + sizes_sql('final', K)
 
+# One block per round r of the unrolled fit: c<r-1> in, c<r> out, a<r> assignment.
+_HISTORY_ROUNDS = " UNION ALL ".join(
+    f"SELECT {r} AS round, o.cluster_id, coalesce(s.size, 0) AS size, len(o.items) AS n_in, len(n.items) AS n_out, "
+    f"len(list_intersect(o.items, n.items)) AS common FROM c{r - 1} o JOIN c{r} n ON o.cluster_id = n.cluster_id "
+    f"LEFT JOIN (SELECT cluster_id, count(*) AS size FROM a{r} WHERE cluster_id IS NOT NULL GROUP BY cluster_id) s "
+    f"ON s.cluster_id = o.cluster_id WHERE {r} <= (SELECT r FROM stop)"
+    for r in range(1, MAX_ITER + 1)
+)
+
+PLAYLIST_FIT_HISTORY_SQL = (
+    f"WITH {_SETS}, {_FIT}, hist AS ({_HISTORY_ROUNDS}) "
+    "SELECT round::INTEGER AS round, cluster_id::INTEGER AS cluster_id, size::BIGINT AS size, "
+    "n_in::INTEGER AS n_items_in, n_out::INTEGER AS n_items_out, "
+    "CASE WHEN n_in + n_out - common = 0 THEN NULL ELSE common::DOUBLE / (n_in + n_out - common) END AS similarity FROM hist"
+)
+
 _LABELS = "labels AS (SELECT cluster_id, cluster_id::VARCHAR || ': {' || array_to_string(items, ', ') || '}' AS label FROM final_centroids)"
 
 CENTROID_LABELS_SQL = f"WITH {_SETS}, {_FIT}, {_LABELS} SELECT cluster_id, label FROM labels"
