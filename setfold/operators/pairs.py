@@ -14,7 +14,7 @@ an output row.
 
 Approximate search (:func:`approx_similar_pairs`) replaces prefixes by MinHash
 band signatures; candidates are verified exactly, so every returned pair has its
-exact similarity.
+exact similarity. Sets in crowded signature buckets fall back to the exact search.
 """
 
 from __future__ import annotations
@@ -84,13 +84,8 @@ def _band(size_col, threshold: float):
     return F.floor(F.log(size_col.cast("double")) / F.lit(math.log(1.0 / threshold))).cast("int")
 
 
-def similar_pairs(sets: DataFrame, id_col: str, threshold: float = 0.8) -> DataFrame:
-    """``(id_a, id_b, n_common, n_total, similarity)`` for every pair with ``id_a < id_b``
-    and Jaccard similarity >= ``threshold`` (0 < threshold <= 1). Two empty sets never pair.
-    """
-    if not 0.0 < threshold <= 1.0:
-        raise ValueError("threshold must be in (0, 1]")
-    reps, members = _representatives(sets, id_col)
+def _prefix_candidates(reps: DataFrame, threshold: float) -> DataFrame:
+    """Candidate representative pairs ``(rep_a, rep_b)`` by prefix filtering within size bands."""
     exploded = reps.select("rep", "size", F.explode("items").alias("item"))
     freq = exploded.groupBy("item").agg(F.count("*").alias("freq"))
     ranked = exploded.join(freq, on="item")
@@ -109,7 +104,7 @@ def similar_pairs(sets: DataFrame, id_col: str, threshold: float = 0.8) -> DataF
         F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"),
     )
     t = F.lit(float(threshold))
-    candidates = (
+    return (
         probe.join(build, on=["item", "band"])
         .filter(F.col("rep_a") < F.col("rep_b"))
         .filter(F.col("size_b").cast("double") >= F.col("size_a").cast("double") * t - F.lit(_EPS))
@@ -117,7 +112,16 @@ def similar_pairs(sets: DataFrame, id_col: str, threshold: float = 0.8) -> DataF
         .select("rep_a", "rep_b")
         .distinct()
     )
-    return _expand(_verify(candidates, reps, threshold), members, id_col)
+
+
+def similar_pairs(sets: DataFrame, id_col: str, threshold: float = 0.8) -> DataFrame:
+    """``(id_a, id_b, n_common, n_total, similarity)`` for every pair with ``id_a < id_b``
+    and Jaccard similarity >= ``threshold`` (0 < threshold <= 1). Two empty sets never pair.
+    """
+    if not 0.0 < threshold <= 1.0:
+        raise ValueError("threshold must be in (0, 1]")
+    reps, members = _representatives(sets, id_col)
+    return _expand(_verify(_prefix_candidates(reps, threshold), reps, threshold), members, id_col)
 
 
 def approx_similar_pairs(
@@ -127,6 +131,7 @@ def approx_similar_pairs(
     bands: int = 20,
     rows: int = 5,
     seed: int = 42,
+    max_bucket: int = 1000,
 ) -> DataFrame:
     """Near-duplicate pairs by MinHash LSH: ``(id_a, id_b, n_common, n_total, similarity)``.
 
@@ -136,6 +141,12 @@ def approx_similar_pairs(
     (over 0.999 at s = 0.8 with 20 bands of 5). Candidates are verified
     exactly and kept at ``similarity >= threshold``; hashing is seeded, so the
     result is repeatable.
+
+    Only buckets of at most ``max_bucket`` sets are paired within. Sets that
+    share a larger bucket (say, many small sets holding one very common item)
+    go through the exact prefix-filter search instead, which finds every pair
+    among them at the threshold; so a crowded bucket costs no quadratic
+    candidate list, and the result only gains pairs.
     """
     reps, members = _representatives(sets, id_col)
     n_hash = bands * rows
@@ -153,7 +164,14 @@ def approx_similar_pairs(
             )
         ).alias("_s"),
     ).select("rep", "_s.band", "_s.sig")
-    a = signatures.select(F.col("rep").alias("rep_a"), "band", "sig")
-    b = signatures.select(F.col("rep").alias("rep_b"), "band", "sig")
-    candidates = a.join(b, on=["band", "sig"]).filter(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b").distinct()
+    # Bucket sizes come from a partially aggregated count, so a crowded bucket never lands whole in one task.
+    sizes = signatures.groupBy("band", "sig").agg(F.count("*").alias("_size"))
+    sized = signatures.join(sizes, on=["band", "sig"])
+    small = sized.filter(F.col("_size") <= max_bucket)
+    a = small.select(F.col("rep").alias("rep_a"), "band", "sig")
+    b = small.select(F.col("rep").alias("rep_b"), "band", "sig")
+    lsh = a.join(b, on=["band", "sig"]).filter(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b")
+    crowded = sized.filter(F.col("_size") > max_bucket).select("rep").distinct()
+    exact = _prefix_candidates(reps.join(crowded, on="rep", how="left_semi"), threshold)
+    candidates = lsh.unionByName(exact).distinct()
     return _expand(_verify(candidates, reps, threshold), members, id_col)

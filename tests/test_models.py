@@ -3,7 +3,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from setfold.operators.pairs import similar_pairs
+from setfold.operators.pairs import approx_similar_pairs, similar_pairs
 from setfold.plans.fit import fit_clusters
 from tests import models
 
@@ -31,3 +31,22 @@ def test_pairs_match_brute_force(spark, raw, threshold):
     df = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "set_id INT, items ARRAY<STRING>")
     got = {(r["id_a"], r["id_b"]): round(r["similarity"], 9) for r in similar_pairs(df, "set_id", threshold).collect()}
     assert got == models.pairs(sets, threshold)
+
+
+def test_crowded_signature_buckets_take_the_exact_search(spark):
+    # Many small sets share one common item, so several signature buckets hold most of them.
+    sets = {i: {"hot", f"x{i}"} for i in range(60)}
+    sets.update({100 + i: {"hot", "p", "q", "r", f"y{i}"} for i in range(12)})
+    sets.update({200: {"a", "b", "c", "d"}, 201: {"a", "b", "c", "d", "e"}, 202: {"hot"}, 203: {"hot"}})
+    df = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "set_id INT, items ARRAY<STRING>")
+
+    def run(max_bucket):
+        found = approx_similar_pairs(df, "set_id", threshold=0.6, max_bucket=max_bucket).collect()
+        return {(r["id_a"], r["id_b"]): round(r["similarity"], 9) for r in found}
+
+    exact = models.pairs(sets, 0.6)
+    unbounded, bounded = run(10**6), run(3)
+    assert unbounded.items() <= exact.items()
+    assert unbounded.items() <= bounded.items() <= exact.items()
+    # Every pair among the crowded-bucket sets is found exactly.
+    assert bounded == exact
