@@ -39,7 +39,6 @@ BUCKETS = 1 << 18
 STEMS = (4, 5, 6)
 
 _EDGES = "".join(sorted(set("!?.,;:\"'()[]{}<>|/\\#%&*$~`_-+=…“”„«»¿¡")))
-_PLAIN = re.compile(r"[^\W\d_]+\Z")
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
 _DOUBLE = re.compile(r"([^\W\d_])\1+")
 _SPACED = re.compile(r"(?<!\S)\w(?:[ ._*-]{1,2}\w){2,30}(?![^\s.,;:!?])")
@@ -148,16 +147,16 @@ def restore_word(letters: np.ndarray, word: str, lexicon: dict[str, float]) -> s
     core = word.strip(_EDGES)
     if not core or len(core) > LONGEST_WORD:
         return core
-    if _PLAIN.match(core):
+    if core.isalpha():
         made = decode(letters, core) if _TRIPLE.search(core) else core
-        if lexicon and not entry_weight(lexicon, made):
+        if lexicon and len(word) > len(core):
             start = word.index(core)
             if start and word[start - 1] in LEET or len(word) == start + len(core) + 1 and word[-1] in "$@|+":
                 other = decode(letters, word[max(start - 1, 0) : start + len(core) + 1].strip(".,;:?!"))
-                made = other if entry_weight(lexicon, other) else made
+                made = other if entry_weight(lexicon, other) > entry_weight(lexicon, made) else made
+        if lexicon and _DOUBLE.search(made) and not entry_weight(lexicon, made):
             single = _DOUBLE.sub(r"\1", made)
-            if single != made and single + " " in lexicon:
-                return single
+            made = single if single + " " in lexicon else made
         return made
     if sum(not c.isalpha() for c in core) > 0.67 * len(core) + 1:
         return core
@@ -248,19 +247,24 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, score_name: str, text_c
     Null and empty texts, and texts without any entry, get the base score.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
-    weights: dict[str, float] = {}
+    harmless: set[str] = set()  # tokens known to lead to no entry
 
     def score(texts: list[str | None]) -> list[pa.Array]:
         m, out = held.value, []
-        if len(weights) > 1_000_000:
-            weights.clear()
+        if len(harmless) > 1_000_000:
+            harmless.clear()
         for text in texts:
+            words, low = set(), (text or "").lower()
+            for token in set(low.split()) - harmless:
+                word = restore_word(m.letters, token, m.lexicon)
+                if entry_weight(m.lexicon, word):
+                    words.add(word)
+                else:
+                    harmless.add(token)
+            words.update(decode(m.letters, spaced.group()) for spaced in _SPACED.finditer(low))
             spared = 1.0 - m.base
-            for w in restored_words(m, text) if text and m.lexicon else ():
-                p = weights.get(w)
-                if p is None:
-                    p = weights[w] = entry_weight(m.lexicon, w)
-                spared *= 1.0 - p
+            for word in words:
+                spared *= 1.0 - entry_weight(m.lexicon, word)
             out.append(1.0 - spared)
         return [pa.array(out, pa.float64())]
 
