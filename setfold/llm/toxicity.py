@@ -195,8 +195,8 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", t
     Candidates are whole restored words and word beginnings. A word counts once per word that stands
     before it, so what copies of one toxic text share is not taken for an insult, and a beginning
     counts once per word that has it, so one frequent insult does not mark words like it. An entry's
-    weight is the lower bound of its share of toxic occurrences; entries below ``least_weight`` are
-    left out. Without toxic texts the lexicon is empty and every text gets the base score.
+    weight is the lower bound of its share of toxic occurrences; entries below ``least_weight``, and
+    those that chance could explain among so many candidates, are left out. Without toxic texts the lexicon is empty and every text gets the base score.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("y"))
     rows = rows.where("text is not null and y is not null")
@@ -235,7 +235,12 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", t
     # What reaches this process is bounded by the samples.
     hits = places(toxic).where("n >= 4").toPandas().set_index("feature")["n"]
     misses = places(clean, set(hits.index)).toPandas().set_index("feature")["n"].reindex(hits.index).fillna(0)
-    weights = _lower_bound(hits.to_numpy(float), (hits + misses).to_numpy(float))
+    h, m = hits.to_numpy(float), misses.to_numpy(float)
+    base, share = n_toxic / (n_toxic + n_clean), h / (h + m)
+    # The more candidates there are, the more of them stand in toxic texts by chance alone.
+    evidence = h * np.log(share / base) + m * np.log(np.maximum(1 - share, 1e-300) / max(1 - base, 1e-9))
+    sure = (share > base) & (evidence > np.log(1000 * max(len(h), 1)))
+    weights = np.where(sure, _lower_bound(h, h + m), 0.0)
     model.lexicon = {f: float(w) for f, w in zip(hits.index, weights) if w >= least_weight and len(f.strip()) > 2}
     model.base = 0.05 * n_toxic / (n_toxic + n_clean)
     return model
