@@ -83,16 +83,13 @@ def overlap_counts(
     centroids_x: DataFrame,
     id_col: str,
     keys: Sequence[str] = (),
-    broadcast_centroids: bool = True,
 ) -> DataFrame:
     """``(*keys, id, cluster_id, n, m, n_common)`` for every pair sharing at least one item.
 
-    ``broadcast_centroids`` must only be set when the centroid table has a
-    checked size bound; otherwise Spark chooses the join from its own statistics.
+    Spark chooses the join from the size of the centroid table.
     """
-    cx = F.broadcast(centroids_x) if broadcast_centroids else centroids_x
     return (
-        points_x.join(cx, on=[*keys, "item"])
+        points_x.join(centroids_x, on=[*keys, "item"])
         .groupBy(*keys, id_col, "cluster_id", "n", "m")
         .agg(F.count("*").alias("n_common"))
     )
@@ -118,7 +115,6 @@ def assign_clusters(
     id_col: str,
     keys: Sequence[str] = (),
     items_col: str = "items",
-    broadcast_centroids: bool = True,
     keep_items: bool = False,
 ) -> DataFrame:
     """Every set with its closest centroid: ``(*keys, id, cluster_id, similarity[, items])``.
@@ -130,7 +126,7 @@ def assign_clusters(
     """
     points = sets.select(*keys, id_col, F.col(items_col).alias("items")).repartition(id_col)
     best = best_centroid(
-        overlap_counts(explode_sets(points, id_col, keys), explode_centroids(centroids, keys), id_col, keys, broadcast_centroids),
+        overlap_counts(explode_sets(points, id_col, keys), explode_centroids(centroids, keys), id_col, keys),
         id_col,
         keys,
     )
@@ -218,13 +214,14 @@ def member_item_counts(assignments: DataFrame, keys: Sequence[str] = (), items_c
 def centroid_items(counts: DataFrame, threshold: float = 0.65, keys: Sequence[str] = ()) -> DataFrame:
     """``(*keys, cluster_id, item)``: items with ``n >= max_n * threshold`` in their cluster.
 
-    The top count comes from a max over a window per cluster on the already
-    aggregated counts (at most one row per distinct item and cluster), so the
-    counts are computed once and the raw member rows are never regrouped.
+    The top counts are a grouped maximum, one row per cluster, joined back to the
+    counts: no task needs all items of a cluster. Callers for whom the counts are
+    dear to make persist them first.
     """
-    top = F.max("n").over(Window.partitionBy(*keys, "cluster_id"))
-    bar = top.cast("double") * F.lit(float(threshold))
-    return counts.withColumn("_bar", bar).filter(F.col("n").cast("double") >= F.col("_bar")).select(*keys, "cluster_id", "item")
+    groups = [*keys, "cluster_id"]
+    top = counts.groupBy(*groups).agg((F.max("n").cast("double") * F.lit(float(threshold))).alias("_bar"))
+    # One row per cluster of every run: bounded by k.
+    return counts.join(F.broadcast(top), on=groups).filter(F.col("n").cast("double") >= F.col("_bar")).select(*groups, "item")
 
 
 def update_centroids(assignments: DataFrame, k: int, threshold: float = 0.65, items_col: str = "items") -> DataFrame:
@@ -286,7 +283,7 @@ def minhash_signatures(sets: DataFrame, id_col: str, bands: int, rows: int, seed
 
 
 def approx_assign_clusters(
-    sets: DataFrame, centroids: DataFrame, id_col: str, bands: int = 16, rows: int = 2, seed: int = 42
+    sets: DataFrame, centroids: DataFrame, id_col: str, bands: int = 64, rows: int = 1, seed: int = 42
 ) -> DataFrame:
     """Assign each set among the centroids that share a MinHash band signature with it.
 
@@ -297,9 +294,9 @@ def approx_assign_clusters(
     """
     set_sigs = minhash_signatures(sets, id_col, bands, rows, seed)
     cent_sigs = minhash_signatures(centroids.filter(F.size("items") > 0), "cluster_id", bands, rows, seed)
-    pairs = set_sigs.join(F.broadcast(cent_sigs), on=["band", "sig"]).select(id_col, "cluster_id").distinct()
+    pairs = set_sigs.join(cent_sigs, on=["band", "sig"]).select(id_col, "cluster_id").distinct()
     a = sets.select(id_col, F.col("items").alias("_a"))
-    c = F.broadcast(centroids.select("cluster_id", F.col("items").alias("_c")))
+    c = centroids.select("cluster_id", F.col("items").alias("_c"))
     scored = pairs.join(a, on=id_col).join(c, on="cluster_id").select(
         id_col, "cluster_id", ratio(F.size(F.array_intersect("_a", "_c")), F.size(F.array_union("_a", "_c"))).alias("similarity")
     ).filter(F.col("similarity") > 0)

@@ -14,7 +14,7 @@ an output row.
 
 Approximate search (:func:`approx_similar_pairs`) replaces prefixes by MinHash
 band signatures; candidates are verified exactly, so every returned pair has its
-exact similarity. Sets in crowded signature buckets fall back to the exact search.
+exact similarity.
 """
 
 from __future__ import annotations
@@ -81,7 +81,8 @@ def _band(size_col, threshold: float):
     """Geometric length band: sizes that can reach the threshold lie in the same or a neighbouring band."""
     if threshold >= 1.0:
         return size_col.cast("int")
-    return F.floor(F.log(size_col.cast("double")) / F.lit(math.log(1.0 / threshold))).cast("int")
+    # The slack keeps exact powers of 1 / threshold in the band they begin.
+    return F.floor(F.log(size_col.cast("double")) / F.lit(math.log(1.0 / threshold)) + F.lit(_EPS)).cast("int")
 
 
 def _prefix_candidates(reps: DataFrame, threshold: float) -> DataFrame:
@@ -128,25 +129,21 @@ def approx_similar_pairs(
     sets: DataFrame,
     id_col: str,
     threshold: float = 0.6,
-    bands: int = 20,
-    rows: int = 5,
+    bands: int = 30,
+    rows: int = 8,
     seed: int = 42,
-    max_bucket: int = 1000,
 ) -> DataFrame:
     """Near-duplicate pairs by MinHash LSH: ``(id_a, id_b, n_common, n_total, similarity)``.
 
     Each distinct set gets ``bands * rows`` seeded min-hashes; two sets become
     candidates when all ``rows`` hashes of some band agree. The probability
     that a pair of similarity ``s`` is found is ``1 - (1 - s**rows)**bands``
-    (over 0.999 at s = 0.8 with 20 bands of 5). Candidates are verified
+    (0.996 at s = 0.8 with 30 bands of 8). Candidates are verified
     exactly and kept at ``similarity >= threshold``; hashing is seeded, so the
     result is repeatable.
 
-    Only buckets of at most ``max_bucket`` sets are paired within. Sets that
-    share a larger bucket (say, many small sets holding one very common item)
-    go through the exact prefix-filter search instead, which finds every pair
-    among them at the threshold; so a crowded bucket costs no quadratic
-    candidate list, and the result only gains pairs.
+    With eight hashes to a band, only sets that are largely the same share a bucket, and equal
+    sets are one there, so buckets stay small and their size does not change the result.
     """
     reps, members = _representatives(sets, id_col)
     n_hash = bands * rows
@@ -164,14 +161,7 @@ def approx_similar_pairs(
             )
         ).alias("_s"),
     ).select("rep", "_s.band", "_s.sig")
-    # Bucket sizes come from a partially aggregated count, so a crowded bucket never lands whole in one task.
-    sizes = signatures.groupBy("band", "sig").agg(F.count("*").alias("_size"))
-    sized = signatures.join(sizes, on=["band", "sig"])
-    small = sized.filter(F.col("_size") <= max_bucket)
-    a = small.select(F.col("rep").alias("rep_a"), "band", "sig")
-    b = small.select(F.col("rep").alias("rep_b"), "band", "sig")
-    lsh = a.join(b, on=["band", "sig"]).filter(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b")
-    crowded = sized.filter(F.col("_size") > max_bucket).select("rep").distinct()
-    exact = _prefix_candidates(reps.join(crowded, on="rep", how="left_semi"), threshold)
-    candidates = lsh.unionByName(exact).distinct()
+    a = signatures.select(F.col("rep").alias("rep_a"), "band", "sig")
+    b = signatures.select(F.col("rep").alias("rep_b"), "band", "sig")
+    candidates = a.join(b, on=["band", "sig"]).filter(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b").distinct()
     return _expand(_verify(candidates, reps, threshold), members, id_col)

@@ -6,15 +6,15 @@ so a k sweep or a per-month fit costs one job per round, not one per run.
 
 Per round, on sets that are hash-partitioned by id and persisted:
 
-1. explode the sets and join them on the item to the exploded centroids
-   (broadcast: the centroid table has a checked size bound);
+1. explode the sets and join them on the item to the centroid items, a table
+   read from the shared folder, which Spark broadcasts if it is small;
 2. count the overlap per (set, centroid), keep the best centroid per set;
 3. join the members back to their items, count items per (run, cluster)
    with map-side partial aggregation, keep items at ``threshold`` of the top;
-4. bring the new centroids to the driver, or, beyond ``centroid_limit``
-   items, keep them distributed and checkpointed in the shared folder.
+4. write the new centroids to the shared folder, where the next round reads
+   them; only sizes and overlaps per cluster come to the driver.
 
-Steps 1-3 shuffle once (the item counts). The loop ends for a run after round
+The item counts are shuffled, and the top count of each cluster. The loop ends for a run after round
 ``r`` on the first of: a centroid empty before and after the round
 (``empty_cluster``, unless ``stop_on_empty=False``), all centroids unchanged
 (``converged``), ``r`` reaching ``max_iter`` (``max_iter``; a cap below 1
@@ -22,7 +22,7 @@ still runs one round). The returned assignment is the last round's, made
 against that round's input centroids; the returned centroids are its output,
 so the two agree only on convergence.
 
-With ``state_dir`` the input and output centroids of every round are saved,
+The input and output centroids of every round are saved in ``state_dir``,
 and a later call with the same ``state_dir`` resumes where the last one ended.
 """
 
@@ -31,12 +31,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from setfold.functions.similarity import overlap_similarity
 from setfold.functions.text import item_set
@@ -50,19 +50,18 @@ from setfold.operators.cluster import (
 from setfold.sources.tables import shared_folder
 
 RUN = "run"
-
-# Above this many centroid items in total, centroids stay distributed.
-DEFAULT_CENTROID_LIMIT = 2_000_000
+STATE_SCHEMA = "run INT, role STRING, cluster_id INT, item STRING, m INT"
 
 
 @dataclass
 class RunSpec:
-    """One clustering run: ``k`` clusters seeded by ``seed`` unless ``init`` gives the start."""
+    """One clustering run: ``k`` clusters seeded by ``seed`` unless ``init`` gives the start,
+    as item lists or as a table ``(cluster_id, items)``."""
 
     run: int
     k: int = 10
     seed: int = 42
-    init: list[list[str]] | None = None
+    init: list[list[str]] | DataFrame | None = None
 
 
 @dataclass
@@ -71,10 +70,7 @@ class RunResult:
     k: int
     iterations: int
     stop_reason: str | None
-    centroids: list[list[str]] | None = None
-    input_centroids: list[list[str]] | None = None
-    output_table: DataFrame | None = None
-    input_table: DataFrame | None = None
+    n_empty: int = 0
 
 
 @dataclass
@@ -113,6 +109,10 @@ class ClusterFit:
             F.coalesce("unclustered", F.lit(0)).alias("unclustered"),
         )
 
+    def keep_assignments(self) -> None:
+        """Persist the assignments for callers that read them more than once."""
+        self._cached.append(self.assignments.persist(StorageLevel.MEMORY_AND_DISK))
+
     def release(self) -> None:
         """Unpersist what the fit cached."""
         for df in self._cached:
@@ -120,175 +120,76 @@ class ClusterFit:
         self._cached.clear()
 
 
-class _Centroids:
-    """Centroids of the active runs: local lists, or a checkpointed distributed table."""
-
-    def __init__(self, local: dict[int, list[list[str]]] | None = None, table: DataFrame | None = None):
-        self.local = local
-        self.table = table  # (run, cluster_id, item)
-
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        if self.table is not None:
-            return self.table
-        rows = [(run, cid, item) for run, cents in self.local.items() for cid, c in enumerate(cents) for item in c]
-        return spark.createDataFrame(rows, "run INT, cluster_id INT, item STRING")
-
-    def exploded(self, spark: SparkSession) -> tuple[DataFrame, bool]:
-        """``(run, cluster_id, item, m)`` and whether it may be broadcast."""
-        if self.local is not None:
-            rows = [
-                (run, cid, item, len(c))
-                for run, cents in self.local.items()
-                for cid, c in enumerate(cents)
-                for item in c
-            ]
-            return spark.createDataFrame(rows, "run INT, cluster_id INT, item STRING, m INT"), True
-        sizes = self.table.groupBy(RUN, "cluster_id").agg(F.count("*").cast("int").alias("m"))
-        return self.table.join(F.broadcast(sizes), on=[RUN, "cluster_id"]), False
-
-    def only(self, runs) -> "_Centroids":
-        runs = list(runs)
-        if self.local is not None:
-            return _Centroids(local={r: self.local[r] for r in runs})
-        return _Centroids(table=self.table.filter(F.col(RUN).isin(runs)))
-
-
-def _local_schema() -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField(RUN, T.IntegerType(), False),
-            T.StructField("cluster_id", T.IntegerType(), False),
-            T.StructField("items", T.ArrayType(T.StringType()), False),
-        ]
-    )
-
-
-def _decide(old: list[list[str]], new: list[list[str]], r: int, max_iter: int, stop_on_empty: bool) -> str | None:
-    if stop_on_empty and any(not o and not n for o, n in zip(old, new)):
+def _decide(stats: list[tuple[int, int, int]], r: int, max_iter: int, stop_on_empty: bool) -> str | None:
+    """Why a run ends after round ``r``, from (old size, new size, common items) per cluster."""
+    if stop_on_empty and any(o == 0 and n == 0 for o, n, _ in stats):
         return "empty_cluster"
-    if all(o == n for o, n in zip(old, new)):
+    if all(o == n == c for o, n, c in stats):
         return "converged"
     if r >= max_iter:
         return "max_iter"
     return None
 
 
-def _round_new_items(points: DataFrame, cents: _Centroids, id_col: str, threshold: float, keys=(RUN,)) -> DataFrame:
-    """One round's new centroid items ``(run, cluster_id, item)``.
+def _item_counts(points: DataFrame, centroids: DataFrame, id_col: str, keys=(RUN,)) -> DataFrame:
+    """``(run, cluster_id, item, n)``: members of each cluster holding each item, after one assignment.
 
     ``keys`` is ``(run,)`` when several runs share the points and empty for a
     single run; every join and grouping on ``(*keys, id)`` then matches the
     points' hash partitioning exactly, so none of them shuffles.
     """
-    spark = points.sparkSession
     keys = list(keys)
     px = explode_sets(points, id_col, [RUN])
-    cx, small = cents.exploded(spark)
-    if not keys:
-        cx = cx.drop(RUN)
-    best = best_centroid(overlap_counts(px, cx, id_col, keys, broadcast_centroids=small), id_col, keys)
+    cx = centroids if keys else centroids.drop(RUN)
+    best = best_centroid(overlap_counts(px, cx, id_col, keys), id_col, keys)
     # Both sides are partitioned on (*keys, id): a hash join per partition, never a broadcast of the sets.
     members = px.join(best.select(*keys, id_col, "cluster_id").hint("shuffle_hash"), on=[*keys, id_col])
-    counts = members.groupBy(RUN, "cluster_id", "item").agg(F.count("*").alias("n"))
-    return centroid_items(counts, threshold, [RUN])
+    return members.groupBy(RUN, "cluster_id", "item").agg(F.count("*").alias("n"))
 
 
-def _to_local(rows, ks: dict[int, int]) -> dict[int, list[list[str]]]:
-    out = {run: [[] for _ in range(k)] for run, k in ks.items()}
-    for r in rows:
-        out[r[RUN]][r["cluster_id"]].append(r["item"])
-    for cents in out.values():
-        for c in cents:
-            c.sort()
-    return out
+def _with_size(items: DataFrame, role: str) -> DataFrame:
+    """Centroid items ``(run, cluster_id, item)`` as state rows, each with its centroid's size ``m``."""
+    sizes = items.groupBy(RUN, "cluster_id").agg(F.count("*").cast("int").alias("m"))
+    return items.join(sizes, on=[RUN, "cluster_id"]).select(RUN, F.lit(role).alias("role"), "cluster_id", "item", "m")
 
 
-def _distributed_compare(old: _Centroids, new: _Centroids, ks: dict[int, int]) -> dict[int, list[tuple[int, int, int]]]:
-    """Per run and cluster: (old size, new size, common), computed without collecting items."""
-    spark = (old.table if old.table is not None else new.table).sparkSession
-    o = old.as_table(spark).withColumn("_o", F.lit(1))
-    n = new.as_table(spark).withColumn("_n", F.lit(1))
-    stats = (
-        o.join(n, on=[RUN, "cluster_id", "item"], how="full")
-        .groupBy(RUN, "cluster_id")
-        .agg(
-            F.sum("_o").alias("o"),
-            F.sum("_n").alias("n"),
-            F.count_if(F.col("_o").isNotNull() & F.col("_n").isNotNull()).alias("c"),
-        )
-        .collect()
+def _saved_centroids(spark: SparkSession, state_dir: str, r: int, role: str) -> DataFrame:
+    """``(run, cluster_id, item, m)`` of one saved round."""
+    saved = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/centroids/round={r}")
+    return saved.filter(F.col("role") == role).select(RUN, "cluster_id", "item", "m")
+
+
+def _compare(spark: SparkSession, state_dir: str, r: int, ks: dict[int, int]) -> dict[int, list[tuple[int, int, int]]]:
+    """Per run and cluster of round ``r``: (old size, new size, common items)."""
+    saved = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/centroids/round={r}")
+    per_item = saved.groupBy(RUN, "cluster_id", "item").agg(
+        F.max(F.col("role") == "in").alias("old"), F.max(F.col("role") == "out").alias("new")
+    )
+    stats = per_item.groupBy(RUN, "cluster_id").agg(
+        F.count_if("old").alias("o"), F.count_if("new").alias("n"), F.count_if(F.col("old") & F.col("new")).alias("c")
     )
     out = {run: [(0, 0, 0)] * k for run, k in ks.items()}
-    for s in stats:
-        cells = list(out[s[RUN]])
-        cells[s["cluster_id"]] = (s["o"] or 0, s["n"] or 0, s["c"])
-        out[s[RUN]] = cells
+    for s in stats.collect():
+        if s[RUN] in out:
+            out[s[RUN]][s["cluster_id"]] = (s["o"], s["n"], s["c"])
     return out
 
 
-def _decide_sizes(stats: list[tuple[int, int, int]], r: int, max_iter: int, stop_on_empty: bool) -> str | None:
-    if stop_on_empty and any(o == 0 and n == 0 for o, n, _ in stats):
-        return "empty_cluster"
-    if all(o == n == c for o, n, c in stats):
-        return "converged"
-    if r >= max_iter:
-        return "max_iter"
-    return None
-
-
-def _save_round(spark: SparkSession, state_dir: str, r: int, entries: list[tuple], items_rows: DataFrame | None) -> None:
-    """Save one round: run metadata and the exploded input/output centroids."""
-    meta = spark.createDataFrame(entries, "run INT, k INT, iteration INT, stop_reason STRING")
-    meta.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/meta/round={r}")
-    if items_rows is not None:
-        items_rows.write.mode("overwrite").parquet(f"{state_dir}/centroids/round={r}")
-
+def _load_state(spark: SparkSession, state_dir: str) -> dict[int, dict] | None:
+    """The last completed round of every run, or None before the first one.
 
-def _state_rows(spark, role: str, cents: _Centroids) -> DataFrame:
-    if cents.local is not None:
-        rows = [(run, role, cid, item) for run, cs in cents.local.items() for cid, c in enumerate(cs) for item in c]
-        return spark.createDataFrame(rows, "run INT, role STRING, cluster_id INT, item STRING")
-    return cents.table.select(RUN, F.lit(role).alias("role"), "cluster_id", "item")
-
-
-def _load_state(spark: SparkSession, state_dir: str, centroid_limit: int):
-    """The last saved round per run: ``(last round, metadata per run, centroids)``, or None.
-
-    The centroids map ``(run, role)`` to local lists while the saved items of
-    those rounds number at most ``centroid_limit``; beyond it they stay a
-    distributed ``(run, cluster_id, item)`` table read from the saved files.
+    A round counts once its metadata is there, which is written last.
     """
     try:
         meta = spark.read.parquet(f"{state_dir}/meta").collect()
     except AnalysisException:
         return None
-    if not meta:
-        return None
-    last = max(m["round"] for m in meta)
     # Every run keeps its own last round: a finished run is not saved again.
     latest: dict[int, dict] = {}
     for m in meta:
         if m["run"] not in latest or m["round"] > latest[m["run"]]["round"]:
             latest[m["run"]] = m.asDict()
-    items = spark.read.parquet(f"{state_dir}/centroids")
-    wanted = spark.createDataFrame([(run, m["round"]) for run, m in latest.items()], "run INT, round INT")
-    chosen = items.join(F.broadcast(wanted), on=[RUN, "round"]).select(RUN, "role", "cluster_id", "item")
-    rows = chosen.limit(centroid_limit + 1).collect()
-    if len(rows) > centroid_limit:
-        return last, latest, {
-            (run, role): chosen.filter((F.col(RUN) == run) & (F.col("role") == role)).drop("role")
-            for run in latest
-            for role in ("in", "out")
-        }
-    cents: dict[tuple[int, str], list[list[str]]] = {
-        (run, role): [[] for _ in range(m["k"])] for run, m in latest.items() for role in ("in", "out")
-    }
-    for row in rows:
-        cents[(row[RUN], row["role"])][row["cluster_id"]].append(row["item"])
-    for cs in cents.values():
-        for c in cs:
-            c.sort()
-    return last, latest, cents
+    return latest or None
 
 
 def prepare_points(
@@ -311,26 +212,29 @@ def prepare_points(
     return pts.repartition(RUN, id_col) if run_col else pts.repartition(id_col)
 
 
-def _draw_seeds(points: DataFrame, id_col: str, specs: list[RunSpec]) -> dict[int, list[list[str]]]:
-    current: dict[int, list[list[str]]] = {}
+def _starting_items(points: DataFrame, id_col: str, specs: list[RunSpec]) -> DataFrame:
+    """``(run, cluster_id, item)`` that the runs start from: given centroids or the first sets by seeded hash."""
+    spark = points.sparkSession
+    parts = []
     to_draw = [s for s in specs if s.init is None]
     for s in specs:
-        if s.init is not None:
-            if len(s.init) != s.k:
-                raise ValueError(f"run {s.run}: {len(s.init)} starting centroids for k={s.k}")
-            current[s.run] = [sorted(set(c)) for c in s.init]
+        if s.init is None:
+            continue
+        given = s.init
+        if isinstance(given, list):
+            if len(given) != s.k:
+                raise ValueError(f"run {s.run}: {len(given)} starting centroids for k={s.k}")
+            given = spark.createDataFrame(list(enumerate(given)), "cluster_id INT, items ARRAY<STRING>")
+        items = given.select(F.lit(s.run).alias(RUN), "cluster_id", F.explode(item_set(F.col("items"))).alias("item"))
+        parts.append(items)
     if to_draw:
-        draws = ranked_draws(points, id_col, RUN, {s.run: s.seed for s in to_draw}, {s.run: s.k for s in to_draw}).collect()
-        got: dict[int, int] = {}
-        for s in to_draw:
-            current[s.run] = [[] for _ in range(s.k)]
-        for d in draws:
-            current[d[RUN]][d["cluster_id"]] = list(d["items"])
-            got[d[RUN]] = got.get(d[RUN], 0) + 1
+        draws = ranked_draws(points, id_col, RUN, {s.run: s.seed for s in to_draw}, {s.run: s.k for s in to_draw}).persist()
+        got = {r[RUN]: r["count"] for r in draws.groupBy(RUN).count().collect()}
         for s in to_draw:
             if got.get(s.run, 0) < s.k:
                 raise ValueError(f"run {s.run}: cannot draw {s.k} centroids from {got.get(s.run, 0)} sets")
-    return current
+        parts.append(draws.select(RUN, "cluster_id", F.explode("items").alias("item")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def fit_runs(
@@ -344,7 +248,6 @@ def fit_runs(
     stop_on_empty: bool = True,
     state_dir: str | None = None,
     stop_after: int | None = None,
-    centroid_limit: int = DEFAULT_CENTROID_LIMIT,
 ) -> ClusterFit:
     """Fit one clustering per spec over the sets whose ``run_col`` equals its ``run``.
 
@@ -360,113 +263,64 @@ def fit_runs(
     points = prepare_points(sets, id_col, run_col, items_col, reliable=True).persist(StorageLevel.MEMORY_AND_DISK)
     keys = [RUN] if run_col else []
 
-    results: dict[int, RunResult] = {}
-    state = _load_state(spark, state_dir, centroid_limit) if state_dir else None
-    if state is not None:
-        last, latest, saved = state
-        unfinished = [run for run, m in latest.items() if not m["stop_reason"]]
-        for run, m in latest.items():
-            out, inp = saved[(run, "out")], saved[(run, "in")]
-            if isinstance(out, DataFrame):
-                results[run] = RunResult(run, m["k"], m["iteration"], m["stop_reason"], output_table=out, input_table=inp)
-            else:
-                results[run] = RunResult(run, m["k"], m["iteration"], m["stop_reason"], out, inp)
-        if unfinished and isinstance(saved[(unfinished[0], "out")], DataFrame):
-            table = saved[(unfinished[0], "out")]
-            for run in unfinished[1:]:
-                table = table.unionByName(saved[(run, "out")])
-            cents = _Centroids(table=table)
-        else:
-            cents = _Centroids(local={run: saved[(run, "out")] for run in unfinished})
-        r = last
+    latest = _load_state(spark, state_dir) if state_dir else None
+    state_dir = state_dir or new_state_dir(spark)
+    if latest is not None:
+        results = {run: RunResult(run, m["k"], m["iteration"], m["stop_reason"], m["n_empty"]) for run, m in latest.items()}
+        r = max(m["round"] for m in latest.values())
     else:
         results = {s.run: RunResult(s.run, s.k, 0, None) for s in specs}
-        cents = _Centroids(local=_draw_seeds(points, id_col, specs))
         r = 0
+        start = _with_size(_starting_items(points, id_col, specs), "out")
+        start.write.mode("overwrite").parquet(f"{state_dir}/centroids/round=0")
 
-    active = sorted(cents.local) if cents.local is not None else sorted(unfinished)
+    active = sorted(run for run, res in results.items() if not res.stop_reason)
     rounds_here = 0
     while active and (stop_after is None or rounds_here < stop_after):
+        current = _saved_centroids(spark, state_dir, r, "out").filter(F.col(RUN).isin(active))
         r += 1
         rounds_here += 1
-        act_ks = {run: ks[run] for run in active}
-        act_points = points.filter(F.col(RUN).isin(active)) if len(active) < len(ks) else points
-        new_items = _round_new_items(act_points, cents, id_col, threshold, keys)
-        rows = new_items.limit(centroid_limit + 1).collect()
-        if len(rows) <= centroid_limit:
-            new = _Centroids(local=_to_local(rows, act_ks))
-        else:
-            new = _Centroids(table=new_items.checkpoint(eager=True))
-        if cents.local is not None and new.local is not None:
-            reasons = {run: _decide(cents.local[run], new.local[run], r, max_iter, stop_on_empty) for run in active}
-        else:
-            stats = _distributed_compare(cents, new, act_ks)
-            reasons = {run: _decide_sizes(stats[run], r, max_iter, stop_on_empty) for run in active}
-
+        act_points = points.filter(F.col(RUN).isin(active)) if run_col and len(active) < len(ks) else points
+        counts = _item_counts(act_points, current, id_col, keys).persist(StorageLevel.MEMORY_AND_DISK)
+        moved = _with_size(centroid_items(counts, threshold, [RUN]), "out")
+        rows = current.select(RUN, F.lit("in").alias("role"), "cluster_id", "item", "m").unionByName(moved)
+        rows.write.mode("overwrite").parquet(f"{state_dir}/centroids/round={r}")
+        counts.unpersist()
+        stats = _compare(spark, state_dir, r, {run: ks[run] for run in active})
         for run in active:
             res = results[run]
-            res.iterations, res.stop_reason = r, reasons[run]
-            if cents.local is not None:
-                res.input_centroids, res.input_table = cents.local[run], None
-            else:
-                res.input_centroids, res.input_table = None, cents.table.filter(F.col(RUN) == run)
-            if new.local is not None:
-                res.centroids, res.output_table = new.local[run], None
-            else:
-                res.centroids, res.output_table = None, new.table.filter(F.col(RUN) == run)
-        if state_dir:
-            entries = [(run, ks[run], r, reasons[run]) for run in active]
-            items_rows = _state_rows(spark, "in", cents).unionByName(_state_rows(spark, "out", new))
-            _save_round(spark, state_dir, r, entries, items_rows)
-
-        active = [run for run in active if not reasons[run]]
-        cents = new.only(active)
+            res.iterations, res.stop_reason = r, _decide(stats[run], r, max_iter, stop_on_empty)
+            res.n_empty = sum(not n for _, n, _ in stats[run])
+        # The metadata comes last: a round without it is done again.
+        meta = [(run, ks[run], r, results[run].stop_reason, results[run].n_empty) for run in active]
+        meta = spark.createDataFrame(meta, "run INT, k INT, iteration INT, stop_reason STRING, n_empty INT")
+        meta.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/meta/round={r}")
+        active = [run for run in active if not results[run].stop_reason]
 
     finished = all(res.stop_reason for res in results.values())
-    assignments, centroids = _final_tables(spark, points, id_col, results, keys)
+    assignments, centroids = _final_tables(spark, points, id_col, results, keys, state_dir)
     return ClusterFit(results, assignments, centroids, points, id_col, finished, [points])
 
 
-def _final_tables(spark, points: DataFrame, id_col: str, results: dict[int, RunResult], keys) -> tuple[DataFrame, DataFrame]:
+def _final_tables(spark, points: DataFrame, id_col: str, results: dict[int, RunResult], keys, state_dir: str) -> tuple[DataFrame, DataFrame]:
     """Assignments against each run's last input centroids, and its last output centroids."""
-    in_rows, out_rows, in_tables, out_tables = [], [], [], []
+    ends: dict[int, list[int]] = {}
     for run, res in results.items():
-        if res.input_table is not None:
-            in_tables.append(res.input_table)
-        elif res.input_centroids is not None:
-            in_rows.extend((run, cid, item) for cid, c in enumerate(res.input_centroids) for item in c)
-        if res.output_table is not None:
-            out_tables.append(res.output_table)
-        else:
-            cents = res.centroids or [[] for _ in range(res.k)]
-            out_rows.extend((run, cid, list(c)) for cid, c in enumerate(cents))
-    cx = spark.createDataFrame(in_rows, "run INT, cluster_id INT, item STRING")
-    for t in in_tables:
-        cx = cx.unionByName(t.select(RUN, "cluster_id", "item"))
-    cx = _Centroids(table=cx).exploded(spark)[0]
-    if not keys:
-        cx = cx.drop(RUN)
-    px = explode_sets(points, id_col, [RUN])
-    best = best_centroid(overlap_counts(px, cx, id_col, keys, broadcast_centroids=not in_tables), id_col, keys)
-    if not keys:
-        best = best.drop(RUN)
+        ends.setdefault(res.iterations, []).append(run)
+
+    def last(role: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, [_saved_centroids(spark, state_dir, r, role).filter(F.col(RUN).isin(runs)) for r, runs in ends.items()])
+
+    cx = last("in") if keys else last("in").drop(RUN)
+    best = best_centroid(overlap_counts(explode_sets(points, id_col, [RUN]), cx, id_col, keys), id_col, keys)
     assignments = points.join(best, on=[*keys, id_col], how="left").select(
         RUN, id_col, "cluster_id", F.coalesce("similarity", F.lit(0.0)).alias("similarity"), "items"
     )
-    centroids = spark.createDataFrame(out_rows, _local_schema())
-    if out_tables:
-        grid = spark.createDataFrame(
-            [(run, cid) for run, res in results.items() if res.output_table is not None for cid in range(res.k)],
-            "run INT, cluster_id INT",
-        )
-        table = out_tables[0]
-        for t in out_tables[1:]:
-            table = table.unionByName(t)
-        grouped = table.groupBy(RUN, "cluster_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
-        filled = grid.join(grouped, on=[RUN, "cluster_id"], how="left").select(
-            RUN, "cluster_id", F.coalesce("items", F.array().cast("array<string>")).alias("items")
-        )
-        centroids = centroids.unionByName(filled)
+    grid = spark.createDataFrame([(run, cid) for run, res in results.items() for cid in range(res.k)], "run INT, cluster_id INT")
+    grouped = last("out").groupBy(RUN, "cluster_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    centroids = grid.join(grouped, on=[RUN, "cluster_id"], how="left").select(
+        RUN, "cluster_id", F.coalesce("items", F.array().cast("array<string>")).alias("items")
+    )
     return assignments, centroids
 
 
@@ -477,12 +331,11 @@ def fit_clusters(
     max_iter: int = 50,
     threshold: float = 0.65,
     seed: int = 42,
-    init: list[list[str]] | None = None,
+    init: list[list[str]] | DataFrame | None = None,
     stop_on_empty: bool = True,
     items_col: str = "items",
     state_dir: str | None = None,
     stop_after: int | None = None,
-    centroid_limit: int = DEFAULT_CENTROID_LIMIT,
 ) -> ClusterFit:
     """One clustering of all ``sets``: see the module notes for the rules."""
     return fit_runs(
@@ -495,7 +348,6 @@ def fit_clusters(
         stop_on_empty=stop_on_empty,
         state_dir=state_dir,
         stop_after=stop_after,
-        centroid_limit=centroid_limit,
     )
 
 

@@ -9,6 +9,7 @@ a SparkSession and the folder holding them.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ from setfold.plans.sql_parts import (
 )
 from setfold.sources import logs
 from setfold.sources.set_files import read_set_lines, write_set_file
-from setfold.sources.tables import new_output_folder, read_table
+from setfold.sources.tables import new_output_folder, read_table, stream_table, utc_micros
 
 USER = "user_id"
 K = 10
@@ -65,9 +66,15 @@ def parse_play_log(spark: SparkSession, root: str) -> DataFrame:
     return logs.parse_play_log(play_log_table(spark, root, ("event_id", "line", "played_at", "received_at")))
 
 
+def _quarantine(rejects: DataFrame, name: str) -> DataFrame:
+    path = new_output_folder(rejects.sparkSession, name)
+    rejects.write.parquet(path)
+    return rejects.sparkSession.read.schema(rejects.schema).parquet(path)
+
+
 def play_log_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Play lines that do not hold a listener and a song, one row per event_id."""
-    return logs.play_log_rejects(play_log_table(spark, root))
+    """Write the play lines that do not hold a listener and a song, one row per event_id, to a quarantine table."""
+    return _quarantine(logs.play_log_rejects(play_log_table(spark, root)), "play-log-rejects")
 
 
 def dedupe_play_log(spark: SparkSession, root: str) -> DataFrame:
@@ -81,8 +88,8 @@ def parse_mismatch_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mismatch_log_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Mismatch lines that name no song id."""
-    return logs.mismatch_log_rejects(mismatch_table(spark, root))
+    """Write the mismatch lines that name no song id to a quarantine table."""
+    return _quarantine(logs.mismatch_log_rejects(mismatch_table(spark, root)), "mismatch-log-rejects")
 
 
 def parse_track_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -222,18 +229,22 @@ def merge_sets(existing: DataFrame, updates: DataFrame, key: str = USER) -> Data
 
 
 def refresh_listener_sets(spark: SparkSession, root: str, cutoff: str = REFRESH_CUTOFF, store: str | None = None) -> DataFrame:
-    """Build the table from plays received before ``cutoff``, then merge in the later plays.
+    """Merge the plays received from ``cutoff`` on into the stored set table.
 
-    The stored table is versioned: each merge writes the next version beside
-    the previous one, and the result is read back from the newest.
+    A store that does not exist yet is first built from the earlier plays. The
+    table is versioned: each merge writes the next version beside the previous
+    one, and the result is read back from the newest.
     """
     store = store or new_output_folder(spark, "listener-set-table")
-    before = F.col("received_at") < F.to_timestamp(F.lit(cutoff))
-    prepared_sets(spark, root, before).write.parquet(f"{store}/version=0")
-    updates = prepared_sets(spark, root, ~before)
-    merged = merge_sets(spark.read.parquet(f"{store}/version=0"), updates)
-    merged.write.parquet(f"{store}/version=1")
-    return spark.read.parquet(f"{store}/version=1")
+    before = F.unix_micros("received_at") < F.lit(utc_micros(cutoff))
+    try:
+        version = spark.read.parquet(store).agg(F.max("version")).first()[0]
+    except AnalysisException:
+        version = 0
+        prepared_sets(spark, root, before).write.parquet(f"{store}/version=0")
+    merged = merge_sets(spark.read.parquet(f"{store}/version={version}"), prepared_sets(spark, root, ~before))
+    merged.write.parquet(f"{store}/version={version + 1}")
+    return spark.read.parquet(f"{store}/version={version + 1}")
 
 
 def cluster_listener_sets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -395,7 +406,8 @@ def _run_listener_stream(spark: SparkSession, root: str, folder: str | None) ->
     from setfold.streaming import listeners as stream
 
     folder = folder or new_output_folder(spark, "listener-stream")
-    plays = stream.play_log_stream(spark, root, pattern="play_log.parquet")
+    schema = "event_id BIGINT, line STRING, played_at TIMESTAMP, received_at TIMESTAMP"
+    plays = stream_table(spark, root, "play_log", schema)
     queries = stream.start_listener_stream(
         plays, mismatch_table(spark, root), catalog_table(spark, root), f"{folder}/store", f"{folder}/checkpoint"
     )

@@ -31,7 +31,7 @@ from setfold.operators.sets import frequent_items, item_counts, jaccard_pairs, m
 from setfold.plans.fit import RUN, ClusterFit, RunSpec, fit_clusters, fit_history, fit_runs, new_state_dir
 from setfold.plans.sql_parts import PLAYLIST_SETS_CTE, assign_cte, fit_ctes, seeds_cte, set_sql, sizes_sql, update_cte
 from setfold.sources.set_files import read_sets
-from setfold.sources.tables import new_output_folder, read_table
+from setfold.sources.tables import new_output_folder, read_table, stream_table, utc_micros
 
 ID = "playlist_id"
 K = 10
@@ -277,6 +277,7 @@ def save_fit(fit: ClusterFit, out_dir: str, id_col: str, run: int = 0) -> None:
 
     Each part replaces the previous run's output at the same place.
     """
+    fit.keep_assignments()
     fit_rows(fit, id_col, run).write.mode("overwrite").parquet(f"{out_dir}/assignments")
     fit_centroids(fit, run).write.mode("overwrite").parquet(f"{out_dir}/centroids")
     fit_summary(fit, run).write.mode("overwrite").parquet(f"{out_dir}/summary")
@@ -286,6 +287,7 @@ def save_fit(fit: ClusterFit, out_dir: str, id_col: str, run: int = 0) -> None:
 def cluster_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The text report of the full run, line by line; also written as a text file."""
     fit = fit_playlists(spark, root)
+    fit.keep_assignments()
     report = fit_report(fit)
     write_report(report, out_dir or new_output_folder(spark, "cluster-report"))
     return report
@@ -350,7 +352,7 @@ def _runs_table(fit: ClusterFit, key_name: str, keys: dict[int, int]) -> DataFra
     spark = fit.assignments.sparkSession
     meta = spark.createDataFrame(
         [
-            (run, keys[run], res.iterations, res.stop_reason, sum(1 for c in (res.centroids or []) if not c))
+            (run, keys[run], res.iterations, res.stop_reason, res.n_empty)
             for run, res in fit.runs.items()
         ],
         f"run INT, {key_name} INT, iterations INT, stop_reason STRING, n_empty INT",
@@ -381,7 +383,8 @@ def fit_seed_restarts(spark: SparkSession, root: str, seeds=(1, 2, 3, 4, 5)) ->
     table = _runs_table(fit, "seed", {s: s for s in seeds}).withColumn(
         "total_similarity", F.coalesce("total_similarity", F.lit(0.0))
     )
-    best = Window.orderBy(F.col("total_similarity").desc(), F.col("seed").asc())
+    # Runs that reach the same clusters may differ in the last digits of the sum.
+    best = Window.orderBy(F.round("total_similarity", 9).desc(), F.col("seed").asc())
     return table.select(
         "seed",
         "iterations",
@@ -395,11 +398,11 @@ def fit_seed_restarts(spark: SparkSession, root: str, seeds=(1, 2, 3, 4, 5)) ->
 def warm_start_playlist_fit(spark: SparkSession, root: str, cutoff: str = WARM_START_CUTOFF) -> DataFrame:
     """Fit the old playlists, then refit the new ones starting from those centroids."""
     table = playlist_table(spark, root, (ID, "line", "created_at"))
-    before = F.col("created_at") < F.to_timestamp(F.lit(cutoff))
+    before = F.unix_micros("created_at") < F.lit(utc_micros(cutoff))
     old = read_sets(table.filter(before), ID)
     new = read_sets(table.filter(~before), ID)
     first = fit_clusters(old, ID, k=K, max_iter=MAX_ITER, threshold=THRESHOLD, seed=SEED)
-    start = first.runs[0].centroids
+    start = fit_centroids(first)
     second = fit_clusters(new, ID, k=K, max_iter=MAX_ITER, threshold=THRESHOLD, init=start)
     return fit_rows(second)
 
@@ -407,7 +410,8 @@ def warm_start_playlist_fit(spark: SparkSession, root: str, cutoff: str = WARM_S
 def monthly_playlist_clusters(spark: SparkSession, root: str, min_size: int = K) -> DataFrame:
     """One independent fit per calendar month (UTC) with at least ``min_size`` playlists."""
     table = playlist_table(spark, root, (ID, "line", "created_at"))
-    month = F.date_format(F.col("created_at"), "yyyy-MM")
+    day = F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000)).cast("int")
+    month = F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), day), "yyyy-MM")
     sets = read_sets(table.withColumn("month", month), ID, keep=("month",))
     months = sets.groupBy("month").count().filter(F.col("count") >= min_size).select("month").orderBy("month").collect()
     ids = {row["month"]: i for i, row in enumerate(months)}
@@ -643,9 +647,10 @@ def stream_assign_playlists(spark: SparkSession, root: str, folder: str | None =
     from setfold.streaming import playlists as stream
 
     folder = folder or new_output_folder(spark, "playlist-labels")
-    centroids = fit_centroids(fit_playlists(spark, root))
+    centroids = stream.fixed_centroids(spark, f"{folder}/centroids", lambda: fit_centroids(fit_playlists(spark, root)))
+    arriving = stream_table(spark, root, "playlists", "playlist_id BIGINT, line STRING, created_at TIMESTAMP")
     query = stream.start_labelling(
-        stream.playlist_stream(spark, root, pattern="playlists.parquet"), centroids, f"{folder}/labels", f"{folder}/checkpoint"
+        arriving, centroids, f"{folder}/labels", f"{folder}/checkpoint"
     )
     query.awaitTermination()
     return stream.current_labels(spark, f"{folder}/labels")

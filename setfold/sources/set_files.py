@@ -1,7 +1,7 @@
 """Set files: one set per text line, items joined by a literal separator.
 
 Lines carry no id. A table of lines (``playlists``) brings its own id column;
-a plain text file gets an id from its position, see :func:`read_set_file`.
+a plain text file gets ids from the lines themselves, see :func:`read_set_file`.
 """
 
 from __future__ import annotations
@@ -20,18 +20,15 @@ def read_sets(lines: DataFrame, id_col: str, line_col: str = "line", sep: str =
 def read_set_file(spark: SparkSession, path: str, sep: str = SET_SEPARATOR) -> DataFrame:
     """Read text set files as ``(set_id, items)``.
 
-    ``set_id`` is built from the file, the split it came from and the row's
-    position; it is unique, keeps equal lines apart and is stable for a fixed
-    file layout.
+    ``set_id`` is the line's md5, a colon and a number that counts equal lines
+    from 1. It depends on the lines alone, not on their order or on how the
+    files are split. Equal lines are counted before they are numbered, so a
+    line that is repeated very often is never gathered.
     """
-    lines = spark.read.option("lineSep", LINE_SEPARATOR).text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    set_id = F.concat_ws(":", F.md5("_file"), F.col("_block").cast("string"), F.col("_pos").cast("string"))
-    return lines.select(set_id.alias("set_id"), parse_set_line(F.col("value"), sep).alias("items"))
+    lines = read_set_lines(spark, path).groupBy("line").agg(F.count("*").alias("copies"))
+    numbered = lines.select("line", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    set_id = F.concat_ws(":", F.md5("line"), F.col("copy").cast("string"))
+    return numbered.select(set_id.alias("set_id"), parse_set_line(F.col("line"), sep).alias("items"))
 
 
 # Set files end each line with a bare line feed; a carriage return stays part of the text.

@@ -7,6 +7,7 @@ columns a job names are read, so the scan's ReadSchema stays narrow.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,24 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | t
     return df.select(*columns) if columns else df
 
 
+def stream_table(spark: SparkSession, root: str, name: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+    """The table ``<root>/<name>.parquet`` as a stream of files, whether it is a folder of part files or one file."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(target).isDirectory():
+        return reader.parquet(path)
+    # Spark takes only folders as stream paths: read the parent, and of it this file alone.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def utc_micros(text: str) -> int:
+    """Microseconds since 1970 of an ISO date and time in UTC, whatever the session's time zone is."""
+    moment = datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+    return int(moment.timestamp()) * 1_000_000
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -1,13 +1,14 @@
 """Label playlists as they are saved, against the centroids of a finished fit.
 
-The centroids are fixed before the stream starts and joined as a small
-broadcast table; each micro-batch of new playlists is assigned with the same
+The centroids are saved before the stream first starts and reused after every
+restart; each micro-batch of new playlists is assigned with the same
 rules as the batch fit and appended under a folder named by its batch id, so a
 re-run batch replaces its own output. A label never changes once written.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +27,15 @@ def playlist_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet"
     )
 
 
+def fixed_centroids(spark: SparkSession, folder: str, fit) -> DataFrame:
+    """The centroids saved in ``folder``; before the first start they are fitted by ``fit()`` and saved."""
+    try:
+        return spark.read.schema("cluster_id INT, items ARRAY<STRING>").parquet(folder)
+    except AnalysisException:
+        fit().select("cluster_id", "items").write.parquet(folder)
+        return spark.read.schema("cluster_id INT, items ARRAY<STRING>").parquet(folder)
+
+
 def start_labelling(
     playlists: DataFrame, centroids: DataFrame, store: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:

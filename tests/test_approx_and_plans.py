@@ -3,7 +3,8 @@
 import pytest
 
 from setfold.plans import listeners, playlists
-from setfold.plans.fit import RunSpec, _Centroids, _draw_seeds, _round_new_items, prepare_points
+from setfold.operators.cluster import centroid_items
+from setfold.plans.fit import RunSpec, _item_counts, _starting_items, _with_size, prepare_points
 from tests.helpers import data_root
 
 
@@ -51,18 +52,22 @@ def test_approx_assignment_never_invents_overlap(spark, root):
     got = playlists.approx_assign_playlists(spark, root).collect()
     assert len(got) == playlists.read_playlist_sets(spark, root).count()
     assert all((r["cluster_id"] is None) == (r["similarity"] == 0.0) for r in got)
+    fresh = {r["playlist_id"]: r for r in playlists.fresh_playlist_assignments(spark, root).collect()}
+    placed = [r for r in got if fresh[r["playlist_id"]]["cluster_id"] is not None]
+    assert sum(r["cluster_id"] == fresh[r["playlist_id"]]["cluster_id"] for r in placed) >= 0.95 * len(placed)
+    assert all(r["similarity"] <= fresh[r["playlist_id"]]["similarity"] + 1e-12 for r in got)
 
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_round_plan_is_jvm_only_and_broadcasts_centroids(spark, root):
+def test_round_plan_is_jvm_only_and_keeps_clusters_spread(spark, root):
     points = prepare_points(playlists.read_playlist_sets(spark, root), "playlist_id").cache()
-    cents = _draw_seeds(points, "playlist_id", [RunSpec(0, 10, 42)])
-    plan = _plan(_round_new_items(points, _Centroids(local=cents), "playlist_id", 0.65))
+    start = _with_size(_starting_items(points, "playlist_id", [RunSpec(0, 10, 42)]), "out").drop("role")
+    plan = _plan(centroid_items(_item_counts(points, start, "playlist_id"), 0.65, ["run"]))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "BroadcastHashJoin" in plan
+    assert not [line for line in plan.splitlines() if "Window [" in line and "max(" in line]
     points.unpersist()
 
 

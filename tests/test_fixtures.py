@@ -86,11 +86,15 @@ def f4(spark):
     return spark.createDataFrame(F4_SETS, "set_id INT, items ARRAY<STRING>")
 
 
+def centroid_lists(fit):
+    return [r["items"] for r in fit.centroids.orderBy("cluster_id").collect()]
+
+
 def test_fit_converges(spark):
     fit = fit_clusters(f4(spark), "set_id", k=2, init=[["a", "b", "c"], ["x", "y", "z"]])
     res = fit.runs[0]
     assert (res.iterations, res.stop_reason) == (2, "converged")
-    assert res.centroids == [["a", "b"], ["x", "y"]]
+    assert centroid_lists(fit) == [["a", "b"], ["x", "y"]]
     got = {r["set_id"]: r["cluster_id"] for r in fit.assignments.collect()}
     assert got == {1: 0, 2: 0, 3: 0, 8: 0, 4: 1, 5: 1, 6: 1, 7: None}
 
@@ -111,7 +115,8 @@ def test_empty_cluster_stops_early(spark):
     fit = fit_clusters(f5(spark), "set_id", k=2, init=[["a"], ["a"]])
     res = fit.runs[0]
     assert (res.iterations, res.stop_reason) == (2, "empty_cluster")
-    assert res.centroids == [["b", "c"], []]
+    assert centroid_lists(fit) == [["b", "c"], []]
+    assert res.n_empty == 1
     got = {r["set_id"]: r["cluster_id"] for r in fit.assignments.collect()}
     assert got[1] == 0 and got[2] == 0 and got[17] is None
     assert sum(1 for v in got.values() if v == 0) == 16
@@ -124,25 +129,23 @@ def test_without_early_stop(spark):
     assert {r["cluster_id"]: r["count"] for r in sizes} == {0: 15, None: 2}
 
 
-def test_distributed_centroids_give_the_same_fit(spark):
-    local = fit_clusters(f5(spark), "set_id", k=2, init=[["a"], ["a"]], stop_on_empty=False)
-    dist = fit_clusters(f5(spark), "set_id", k=2, init=[["a"], ["a"]], stop_on_empty=False, centroid_limit=1)
-    assert local.runs[0].iterations == dist.runs[0].iterations
-    assert local.runs[0].stop_reason == dist.runs[0].stop_reason
-    cols = ["set_id", "cluster_id", "similarity"]
-    assert sorted(local.assignments.select(cols).collect()) == sorted(dist.assignments.select(cols).collect())
-    assert sorted(local.centroids.collect()) == sorted(dist.centroids.collect())
+def test_starting_centroids_may_be_a_table(spark):
+    start = spark.createDataFrame([(0, ["a", "b", "c"]), (1, ["x", "y", "z"])], "cluster_id INT, items ARRAY<STRING>")
+    fit = fit_clusters(f4(spark), "set_id", k=2, init=start)
+    assert (fit.runs[0].iterations, fit.runs[0].stop_reason) == (2, "converged")
+    assert centroid_lists(fit) == [["a", "b"], ["x", "y"]]
 
 
-@pytest.mark.parametrize("limit", [1, 1000])
-def test_resumed_fit_matches_uninterrupted(spark, scratch, limit):
+@pytest.mark.parametrize("unfinished_round", [False, True])
+def test_resumed_fit_matches_uninterrupted(spark, scratch, unfinished_round):
     whole = fit_clusters(f5(spark), "set_id", k=2, init=[["a"], ["a"]], stop_on_empty=False)
     state = f"{scratch}/state"
-    first = fit_clusters(f5(spark), "set_id", k=2, init=[["a"], ["a"]], stop_on_empty=False,
-                         state_dir=state, stop_after=1, centroid_limit=limit)
+    first = fit_clusters(f5(spark), "set_id", k=2, init=[["a"], ["a"]], stop_on_empty=False, state_dir=state, stop_after=1)
     assert not first.finished
-    rest = fit_clusters(f5(spark), "set_id", k=2, init=[["a"], ["a"]], stop_on_empty=False,
-                        state_dir=state, centroid_limit=limit)
+    if unfinished_round:  # centroids written, stopped before the round's metadata
+        half = spark.createDataFrame([(0, "out", 0, "wrong", 1)], "run INT, role STRING, cluster_id INT, item STRING, m INT")
+        half.write.parquet(f"{state}/centroids/round=2")
+    rest = fit_clusters(f5(spark), "set_id", k=2, init=[["a"], ["a"]], stop_on_empty=False, state_dir=state)
     assert rest.finished
     assert (rest.runs[0].iterations, rest.runs[0].stop_reason) == (whole.runs[0].iterations, whole.runs[0].stop_reason)
     cols = ["set_id", "cluster_id", "similarity"]

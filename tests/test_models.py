@@ -19,7 +19,8 @@ def test_fit_matches_model(spark, raw, k, stop_on_empty):
     assigned, cents, rounds, reason = models.fit(sets, k, max_iter=8, stop_on_empty=stop_on_empty)
     res = fit.runs[0]
     assert (res.iterations, res.stop_reason) == (rounds, reason)
-    assert res.centroids == cents
+    assert [r["items"] for r in fit.centroids.orderBy("cluster_id").collect()] == cents
+    assert res.n_empty == sum(not c for c in cents)
     got = {r["set_id"]: (r["cluster_id"], round(r["similarity"], 9)) for r in fit.assignments.collect()}
     assert got == {i: (c, round(s, 9)) for i, (c, s) in assigned.items()}
 
@@ -33,20 +34,18 @@ def test_pairs_match_brute_force(spark, raw, threshold):
     assert got == models.pairs(sets, threshold)
 
 
-def test_crowded_signature_buckets_take_the_exact_search(spark):
-    # Many small sets share one common item, so several signature buckets hold most of them.
-    sets = {i: {"hot", f"x{i}"} for i in range(60)}
-    sets.update({100 + i: {"hot", "p", "q", "r", f"y{i}"} for i in range(12)})
-    sets.update({200: {"a", "b", "c", "d"}, 201: {"a", "b", "c", "d", "e"}, 202: {"hot"}, 203: {"hot"}})
-    df = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "set_id INT, items ARRAY<STRING>")
+def test_pairs_on_a_size_band_edge(spark):
+    sets = [(0, [str(i) for i in range(243)]), (1, [str(i) for i in range(729)])]
+    df = spark.createDataFrame(sets, "set_id INT, items ARRAY<STRING>")
+    assert [(r["id_a"], r["id_b"]) for r in similar_pairs(df, "set_id", 1 / 3).collect()] == [(0, 1)]
 
-    def run(max_bucket):
-        found = approx_similar_pairs(df, "set_id", threshold=0.6, max_bucket=max_bucket).collect()
-        return {(r["id_a"], r["id_b"]): round(r["similarity"], 9) for r in found}
 
+def test_approximate_pairs_with_an_item_that_all_share(spark):
+    sets = {i: {"hot", f"x{i}"} for i in range(60)}
+    sets.update({100 + i: {"hot", *(f"{i // 2}-{n}" for n in range(30))} for i in range(40)})
+    sets.update({202: {"hot"}, 203: {"hot"}})
+    df = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "set_id INT, items ARRAY<STRING>")
+    found = {(r["id_a"], r["id_b"]): round(r["similarity"], 9) for r in approx_similar_pairs(df, "set_id", threshold=0.6).collect()}
     exact = models.pairs(sets, 0.6)
-    unbounded, bounded = run(10**6), run(3)
-    assert unbounded.items() <= exact.items()
-    assert unbounded.items() <= bounded.items() <= exact.items()
-    # Every pair among the crowded-bucket sets is found exactly.
-    assert bounded == exact
+    assert found.items() <= exact.items()
+    assert {pair for pair, s in exact.items() if s >= 0.8} <= set(found)
