@@ -39,12 +39,12 @@ def with_signatures(df: DataFrame, text: str, name: str) -> DataFrame:
     without letters or digits is its own single signature. Null and empty texts have none.
     """
     plain = F.trim(F.regexp_replace(F.lower(F.col(text)), r"[^\p{L}\p{N}]+", " "))
-    # "on the mat" becomes "the<mark>mat": one item per content word, with the anchor before it if any.
-    marked = F.regexp_replace(plain, rf"(?<!\S)(?:{_ANCHOR} )*({_ANCHOR}) (?=\S)", f"$1{_MARK}")
+    # "on the mat" becomes "on<mark>the<mark>mat": one item per content word, with the anchors before it.
+    marked = F.regexp_replace(plain, rf"(?<!\S)({_ANCHOR}) ", f"$1{_MARK}")
     words = F.col(f"{name}_words")
 
     def chain(word: Column, at: Column) -> Column:
-        return F.xxhash64(word, *(F.substring_index(F.get(words, at + n), _MARK, -1) for n in range(1, CHAIN)))
+        return F.xxhash64(F.substring_index(word, _MARK, -2), *(F.substring_index(F.get(words, at + n), _MARK, -1) for n in range(1, CHAIN)))
 
     spots = F.transform(words, lambda word, at: F.when(F.contains(word, F.lit(_MARK)), chain(word, at)))
     found = F.array_compact(spots)
