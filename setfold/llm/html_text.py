@@ -179,13 +179,14 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     sites = parsed.select(host.alias("host"), "page_id", "url", F.col("text").isNull().alias("open"), "blocks")
     large = sites.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups")).where("groups > 1")
     part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
-    grouped = sites.join(large, "host", "left").withColumn("part", part).drop("groups")
+    # One key for host and part: grouped by both, the rows would stay where the join put their host.
+    grouped = sites.join(large, "host", "left").withColumn("site_part", F.xxhash64("host", part)).drop("groups")
 
     def decide(group: pd.DataFrame) -> pd.DataFrame:
         if not group["open"].any():
             return group.loc[group["open"], ["page_id", "url"]].assign(text="")
         return group.assign(text=_without_shared(group)).loc[group["open"], ["page_id", "url", "text"]]
 
-    opened = grouped.groupBy("host", "part").applyInPandas(decide, f"page_id {kind}, url string, text string")
+    opened = grouped.groupBy("site_part").applyInPandas(decide, f"page_id {kind}, url string, text string")
     texts = parsed.where("text is not null").select("page_id", "url", "text").unionByName(opened)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
