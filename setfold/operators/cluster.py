@@ -86,10 +86,12 @@ def overlap_counts(
 ) -> DataFrame:
     """``(*keys, id, cluster_id, n, m, n_common)`` for every pair sharing at least one item.
 
+    A key that only the centroids have splits the centroids alone: each set meets all of them.
     Spark chooses the join from the size of the centroid table.
     """
+    shared = [key for key in keys if key in points_x.columns]
     return (
-        points_x.join(centroids_x, on=[*keys, "item"])
+        points_x.join(centroids_x, on=[*shared, "item"])
         .groupBy(*keys, id_col, "cluster_id", "n", "m")
         .agg(F.count("*").alias("n_common"))
     )
@@ -173,15 +175,14 @@ def filter_clustered(assignments: DataFrame) -> DataFrame:
 
 
 def cluster_members(assignments: DataFrame, cluster_id: int | None = None) -> DataFrame:
-    """The members of one cluster (or of all, clustered by ``cluster_id``) as a data set.
+    """The members of one cluster, or of all of them, as a data set.
 
-    Members stay distributed: one cluster is a filter, all clusters a hash
-    repartition on ``cluster_id``; nothing is gathered into a list.
+    This is a filter: members stay in the partitions they are in, however large their cluster is.
     """
     clustered = filter_clustered(assignments)
     if cluster_id is not None:
         return clustered.filter(F.col("cluster_id") == F.lit(int(cluster_id)))
-    return clustered.repartition("cluster_id")
+    return clustered
 
 
 def cluster_grid(spark: SparkSession, k: int) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Both avoid shuffling every row to its key's exact distinct set:
 
-* :func:`distinct_per_key` estimates every key with HyperLogLog++
-  (``approx_count_distinct``, sketches merged on the map side) and recounts
-  exactly only the keys whose estimate is small.
+* :func:`distinct_per_key` estimates keys with many rows with HyperLogLog++
+  (``approx_count_distinct``, sketches merged on the map side) and counts
+  exactly the keys with few rows or a small estimate.
 * :func:`heaviest_keys` finds the top keys by distinct row ids. Raw row counts
   (redeliveries included) bound the distinct counts from above; the exact
   counts of the keys with the highest raw counts bound the k-th distinct count
@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 
 
 def distinct_per_key(rows: DataFrame, key: str, value: str, exact_up_to: int = 200, rsd: float = 0.01) -> DataFrame:
-    """``(key, n_est)``: distinct ``value`` per ``key``; exact when the estimate is at most ``exact_up_to``.
+    """``(key, n_est)``: distinct ``value`` per ``key``; exact when a key has at most ``exact_up_to``
+    rows or its estimate is not above that.
 
     With a relative standard deviation of 1%, a key with 100 distinct values
-    is estimated far below 200, so every count up to 100 is exact.
+    is estimated far below 200, so every count up to 100 is exact. A sketch is
+    larger than the few rows of a rare key, so only frequent keys get one.
     """
-    per_key = rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_hll"))
-    small = per_key.filter(F.col("_hll") <= exact_up_to).select(key)
-    exact = rows.join(small, on=key, how="left_semi").groupBy(key).agg(F.count_distinct(value).alias("_exact"))
-    return per_key.join(exact, on=key, how="left").select(
-        key, F.coalesce(F.col("_exact"), F.col("_hll")).cast("double").alias("n_est")
-    )
+    frequent = rows.groupBy(key).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > exact_up_to).select(key)
+    sketched = rows.join(frequent, on=key, how="left_semi").groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("n_est"))
+    large = sketched.filter(F.col("n_est") > exact_up_to)
+    exact = rows.join(large.select(key), on=key, how="left_anti").groupBy(key).agg(F.count_distinct(value).alias("n_est"))
+    return large.unionByName(exact).select(key, F.col("n_est").cast("double").alias("n_est"))
 
 
 def heaviest_keys(rows: DataFrame, key: str, row_id: str, k: int = 20) -> DataFrame:

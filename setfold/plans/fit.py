@@ -131,19 +131,22 @@ def _decide(stats: list[tuple[int, int, int]], r: int, max_iter: int, stop_on_em
     return None
 
 
-def _item_counts(points: DataFrame, centroids: DataFrame, id_col: str, keys=(RUN,)) -> DataFrame:
+def _split_keys(points: DataFrame) -> list[str]:
+    """``[run]`` when every run has its own sets, empty when all runs read the same ones."""
+    return [RUN] if RUN in points.columns else []
+
+
+def _item_counts(points: DataFrame, centroids: DataFrame, id_col: str) -> DataFrame:
     """``(run, cluster_id, item, n)``: members of each cluster holding each item, after one assignment.
 
-    ``keys`` is ``(run,)`` when several runs share the points and empty for a
-    single run; every join and grouping on ``(*keys, id)`` then matches the
-    points' hash partitioning exactly, so none of them shuffles.
+    The points are hash-partitioned by id, and by run where they have one; joins
+    and groupings keep to that partitioning, so only the counts shuffle.
     """
-    keys = list(keys)
-    px = explode_sets(points, id_col, [RUN])
-    cx = centroids if keys else centroids.drop(RUN)
-    best = best_centroid(overlap_counts(px, cx, id_col, keys), id_col, keys)
+    keys = _split_keys(points)
+    px = explode_sets(points, id_col, keys)
+    best = best_centroid(overlap_counts(px, centroids, id_col, [RUN]), id_col, [RUN])
     # Both sides are partitioned on (*keys, id): a hash join per partition, never a broadcast of the sets.
-    members = px.join(best.select(*keys, id_col, "cluster_id").hint("shuffle_hash"), on=[*keys, id_col])
+    members = px.join(best.select(RUN, id_col, "cluster_id").hint("shuffle_hash"), on=[*keys, id_col])
     return members.groupBy(RUN, "cluster_id", "item").agg(F.count("*").alias("n"))
 
 
@@ -195,8 +198,8 @@ def _load_state(spark: SparkSession, state_dir: str) -> dict[int, dict] | None:
 def prepare_points(
     sets: DataFrame, id_col: str, run_col: str | None = None, items_col: str = "items", reliable: bool = False
 ) -> DataFrame:
-    """``(run, id, items, n)``, items normalised, hash-partitioned by ``(run, id)``
-    (by the id alone for a single run), the keys every round joins and groups on.
+    """``([run,] id, items, n)``, items normalised, hash-partitioned by the keys that
+    every round joins and groups on: ``(run, id)`` with a ``run_col``, else the id.
 
     With ``reliable`` and a checkpoint folder set, the normalised sets are first
     written as a checkpoint in the shared folder: that cuts the lineage back to
@@ -204,8 +207,8 @@ def prepare_points(
     preparation. The hash partitioning is applied after it, where Spark can
     see it.
     """
-    run = F.col(run_col).cast("int") if run_col else F.lit(0)
-    pts = sets.select(run.alias(RUN), F.col(id_col), item_set(F.col(items_col)).alias("items"))
+    run = [F.col(run_col).cast("int").alias(RUN)] if run_col else []
+    pts = sets.select(*run, F.col(id_col), item_set(F.col(items_col)).alias("items"))
     pts = pts.withColumn("n", F.size("items"))
     if reliable and sets.sparkSession.sparkContext.getCheckpointDir():
         pts = pts.checkpoint(eager=True)
@@ -228,6 +231,8 @@ def _starting_items(points: DataFrame, id_col: str, specs: list[RunSpec]) -> Dat
         items = given.select(F.lit(s.run).alias(RUN), "cluster_id", F.explode(item_set(F.col("items"))).alias("item"))
         parts.append(items)
     if to_draw:
+        if RUN not in points.columns:
+            points = points.withColumn(RUN, F.explode(F.array(*[F.lit(s.run) for s in to_draw])))
         draws = ranked_draws(points, id_col, RUN, {s.run: s.seed for s in to_draw}, {s.run: s.k for s in to_draw}).persist()
         got = {r[RUN]: r["count"] for r in draws.groupBy(RUN).count().collect()}
         for s in to_draw:
@@ -251,7 +256,7 @@ def fit_runs(
 ) -> ClusterFit:
     """Fit one clustering per spec over the sets whose ``run_col`` equals its ``run``.
 
-    Without ``run_col`` every set belongs to run 0 and ``specs`` holds one spec.
+    Without ``run_col`` every run clusters all sets, of which one copy is kept.
     ``stop_after`` ends this call after that many rounds, leaving unfinished
     runs saved in ``state_dir`` for a later call to resume.
     """
@@ -261,7 +266,6 @@ def fit_runs(
     if any(k < 1 for k in ks.values()):
         raise ValueError("k must be at least 1")
     points = prepare_points(sets, id_col, run_col, items_col, reliable=True).persist(StorageLevel.MEMORY_AND_DISK)
-    keys = [RUN] if run_col else []
 
     latest = _load_state(spark, state_dir) if state_dir else None
     state_dir = state_dir or new_state_dir(spark)
@@ -281,7 +285,7 @@ def fit_runs(
         r += 1
         rounds_here += 1
         act_points = points.filter(F.col(RUN).isin(active)) if run_col and len(active) < len(ks) else points
-        counts = _item_counts(act_points, current, id_col, keys).persist(StorageLevel.MEMORY_AND_DISK)
+        counts = _item_counts(act_points, current, id_col).persist(StorageLevel.MEMORY_AND_DISK)
         moved = _with_size(centroid_items(counts, threshold, [RUN]), "out")
         rows = current.select(RUN, F.lit("in").alias("role"), "cluster_id", "item", "m").unionByName(moved)
         rows.write.mode("overwrite").parquet(f"{state_dir}/centroids/round={r}")
@@ -298,11 +302,11 @@ def fit_runs(
         active = [run for run in active if not results[run].stop_reason]
 
     finished = all(res.stop_reason for res in results.values())
-    assignments, centroids = _final_tables(spark, points, id_col, results, keys, state_dir)
+    assignments, centroids = _final_tables(spark, points, id_col, results, state_dir)
     return ClusterFit(results, assignments, centroids, points, id_col, finished, [points])
 
 
-def _final_tables(spark, points: DataFrame, id_col: str, results: dict[int, RunResult], keys, state_dir: str) -> tuple[DataFrame, DataFrame]:
+def _final_tables(spark, points: DataFrame, id_col: str, results: dict[int, RunResult], state_dir: str) -> tuple[DataFrame, DataFrame]:
     """Assignments against each run's last input centroids, and its last output centroids."""
     ends: dict[int, list[int]] = {}
     for run, res in results.items():
@@ -311,9 +315,16 @@ def _final_tables(spark, points: DataFrame, id_col: str, results: dict[int, RunR
     def last(role: str) -> DataFrame:
         return reduce(DataFrame.unionByName, [_saved_centroids(spark, state_dir, r, role).filter(F.col(RUN).isin(runs)) for r, runs in ends.items()])
 
-    cx = last("in") if keys else last("in").drop(RUN)
-    best = best_centroid(overlap_counts(explode_sets(points, id_col, [RUN]), cx, id_col, keys), id_col, keys)
-    assignments = points.join(best, on=[*keys, id_col], how="left").select(
+    px = explode_sets(points, id_col, _split_keys(points))
+    best = best_centroid(overlap_counts(px, last("in"), id_col, [RUN]), id_col, [RUN])
+    if RUN in points.columns:
+        assigned = points.join(best, on=[RUN, id_col], how="left")
+    elif len(results) == 1:
+        assigned = points.withColumn(RUN, F.lit(next(iter(results)))).join(best.drop(RUN), on=id_col, how="left")
+    else:
+        per_run = points.withColumn(RUN, F.explode(F.array(*[F.lit(run) for run in results])))
+        assigned = per_run.join(best, on=[RUN, id_col], how="left")
+    assignments = assigned.select(
         RUN, id_col, "cluster_id", F.coalesce("similarity", F.lit(0.0)).alias("similarity"), "items"
     )
     grid = spark.createDataFrame([(run, cid) for run, res in results.items() for cid in range(res.k)], "run INT, cluster_id INT")
@@ -375,7 +386,7 @@ def fit_history(fit: ClusterFit, state_dir: str, run: int = 0) -> DataFrame:
     inputs = saved.filter(F.col("role") == "in").select("round", "cluster_id", "item")
     in_sizes = inputs.groupBy("round", "cluster_id").agg(F.count("*").cast("int").alias("m"))
     cx = inputs.join(in_sizes, on=["round", "cluster_id"])
-    px = explode_sets(fit.points.filter(F.col(RUN) == run), id_col)
+    px = explode_sets(fit.points.filter(F.col(RUN) == run) if _split_keys(fit.points) else fit.points, id_col)
     overlaps = px.join(cx, on="item").groupBy("round", id_col, "cluster_id", "n", "m").agg(F.count("*").alias("n_common"))
     sizes = best_centroid(overlaps, id_col, ["round"]).groupBy("round", "cluster_id").agg(F.count("*").alias("size"))
 

@@ -367,8 +367,7 @@ def _runs_table(fit: ClusterFit, key_name: str, keys: dict[int, int]) -> DataFra
 def fit_k_sweep(spark: SparkSession, root: str, ks=(2, 4, 6, 8, 10, 12, 16, 20)) -> DataFrame:
     """One fit per k, all in the same jobs, to help choose k."""
     sets = read_playlist_sets(spark, root)
-    runs = sets.withColumn("_run", F.explode(F.array(*[F.lit(k) for k in ks])))
-    fit = fit_runs(runs, ID, [RunSpec(k, k, SEED) for k in ks], run_col="_run", threshold=THRESHOLD, max_iter=MAX_ITER)
+    fit = fit_runs(sets, ID, [RunSpec(k, k, SEED) for k in ks], threshold=THRESHOLD, max_iter=MAX_ITER)
     table = _runs_table(fit, "k", {k: k for k in ks})
     return table.select(
         "k", "iterations", "stop_reason", "unclustered", F.coalesce("total_similarity", F.lit(0.0)).alias("total_similarity"), "n_empty"
@@ -378,8 +377,7 @@ def fit_k_sweep(spark: SparkSession, root: str, ks=(2, 4, 6, 8, 10, 12, 16, 20))
 def fit_seed_restarts(spark: SparkSession, root: str, seeds=(1, 2, 3, 4, 5)) -> DataFrame:
     """Five fits from different seeds; the one with the highest total similarity is chosen."""
     sets = read_playlist_sets(spark, root)
-    runs = sets.withColumn("_run", F.explode(F.array(*[F.lit(s) for s in seeds])))
-    fit = fit_runs(runs, ID, [RunSpec(s, K, s) for s in seeds], run_col="_run", threshold=THRESHOLD, max_iter=MAX_ITER)
+    fit = fit_runs(sets, ID, [RunSpec(s, K, s) for s in seeds], threshold=THRESHOLD, max_iter=MAX_ITER)
     table = _runs_table(fit, "seed", {s: s for s in seeds}).withColumn(
         "total_similarity", F.coalesce("total_similarity", F.lit(0.0))
     )
