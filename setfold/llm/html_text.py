@@ -2,9 +2,9 @@
 
 Markup decides first: text in menus, footers, forms, adverts and the like goes, and
 text in an element marked as the article stays, whole, even where other pages repeat
-it. For pages without such an element the site decides: the token streams of what
-stands outside articles are put together per host, a suffix array over them shows
-which long runs of tokens many pages share, and blocks that such runs cover go.
+it. For all other text the site decides: every run of a few tokens outside articles is
+hashed and its pages counted over the whole host, and blocks that runs on several pages
+cover go.
 """
 
 from __future__ import annotations
@@ -12,20 +12,19 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setfold.llm.tables import stored
 
-GROUP_PAGES = 500
-#: A shared run has at least this many tokens and lies on at least this many, and this share, of a group's pages.
+#: A shared run has this many tokens and lies on at least this many pages of a host, however large the host is.
 RUN_TOKENS = 8
 LEAST_PAGES = 3
-LEAST_SHARE = 0.02
 
 SKIPPED = {"script", "style", "noscript", "template", "title", "svg", "math", "iframe", "object", "textarea", "select", "canvas", "audio", "video"}
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
@@ -106,87 +105,95 @@ def page_blocks(page: str | None) -> list[tuple[str, str | None]]:
     return blocks
 
 
-def shared_runs(pages: list[np.ndarray], run: int, least_pages: float) -> list[np.ndarray]:
-    """For every token of every page, whether it lies in a run of ``run`` tokens that enough pages share.
+def page_runs(texts: list[str], kinds: list[str | None], site: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of each run of tokens outside the articles of a page; equal runs of one site have equal hashes.
 
-    The suffixes of all streams, put end to end, are ranked by prefix doubling until the ranks tell
-    apart their first ``run`` tokens; suffixes of equal rank then begin with the same run.
+    The end of a block counts as a token, so a menu of short items has runs too. No run crosses an article.
     """
-    sizes = np.array([len(p) for p in pages], np.int64)
-    if not sizes.sum():
-        return [np.zeros(len(p), bool) for p in pages]
-    owner = np.repeat(np.arange(len(pages)), sizes)
-    rank = np.unique(np.concatenate(pages), return_inverse=True)[1].astype(np.int64) + 1
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(owner))  # tokens up to the page's end
-    length = 1
-    while length < run:
-        step = min(length, run - length)
-        following = np.zeros_like(rank)
-        following[: len(rank) - step] = rank[step:]
-        following[left <= step] = 0
-        rank = np.unique(rank * (rank.max() + 1) + following, return_inverse=True)[1].astype(np.int64) + 1
-        length += step
-    whole = np.flatnonzero(left >= run)
-    pairs = np.unique(rank[whole] * len(pages) + owner[whole])  # each run once per page
-    on_pages = np.bincount(pairs // len(pages), minlength=int(rank.max()) + 1)
-    starts = whole[on_pages[rank[whole]] >= least_pages]
-    depth = np.zeros(len(owner) + 1, np.int64)
-    np.add.at(depth, starts, 1)
-    np.add.at(depth, starts + run, -1)
-    return np.split(np.cumsum(depth[:-1]) > 0, np.cumsum(sizes)[:-1])
-
-
-def _without_shared(rows: pd.DataFrame) -> list[str]:
-    """Main text of each page of a group, from its blocks outside articles."""
-    numbers: dict[str, int] = {}
-    streams, lengths = [], []
-    for blocks in rows["blocks"]:
-        words = [[*b["text"].split(), "\n"] for b in blocks]
-        streams.append(np.array([numbers.setdefault(w, len(numbers)) for b in words for w in b], np.int64))
-        lengths.append([len(b) for b in words])
-    covered = shared_runs(streams, RUN_TOKENS, max(LEAST_PAGES, LEAST_SHARE * len(rows)))
-    texts = []
-    for blocks, sizes, shared in zip(rows["blocks"], lengths, covered):
-        ends = np.cumsum(sizes)
-        texts.append("\n".join(b["text"] for b, e, n in zip(blocks, ends, sizes) if not b["aside"] and 2 * shared[e - n : e].sum() < n))
-    return texts
+    starts, runs, at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    for in_article, part in groupby(zip(texts, kinds), lambda block: block[1] == "article"):
+        if in_article:
+            continue
+        tokens = np.array([xxhash.xxh3_64_intdigest(w) for text, _ in part for w in (*text.split(), "\n")], np.uint64)
+        size = len(tokens) - RUN_TOKENS + 1
+        if size > 0:
+            run = np.full(size, site & 0xFFFFFFFFFFFFFFFF, np.uint64)
+            for k in range(RUN_TOKENS):
+                run = (run ^ (run >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + tokens[k : k + size]
+            starts.append(np.arange(at, at + size))
+            runs.append(run)
+        at += len(tokens)
+    return np.concatenate(starts), np.concatenate(runs).view(np.int64)
+
+
+def without_shared(texts: list[str], kinds: list[str | None], shared: list[int]) -> str:
+    """Main text of a page: its articles whole, and those other blocks that shared runs cover by less than half.
+
+    ``shared`` holds the starts of shared runs, as in ``page_runs``.
+    """
+    sizes = [0 if kind == "article" else len(text.split()) + 1 for text, kind in zip(texts, kinds)]
+    ends = np.cumsum(sizes)
+    depth = np.zeros(int(ends[-1]) + 1, np.int64)
+    for start in shared:
+        depth[start] += 1
+        depth[start + RUN_TOKENS] -= 1
+    covered = np.cumsum(depth) > 0
+    blocks = zip(texts, kinds, ends, sizes)
+    return "\n".join(t for t, kind, e, n in blocks if kind == "article" or kind is None and 2 * covered[e - n : e].sum() < n)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(page_id, url, text, n_chars) for every page: its main blocks joined by line breaks.
 
     Character references are decoded and white space inside a block becomes one space. Null and empty
-    pages, and pages without main text, have the empty text. Pages of a host with very many pages are
-    compared in groups; a null url is a host of its own. Repeated rows stay; other columns are ignored.
+    pages, and pages without main text, have the empty text. Pages of a host with the same text count as
+    one page; a null url is a host of its own. Repeated rows stay; other columns are ignored.
     """
-    rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
+    host = F.coalesce(F.regexp_extract(F.lower(url_col), r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#:]*)", 1), F.lit(""))
+    rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.xxhash64(host).alias("site"), F.col(html_col).alias("html"))
     kind = rows.schema["page_id"].dataType.simpleString()
-    block = pa.list_(pa.struct([("text", pa.string()), ("aside", pa.bool_())]))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, others = [], []
+            done, versions, texts, kinds = [], [], [], []
             for page in batch["html"].to_pylist():
                 found = page_blocks(page)
-                marked = any(k == "article" for _, k in found)
-                texts.append("\n".join(t for t, k in found if k == "article") if marked else None)
-                others.append([{"text": t, "aside": marked or k == "aside"} for t, k in found if k != "article"])
-            columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(others, block)]
-            yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "blocks"])
-
-    parsed = stored(rows.mapInArrow(parse, f"page_id {kind}, url string, text string, blocks array<struct<text: string, aside: boolean>>"), "pages")
-    host = F.coalesce(F.regexp_extract(F.lower("url"), r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#:]*)", 1), F.lit(""))
-    sites = parsed.select(host.alias("host"), "page_id", "url", F.col("text").isNull().alias("open"), "blocks")
-    large = sites.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups")).where("groups > 1")
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
-    # One key for host and part: grouped by both, the rows would stay where the join put their host.
-    grouped = sites.join(large, "host", "left").withColumn("site_part", F.xxhash64("host", part)).drop("groups")
-
-    def decide(group: pd.DataFrame) -> pd.DataFrame:
-        if not group["open"].any():
-            return group.loc[group["open"], ["page_id", "url"]].assign(text="")
-        return group.assign(text=_without_shared(group)).loc[group["open"], ["page_id", "url", "text"]]
-
-    opened = grouped.groupBy("site_part").applyInPandas(decide, f"page_id {kind}, url string, text string")
+                settled = all(k for _, k in found)  # markup says it all
+                done.append("\n".join(t for t, k in found if k == "article") if settled else None)
+                versions.append(xxhash.xxh3_64_intdigest("\n".join(t for t, _ in found)) - (1 << 63))
+                texts.append(["" if settled and k == "article" else t for t, k in found])
+                kinds.append([k for _, k in found])
+            strings = pa.list_(pa.string())
+            columns = [pa.array(done, pa.string()), pa.array(versions, pa.int64()), pa.array(texts, strings), pa.array(kinds, strings)]
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], batch["site"], *columns], ["page_id", "url", "site", "text", "version", "texts", "kinds"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(page, run, start) for each run, or for each distinct one if ``page`` is the version of the text."""
+        for batch in batches:
+            once = "version" in batch.schema.names
+            for first in range(0, batch.num_rows, 100):
+                part = batch.slice(first, 100)
+                found = [page_runs(*page) for page in zip(*(part[c].to_pylist() for c in ("texts", "kinds", "site")))]
+                if once:
+                    found = [(starts[at], run) for starts, values in found for run, at in [np.unique(values, return_index=True)]]
+                page = np.repeat(part[0].to_numpy(), [len(run) for _, run in found])
+                columns = [page, np.concatenate([run for _, run in found]), np.concatenate([starts for starts, _ in found])]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["page", "run", "start"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = zip(*(batch[c].to_pylist() for c in ("texts", "kinds", "starts")))
+            texts = [without_shared(texts, kinds, starts or []) for texts, kinds, starts in pages]
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    parsed = rows.mapInArrow(parse, f"page_id {kind}, url string, site long, text string, version long, texts array<string>, kinds array<string>")
+    parsed = stored(parsed.withColumn("row", F.monotonically_increasing_id()), "pages")
+    form = "page long, run long, start long"
+    on_pages = parsed.select("version", "site", "texts", "kinds").mapInArrow(runs, form).groupBy("run").agg(F.count_distinct("page").alias("pages"))
+    shared = on_pages.where(F.col("pages") >= LEAST_PAGES).select("run")
+    unsettled = parsed.where("text is null")
+    places = unsettled.select("row", "site", "texts", "kinds").mapInArrow(runs, form).join(shared, "run")
+    covered = places.groupBy(F.col("page").alias("row")).agg(F.collect_list("start").alias("starts"))
+    opened = unsettled.join(covered, "row", "left").select("page_id", "url", "texts", "kinds", "starts").mapInArrow(cut, f"page_id {kind}, url string, text string")
     texts = parsed.where("text is not null").select("page_id", "url", "text").unionByName(opened)
     return texts.withColumn("n_chars", F.length("text").cast("long"))

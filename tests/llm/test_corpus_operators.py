@@ -201,6 +201,18 @@ def test_page_text(spark):
     assert all(got[3 + k]["text"].startswith(f"Page number {k} tells") for k in range(6))
 
 
+def test_shared_notice_goes_whatever_the_size_of_the_host(spark):
+    notice = "This old notice stands on a few pages of the site only"
+    own = [" ".join(f"x{k}y{n}" for n in range(12)) for k in range(1200)]
+    rows = [(k, "http://b.example/", f"<div>{notice}</div><p>{own[k]}</p>" if k % 150 == 0 else f"<p>{own[k]}</p>") for k in range(1200)]
+    rows += [(1200 + k, "http://b.example/", f"<div>{notice}</div><article>{notice}</article><p>Seen {k}</p>") for k in range(3)]
+    rows += [(2000 + k, "http://c.example/", "<p>The same page saved under many names is still one page</p>") for k in range(5)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")).collect()}
+    assert [got[k] for k in range(1200)] == own
+    assert [got[1200 + k] for k in range(3)] == [f"{notice}\nSeen {k}" for k in range(3)]
+    assert all(got[2000 + k].startswith("The same page") for k in range(5))
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows, draw = [], random.Random(6)
     for k in range(300):
