@@ -3,8 +3,8 @@
 Markup decides first: text in menus, footers, forms, adverts and the like goes, and
 text in an element marked as the article stays, whole, even where other pages repeat
 it. For all other text the site decides: every run of a few tokens outside articles is
-hashed and its pages counted over the whole host, and blocks that runs on several pages
-cover go.
+hashed and its pages counted over the whole host, and what runs on several pages cover
+is cut out.
 """
 
 from __future__ import annotations
@@ -127,19 +127,30 @@ def page_runs(texts: list[str], kinds: list[str | None], site: int) -> tuple[np.
 
 
 def without_shared(texts: list[str], kinds: list[str | None], shared: list[int]) -> str:
-    """Main text of a page: its articles whole, and those other blocks that shared runs cover by less than half.
+    """Main text of a page: its articles whole, and of its other blocks what no shared run covers.
 
-    ``shared`` holds the starts of shared runs, as in ``page_runs``.
+    ``shared`` holds the starts of shared runs, as in ``page_runs``. A run that goes on into another block
+    takes only blocks that lie in such runs from end to end, not the first or last words of their neighbours.
     """
-    sizes = [0 if kind == "article" else len(text.split()) + 1 for text, kind in zip(texts, kinds)]
-    ends = np.cumsum(sizes)
-    depth = np.zeros(int(ends[-1]) + 1, np.int64)
+    words = [[] if kind == "article" else [*text.split(), "\n"] for text, kind in zip(texts, kinds)]
+    ends = np.cumsum([len(w) for w in words])
+    across, inside = np.zeros((2, int(ends[-1]) + 1), np.int64)
     for start in shared:
-        depth[start] += 1
-        depth[start + RUN_TOKENS] -= 1
-    covered = np.cumsum(depth) > 0
-    blocks = zip(texts, kinds, ends, sizes)
-    return "\n".join(t for t, kind, e, n in blocks if kind == "article" or kind is None and 2 * covered[e - n : e].sum() < n)
+        stop = start + RUN_TOKENS
+        within = stop < ends[np.searchsorted(ends, start, side="right")]
+        for depth in (across, inside) if within else (across,):
+            depth[start] += 1
+            depth[stop] -= 1
+    across, inside = np.cumsum(across) > 0, np.cumsum(inside) > 0
+    kept = []
+    for text, kind, block, end in zip(texts, kinds, words, ends):
+        if kind == "article":
+            kept.append(text)
+        elif kind is None:
+            start, stop = end - len(block), end - 1
+            if not across[start:stop].all():
+                kept.append(" ".join(w for w, cut in zip(block, inside[start:stop]) if not cut))
+    return "\n".join(kept)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

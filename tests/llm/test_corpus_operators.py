@@ -213,6 +213,15 @@ def test_shared_notice_goes_whatever_the_size_of_the_host(spark):
     assert all(got[2000 + k].startswith("The same page") for k in range(5))
 
 
+def test_only_shared_words_are_cut_from_a_block(spark):
+    shared = " ".join(f"s{n}" for n in range(60))
+    own = [" ".join(f"x{k}y{n}" for n in range(40)) for k in range(4)]
+    menu = "".join(f"<li>m{n}</li>" for n in range(8))
+    rows = [(k, "http://d.example/", f"<ul>{menu}</ul><p>Today {own[k]} {shared}</p>") for k in range(4)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")).collect()}
+    assert got == {k: f"Today {own[k]}" for k in range(4)}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows, draw = [], random.Random(6)
     for k in range(300):
