@@ -27,7 +27,7 @@ RUN_TOKENS = 8
 LEAST_PAGES = 3
 
 SKIPPED = {"script", "style", "noscript", "template", "title", "svg", "math", "iframe", "object", "textarea", "select", "canvas", "audio", "video"}
-ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
+ASIDE = {"nav", "footer", "aside", "menu", "dialog", "button"}
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role that mark an element as something beside the article.
@@ -37,6 +37,8 @@ ASIDE_WORDS = set(
     "sidebar signup social sponsor sponsored subscribe subscription toolbar widget contentinfo complementary search".split()
 )
 ARTICLE_WORDS = {"main", "articlebody"}
+#: Names that begin so tell what the page has, not what the element is: "has-sidebar".
+LAYOUT_WORDS = {"has", "no", "with", "without"}
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
@@ -46,32 +48,42 @@ _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?:[\s=]|\Z)|aria-hidden\s*=\s*["']?tr
 
 
 def _kind(tag: str, attributes: str, in_article: bool) -> str | None:
-    """``aside`` or ``article`` if the element starts such a part of the page."""
+    """``aside`` or ``article`` if the element starts such a part of the page; ``named`` if only its name or a form says aside."""
     if tag in ASIDE or tag == "header" and not in_article:
         return "aside"
-    if attributes:
-        named = [(n.lower(), v.strip("\"'").lower()) for n, v in _NAMES.findall(attributes)]
-        words = {w for n, v in named if n != "itemprop" for w in re.split(r"[\s_-]+", v)}
-        if tag not in ("body", "html", "main") and words & ASIDE_WORDS or _HIDDEN.search(attributes):
-            return "aside"
-        if any(v in ARTICLE_WORDS for n, v in named if n in ("role", "itemprop")):
-            return "article"
-    return "article" if tag in ("article", "main") else None
+    named = [(n.lower(), v.strip("\"'").lower()) for n, v in _NAMES.findall(attributes)] if attributes else []
+    if attributes and _HIDDEN.search(attributes):
+        return "aside"
+    article = tag in ("article", "main") or any(v in ARTICLE_WORDS for n, v in named if n in ("role", "itemprop"))
+    names = [re.split(r"[_-]+", name) for n, v in named if n != "itemprop" for name in v.split()]
+    # An article's names also list its topics ("category-social"): only their first words tell what it is.
+    words = {w for name in names if name[0] not in LAYOUT_WORDS for w in (name[:1] if article else name)}
+    if tag not in ("body", "html", "main") and words & ASIDE_WORDS:
+        return "aside" if article or in_article else "named"
+    if tag == "form":
+        return "aside" if in_article else "named"
+    return "article" if article else None
 
 
 def page_blocks(page: str | None) -> list[tuple[str, str | None]]:
-    """The text blocks of a page in order, each with ``article``, ``aside`` or None for neither."""
-    blocks: list[tuple[str, str | None]] = []
+    """The text blocks of a page in order, each with ``article``, ``aside`` or None for neither.
+
+    An element that only its name makes an aside is none if it holds the article. Of several articles
+    in such elements, those in the fewest count; the others are teasers in a sidebar and the like.
+    """
+    blocks: list[tuple[str, str | None, tuple[int, ...]]] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, str | None]] = []  # elements with the kind that holds inside them
+    # Elements with the kind that holds inside them and the places of the named asides around.
+    open_tags: list[tuple[str, str | None, tuple[int, ...]]] = []
     kind: str | None = None
+    around: tuple[int, ...] = ()
     page = page or ""
     at = 0
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((text, kind))
+            blocks.append((text, kind, around))
         parts.clear()
 
     while True:
@@ -88,7 +100,7 @@ def page_blocks(page: str | None) -> list[tuple[str, str | None]]:
             at = end.end() if end else len(page) if tag in ("script", "style") and not m[1] else at
             continue
         own = None if m[1] or kind == "aside" else _kind(tag, m[3], kind == "article")
-        if tag in INLINE and own != "aside" and (not m[1] or (tag, kind) != (open_tags[-1] if open_tags else None)):
+        if tag in INLINE and own not in ("aside", "named") and (not m[1] or (tag, kind, around) != (open_tags[-1] if open_tags else None)):
             if tag in ("br", "img", "wbr"):
                 parts.append(" " if tag == "br" else "")
             continue
@@ -99,10 +111,13 @@ def page_blocks(page: str | None) -> list[tuple[str, str | None]]:
                     del open_tags[k:]
                     break
         elif tag not in VOID and tag not in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or own:
-            open_tags.append((tag, own or kind))
-        kind = open_tags[-1][1] if open_tags else None
+            open_tags.append((tag, kind, (*around, at)) if own == "named" else (tag, own or kind, around))
+        _, kind, around = open_tags[-1] if open_tags else ("", None, ())
     close_block()
-    return blocks
+    articles = [a for _, k, a in blocks if k == "article"]
+    fewest = min(map(len, articles), default=0)
+    wrappers = {place for a in articles if len(a) == fewest for place in a}
+    return [(text, k if wrappers.issuperset(a) else "aside") for text, k, a in blocks]
 
 
 def page_runs(texts: list[str], kinds: list[str | None], site: int) -> tuple[np.ndarray, np.ndarray]:

@@ -222,6 +222,16 @@ def test_only_shared_words_are_cut_from_a_block(spark):
     assert got == {k: f"Today {own[k]}" for k in range(4)}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><article><p>Body</p></article><div class=sidebar><p>Links</p><article>Teaser</article></div></div>",
+    "<div class='site has-sidebar'><div class=share>Share</div><main><p>Body</p><div class=related><article>Teaser</article></div></main></div>",
+    "<form id=page><nav>Menu</nav><article class='post category-social'>Body</article><div id=comments><article class=comment>Nice</article></div></form>",
+    "<div class='site has-sidebar'><div>Body</div><div id=comments><article class=comment>Nice</article></div><span class=ad>Buy <b>now</b></span></div>",
+])
+def test_articles_inside_elements_with_aside_names(page):
+    assert [text for text, kind in html_text.page_blocks(page) if kind != "aside"] == ["Body"]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows, draw = [], random.Random(6)
     for k in range(300):
