@@ -2,7 +2,8 @@
 
 A disguised word ("1d10t", "i d i o t", "iidioot" for the same insult) is read as
 a noisy channel: every character position offers the letters it may stand for,
-separators inside a word may stand for nothing and repeated letters for fewer.
+separators inside a word may stand for nothing and repeated letters for fewer. Among
+letters set apart one by one, a separator may also be the border between two words.
 A Viterbi search over this lattice, under a letter model counted over the whole
 corpus, restores the likeliest spelling. The restored words are then looked up
 in a lexicon of words and word beginnings learned from labelled texts.
@@ -31,7 +32,7 @@ LEET = {
 SEPARATORS = "._-~'`*"
 #: Cost, as a log-probability, of each sign replaced, separator skipped and repeated letter dropped.
 CHANNEL_COST = 0.5
-#: Longer tokens are keys, numbers or links, not disguised words.
+#: Tokens longer than this, stretched letters counted once, are keys, numbers or links, not disguised words.
 LONGEST_WORD = 40
 
 ORDER = 4
@@ -41,7 +42,8 @@ STEMS = (4, 5, 6)
 _EDGES = "".join(sorted(set("!?.,;:\"'()[]{}<>|/\\#%&*$~`_-+=…“”„«»¿¡")))
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
 _DOUBLE = re.compile(r"([^\W\d_])\1+")
-_SPACED = re.compile(r"(?<!\S)\w(?:[ ._*-]{1,2}\w){2,30}(?![^\s.,;:!?])")
+_STRETCHED = re.compile(r"(\S)\1{2,}")
+_SPACED = re.compile(r"(?<!\S)[^\W_](?:[ ._*-]{1,2}[^\W_]){2,}(?![^\s.,;:!?])")
 
 
 @dataclass
@@ -114,23 +116,39 @@ def _step_score(letters: np.ndarray, context: str, char: str) -> float:
     return float(np.log(min(max(p, 1e-12), 1.0)))
 
 
-def decode(letters: np.ndarray, word: str) -> str:
-    """The likeliest plain spelling of a disguised word: Viterbi over (last three letters) states."""
-    states = {" ": (0.0, "")}
+def decode(letters: np.ndarray, word: str, borders: bool = False) -> str:
+    """The likeliest plain spelling of a disguised word: Viterbi over (last three letters) states.
+
+    With ``borders``, separators may also end a word; the result then has a space between words.
+    """
+    states: dict[str, tuple[float, tuple | None]] = {" ": (0.0, None)}  # what was made: (all before, last letter)
     for sign in word:
         options = [(sign, 0.0)] if sign.isalpha() else [(c, -CHANNEL_COST) for c in LEET.get(sign, "")]
         skip = sign in SEPARATORS or sign.isspace() or not options
         repeats = {c for c, _ in options}
-        following: dict[str, tuple[float, str]] = {}
+        following: dict[str, tuple[float, tuple | None]] = {}
         for context, (score, made) in states.items():
-            for c, cost in [*options, ("", -CHANNEL_COST)] if skip or context[-1] in repeats else options:
+            choices = [*options, ("", -CHANNEL_COST)] if skip or context[-1] in repeats else options
+            if borders and skip and context != " ":
+                choices = [*choices, (" ", -CHANNEL_COST)]
+            for c, cost in choices:
                 s = score + cost + (_step_score(letters, context, c) if c else 0.0)
-                key = (context + c)[-(ORDER - 1) :]
-                if key not in following or (s, made + c) > following[key]:
-                    following[key] = (s, made + c)
+                key = " " if c == " " else (context + c)[-(ORDER - 1) :]
+                if key not in following or s > following[key][0]:
+                    following[key] = (s, (made, c) if c else made)
         states = following
     ends = [(score + _step_score(letters, context, " "), made) for context, (score, made) in states.items() if made]
-    return max(ends)[1] if ends else ""
+    made, found = max(ends, key=lambda end: end[0])[1] if ends else None, []
+    while made:
+        made, c = made
+        found.append(c)
+    return "".join(reversed(found))
+
+
+def spaced_words(letters: np.ndarray, text: str) -> set[str]:
+    """The words that letters set apart one by one make in a lower-case text, and each run of such letters as one word."""
+    runs = {m.group() for m in _SPACED.finditer(text)}
+    return {w for run in runs for w in (decode(letters, run), *decode(letters, run, borders=True).split())}
 
 
 def entry_weight(lexicon: dict[str, float], word: str) -> float:
@@ -145,7 +163,12 @@ def restore_word(letters: np.ndarray, word: str, lexicon: dict[str, float]) -> s
     reading its outer signs as letters or dropping doubled letters leads to an entry of the lexicon.
     """
     core = word.strip(_EDGES)
-    if not core or len(core) > LONGEST_WORD:
+    if len(core) > LONGEST_WORD:
+        if len(_STRETCHED.sub(r"\1", core)) > LONGEST_WORD:
+            return core
+        word = _STRETCHED.sub(r"\1\1\1", word)
+        core = word.strip(_EDGES)
+    if not core:
         return core
     if core.isalpha():
         made = decode(letters, core) if _TRIPLE.search(core) else core
@@ -176,9 +199,7 @@ def restored_words(model: ToxicityModel, text: str) -> set[str]:
         if r is None:
             r = seen[w] = restore_word(model.letters, w, model.lexicon)
         out.add(r)
-    for m in _SPACED.finditer(low):
-        out.add(decode(model.letters, m.group()))
-    return out
+    return out | spaced_words(model.letters, low)
 
 
 def _lower_bound(hits: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -266,7 +287,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, score_name: str, text_c
                     words.add(word)
                 else:
                     harmless.add(token)
-            words.update(decode(m.letters, spaced.group()) for spaced in _SPACED.finditer(low))
+            words |= spaced_words(m.letters, low)
             spared = 1.0 - m.base
             for word in words:
                 spared *= 1.0 - entry_weight(m.lexicon, word)

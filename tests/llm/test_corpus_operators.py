@@ -99,6 +99,12 @@ def test_disguised_insults_are_restored(spark):
     texts = ["you grumbolt", "gr0mb a table", "you GRUMB0LT!", "g r u m b o l t", "grumbooolt", "gruumbolt river", "summer table", None, ""]
     scores = [r["score"] for r in toxicity.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id INT, text STRING"), model).collect()]
     assert [s >= 0.3 for s in scores] == [True, False, True, True, True, True, False, False, False]
+    hidden = [
+        "this is a g r u m b o l t table", "t h e r i v e r i s a g r u m b o l t i n s u m m e r b y t h e b r i d g e", "gr" + "u" * 30 + "mb" + "o" * 30 + "lt",
+        "t h e r i v e r", "a b c d e f g h", "1 2 3 4 5 " * 2000, "k" * 60,
+    ]
+    found = toxicity.score_texts(spark.createDataFrame(list(enumerate(hidden)), "doc_id INT, text STRING"), model).orderBy("doc_id").collect()
+    assert [r["score"] >= 0.3 for r in found] == [True, True, True, False, False, False, False]
     none = toxicity.fit_toxicity(docs, docs.where("toxic = 0"))
     assert toxicity.score_texts(documents(spark, ODD), none).where("score < 0.3").count() == len(ODD)
 
