@@ -1,8 +1,8 @@
 """Document fingerprints from spot signatures.
 
 A signature is a common word (the anchor) with the content words that follow it.
-Running text is full of anchors while lists, menus and numbers are not, so the set
-of a document's signatures describes its prose. Documents are compared by the
+Where no anchor's chain reaches, as in lists and tables, every word is an anchor too, so
+the set of a document's signatures covers its whole text. Documents are compared by the
 Jaccard similarity of these sets. Two sets can only be as similar as the smaller is
 to the larger in size: sets are dealt out by length, and pairs too far apart in
 length are never compared. All of this runs in built-in DataFrame functions.
@@ -35,7 +35,8 @@ _ANCHOR = "(?:" + "|".join(sorted(set(ANCHORS))) + ")"
 def with_signatures(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``name``: the sorted distinct 64-bit signatures of column ``text``.
 
-    Case and punctuation do not count. In a text without anchors every word serves as one; a text
+    Case and punctuation do not count. A word that no chain from a common word covers is an anchor
+    itself; only the words just before it decide that, so an edit changes no signature far away. A text
     without letters or digits is its own single signature. Null and empty texts have none.
     """
     plain = F.trim(F.regexp_replace(F.lower(F.col(text)), r"[^\p{L}\p{N}]+", " "))
@@ -46,11 +47,14 @@ def with_signatures(df: DataFrame, text: str, name: str) -> DataFrame:
     def chain(word: Column, at: Column) -> Column:
         return F.xxhash64(F.substring_index(word, _MARK, -2), *(F.substring_index(F.get(words, at + n), _MARK, -1) for n in range(1, CHAIN)))
 
-    spots = F.transform(words, lambda word, at: F.when(F.contains(word, F.lit(_MARK)), chain(word, at)))
-    found = F.array_compact(spots)
-    every = F.when(F.get(words, F.lit(0)) == "", F.array(F.xxhash64(text))).otherwise(F.transform(words, chain))
+    def reached(at: Column) -> Column:
+        """Whether the chain of a common word further back covers this word."""
+        return F.greatest(*(F.coalesce(F.contains(F.get(words, at - n), F.lit(_MARK)), F.lit(False)) for n in range(1, CHAIN)))
+
+    spots = F.transform(words, lambda word, at: F.when(F.contains(word, F.lit(_MARK)) | ~reached(at), chain(word, at)))
+    found = F.when(F.get(words, F.lit(0)) == "", F.array(F.xxhash64(text))).otherwise(F.array_compact(spots))
     df = df.withColumn(f"{name}_words", F.split(marked, " ")).withColumn(name, found)
-    chosen = F.when(F.coalesce(F.length(text), F.lit(0)) == 0, F.array().cast("array<long>")).when(F.size(name) == 0, every).otherwise(F.col(name))
+    chosen = F.when(F.coalesce(F.length(text), F.lit(0)) == 0, F.array().cast("array<long>")).otherwise(F.col(name))
     return df.withColumn(name, F.sort_array(F.array_distinct(chosen))).drop(f"{name}_words")
 
 

@@ -55,6 +55,14 @@ def test_spot_signatures(spark):
     assert by_id[0]["fingerprint"] == "" and by_id[5]["near_next"] == 0
 
 
+def test_signatures_cover_lists_with_few_common_words(spark):
+    items = [f"item{k}" for k in range(100)]
+    texts = [" ".join(items), " ".join([*items, "of", "steel"]), " ".join([*items[:50], "the", *items[50:]]), " ".join([*items[:99], "other"])]
+    rows = spot_signatures.with_signatures(spark.createDataFrame([(t,) for t in texts], "text STRING"), "text", "spots").collect()
+    sets = [set(r["spots"]) for r in rows]
+    assert all(len(s) > 90 and len(s & sets[0]) > 0.9 * len(s | sets[0]) for s in sets)
+
+
 def test_similar_documents_equal_brute_force(spark):
     draw = random.Random(1)
     words = [f"w{k}" for k in range(40)] + ["the", "of", "and"] * 8
