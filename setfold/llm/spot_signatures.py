@@ -73,20 +73,29 @@ def likeness(left: Column, right: Column, least: float = 0.0) -> Column:
     return F.when(large == 0, 1.0).when((small == 0) | (small < F.lit(least) * large), 0.0).otherwise(common / (small + large - common))
 
 
+def rarest_signatures(sets: DataFrame, least: float) -> DataFrame:
+    """(set, key) for the rarest signatures of each row of (set, spots): so many that sets sharing none cannot reach ``least``."""
+    each = sets.select("set", F.explode("spots").alias("key"))
+    counted = each.join(each.groupBy("key").agg(F.count("*").alias("n")), "key")
+    ranked = counted.groupBy("set").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("ranked"))
+    size = F.size("ranked")
+    rarest = F.slice("ranked", 1, size - F.ceil(size * least - 1e-9).cast("int") + 1)
+    return ranked.select("set", F.explode(rarest).alias("rare")).select("set", "rare.key")
+
+
 def similar_documents(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(a, b, similarity): the signature sets, each named by its smallest id, that are at least this similar.
 
     Equal sets are one set here. Sets are partitioned by length so that only neighbouring partitions
-    can hold similar ones, and meet there over their first few signatures in hash order: sets that
-    share none of these cannot reach ``least``. Empty sets are similar to nothing.
+    can hold similar ones, and meet there over their rarest signatures, so that a frequent one does
+    not pair all sets that hold it. Empty sets are similar to nothing.
     """
     sets = with_signatures(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", "spots")
     sets = sets.where(F.size("spots") > 0).groupBy("spots").agg(F.min("id").alias("id"))
     size = F.size("spots")
     level = F.floor(F.log(size.cast("double")) / math.log(1 / least) + 1e-9)
-    sets = sets.withColumn("level", level)
-    prefix = F.slice("spots", 1, size - F.ceil(size * least - 1e-9).cast("int") + 1)
-    keys = sets.select("id", "spots", "level", F.explode(prefix).alias("key"))
+    sets = sets.withColumn("level", level).withColumn("set", F.xxhash64("spots"))
+    keys = sets.join(rarest_signatures(sets, least), "set").select("id", "spots", "level", "key")
     left = keys.select(F.col("id").alias("a"), F.col("spots").alias("left"), "key", F.explode(F.array(F.col("level"), F.col("level") + 1)).alias("level"), F.col("level").alias("own"))
     right = keys.select(F.col("id").alias("b"), F.col("spots").alias("right"), "key", "level")
     pairs = left.join(right, ["level", "key"]).where((F.col("own") < F.col("level")) | (F.col("a") < F.col("b")))

@@ -78,6 +78,12 @@ def test_similar_documents_equal_brute_force(spark):
     assert set(got) == want and len(got) == len(want) and want
 
 
+def test_frequent_signatures_do_not_pair_sets(spark):
+    sets = spark.createDataFrame([(k, [-5, *range(100 * k, 100 * k + 9)]) for k in range(1, 30)], "set BIGINT, spots ARRAY<BIGINT>")
+    keys = [r["key"] for r in spot_signatures.rarest_signatures(sets, 0.8).collect()]
+    assert len(keys) == 29 * 3 and -5 not in keys
+
+
 def test_languages_of_mixed_and_odd_texts(spark):
     draw = random.Random(2)
     own = {"xa": ["baro", "tilo", "meko", "saru"], "xb": ["schund", "krölz", "pfant", "wurg"], "xc": ["дом", "лес", "мир"]}
