@@ -33,10 +33,17 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies. Rows with equal ids are one document."""
-    groups = simhash.simhash_groups(docs, shingle_words=3, max_bits=3)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near copies: that with the smallest id, of several such the one with the smallest text hash.
+
+    Different texts are different documents, also where their ids are equal or null.
+    """
+    text_hash = F.xxhash64("text")
+    rows = docs.select(F.struct("doc_id", text_hash.alias("text_hash")).alias("doc_id"), "text")
+    groups = simhash.simhash_groups(rows, shingle_words=3, max_bits=3)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id.doc_id").isNull().alias("last"), "doc_id")).alias("first"))
+    kept = first.select(F.col("first.doc_id.doc_id").alias("kept_id"), F.col("first.doc_id.text_hash").alias("kept_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (text_hash == F.col("kept_hash"))
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from setfold.llm import embeddings, html_text, language, mixing, packing, revisits, simhash, spot_signatures, token_files, toxicity
 from setfold.llm.tokens import encoder_for, tokenizer_definition
 
@@ -84,6 +85,14 @@ def test_frequent_signatures_do_not_pair_sets(spark):
     assert len(keys) == 29 * 3 and -5 not in keys
 
 
+def test_different_texts_with_equal_ids_stay(spark):
+    draw = random.Random(5)
+    texts = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(80)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (9, texts[4]), (None, texts[4])]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])])
+
+
 def test_languages_of_mixed_and_odd_texts(spark):
     draw = random.Random(2)
     own = {"xa": ["baro", "tilo", "meko", "saru"], "xb": ["schund", "krölz", "pfant", "wurg"], "xc": ["дом", "лес", "мир"]}
