@@ -94,10 +94,10 @@ def _scripts(words: list[str]) -> np.ndarray:
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   sample_rows: int = 20_000, penalty: float = 6.0) -> LanguageModel:
-    """Learn from at most about ``sample_rows`` labelled texts. Rows without text or label are left out;
+    """Learn from at most about ``sample_rows`` labelled texts of each language. Rows without text or label are left out;
     without any labelled text the model has no languages and labels everything ``und``."""
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    rows = bounded_sample(rows.where("text is not null and lang is not null"), "id", sample_rows)
+    rows = bounded_sample(rows.where("text is not null and lang is not null"), "id", sample_rows, "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, Counter] = {}

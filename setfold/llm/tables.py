@@ -25,12 +25,16 @@ def fold(key: Column, parts: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % parts
 
 
-def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """About ``rows`` rows at most, chosen by a hash of ``key``; all rows if there are fewer."""
+def bounded_sample(df: DataFrame, key: str, rows: int, group: str | None = None) -> DataFrame:
+    """About ``rows`` rows at most, chosen by a hash of ``key``; all rows if there are fewer. With ``group``, so many for each of its values."""
+    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30))
+    if group:
+        shares = df.groupBy(group).agg((F.lit(rows) / F.count("*") * (1 << 30)).alias("sample_share"))
+        return df.join(F.broadcast(shares), group).where(place < F.col("sample_share")).select(*df.columns)
     total = df.count()
     if total <= rows:
         return df
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) < int(rows / total * (1 << 30)))
+    return df.where(place < int(rows / total * (1 << 30)))
 
 
 def quantile_range(df: DataFrame, column: str, ranges: int) -> tuple[Column, list]:

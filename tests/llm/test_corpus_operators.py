@@ -85,6 +85,12 @@ def test_frequent_signatures_do_not_pair_sets(spark):
     assert len(keys) == 29 * 3 and -5 not in keys
 
 
+def test_rare_languages_are_learned_beside_frequent_ones(spark):
+    rows = [(k, f"the river and the table {k}", "en") for k in range(3000)] + [(3000 + k, "der Fluss und das Haus", "de") for k in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
+    assert language.fit_languages(docs, sample_rows=20).languages == ["de", "en"]
+
+
 def test_different_texts_with_equal_ids_stay(spark):
     draw = random.Random(5)
     texts = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(80)) for _ in range(6)]
