@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setfold.llm import embeddings, html_text, language, mixing, packing, simhash, spot_signatures, token_files, toxicity
+from setfold.llm import embeddings, html_text, language, mixing, neighbours, packing, phrases, repeats, simhash, spot_signatures, token_files, toxicity
 from setfold.llm.tables import fold
 from setfold.llm.tokens import tokenizer_definition
 from setfold.sources.tables import new_output_folder, read_table
@@ -65,3 +65,36 @@ def mix_document_sources(spark: SparkSession, root: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(read_table(spark, root, "pages", ["page_id", "url", "html"]))
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language of the documents."""
+    return phrases.collocations(read_table(spark, root, "documents", ["lang", "text"]))
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the run that repeats most, and digests of all runs and of the collapsed text.
+
+    Runs that repeat equally often go by start, then by period. ``docs`` are (doc_id, text).
+    """
+    found = repeats.periodic_runs(docs)
+    # Division of numbers below 2 ** 26 tells different ratios apart and gives equal ones the same double.
+    most = F.expr("array_max(transform(runs, r -> struct(r.length / r.period as times, -r.start as s, -r.period as p, r.length as length)))")
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    found = found.select("doc_id", "collapsed", F.size("runs").cast("bigint").alias("n_runs"), most.alias("most"), lines.alias("lines"))
+    return found.select(
+        "doc_id",
+        "n_runs",
+        (-F.col("most.s")).alias("start"),
+        "most.length",
+        (-F.col("most.p")).alias("period"),
+        F.expr("1000 * most.length div -most.p").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def find_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten embeddings found nearest to each one whose id is divisible by 100."""
+    vectors = read_table(spark, root, "embeddings", ["vec_id", "embedding"])
+    return neighbours.nearest(neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0"))
