@@ -29,9 +29,9 @@ from setfold.llm.tables import stored
 
 #: Only A-Z change case. Signs and line ends that end a piece all become commas, which no word can hold.
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b".;:!?\n\v\f\r\t", bytes(range(97, 123)) + b"," * 9 + b" ")
-_BLOCK_WORDS = 2_000_000
-_CHUNK_BYTES = 4_000_000
-_MOST_WORDS = 2_000_000
+_BLOCK_WORDS = 1_000_000
+_CHUNK_BYTES = 2_000_000
+_MOST_WORDS = 500_000
 
 
 class PhraseBits:
