@@ -79,6 +79,11 @@ def cluster_report(summary: DataFrame, sizes: DataFrame, labels: DataFrame, k: i
     return lines.select(F.col("line_no").cast("int").alias("line_no"), "line").orderBy("line_no")
 
 
+def report_lines(report: DataFrame) -> DataFrame:
+    """The lines of the report (there are k + 20) as ``(line)``, in order and in one part."""
+    return report.orderBy("line_no").coalesce(1).select("line")
+
+
 def write_report(report: DataFrame, path: str) -> None:
-    """Write the report lines, in order, as one text file (the report has k + 20 lines)."""
-    report.orderBy("line_no").coalesce(1).select("line").write.mode("overwrite").text(path)
+    """Write the report as one text file."""
+    report_lines(report).write.mode("overwrite").text(path)

@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from setfold.functions.hashing import sample_keep
 from setfold.plans.fit import ClusterFit, fit_clusters
 from setfold.plans.listeners import listener_sets
-from setfold.plans.playlists import save_fit
+from setfold.plans.playlists import playlist_table, save_fit
+from setfold.plans.sql_parts import fit_ctes, set_sql
 from setfold.sources.set_files import read_set_file, write_set_file
+from setfold.sources.store import TableStore
+from setfold.sources.tables import new_output_folder
 
 SET_ID = "set_id"
 
@@ -67,10 +70,16 @@ def cluster_set_file(
     max_iter: int = 50,
     threshold: float = 0.65,
     seed: int = 42,
+    line_ends: str = "any",
 ) -> ClusterFit:
     """Sample ``fraction`` of the sets in the set file at ``path``, fit ``k``
-    clusters and save the results under ``out_dir`` (replacing earlier ones)."""
-    sets = read_set_file(spark, path)
+    clusters and save the results in the store ``out_dir`` (replacing earlier ones).
+
+    Sets are known by their lines, so neither the order of the lines nor the
+    split into files changes a result. Pass ``line_ends="lf"`` for files of
+    this library whose items may hold carriage returns.
+    """
+    sets = read_set_file(spark, path, line_ends=line_ends)
     if fraction < 1.0:
         sets = sets.filter(sample_keep(SET_ID, fraction, seed))
     fit = fit_clusters(sets, SET_ID, k=k, max_iter=max_iter, threshold=threshold, seed=seed)
@@ -78,6 +87,26 @@ def cluster_set_file(
     return fit
 
 
+def cluster_playlist_file(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write all playlist lines to a text file, without their ids, and cluster the file: one row per file line."""
+    folder = folder or new_output_folder(spark, "playlist-file")
+    playlist_table(spark, root, ("line",)).write.option("lineSep", "\n").text(f"{folder}/lines")
+    fit = cluster_set_file(spark, f"{folder}/lines", f"{folder}/clusters", fraction=1.0)
+    lines = read_set_file(spark, f"{folder}/lines", line_ends="any", keep=("line",)).select(SET_ID, "line")
+    rows = TableStore(spark, f"{folder}/clusters").read("assignments")
+    fit.release()
+    return lines.join(rows, SET_ID).select(SET_ID, "line", "cluster_id", "similarity", "iterations", "stop_reason")
+
+
+CLUSTER_PLAYLIST_FILE_SQL = (
+    "WITH parts AS (SELECT string_split(regexp_replace(line || chr(10), '\r\n|\r', chr(10), 'g'), chr(10)) AS l FROM playlists), "
+    "lines AS (SELECT unnest(l[:-2]) AS line FROM parts), "
+    "file AS MATERIALIZED (SELECT line, md5(line) || ':' || row_number() OVER (PARTITION BY line) AS id FROM lines), "
+    f"sets AS MATERIALIZED (SELECT id, {set_sql('line')} AS items FROM file), {fit_ctes('sets')} "
+    "SELECT id AS set_id, line, cluster_id, similarity, iterations, stop_reason FROM final JOIN file USING (id)"
+)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="setfold")
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -94,6 +123,7 @@ def main(argv: list[str] | None = None) -> None:
     fit.add_argument("--max-iter", type=int, default=50)
     fit.add_argument("--threshold", type=float, default=0.65)
     fit.add_argument("--seed", type=int, default=42)
+    fit.add_argument("--line-ends", choices=("any", "lf"), default="any")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"setfold-{args.job}").getOrCreate()
@@ -101,7 +131,7 @@ def main(argv: list[str] | None = None) -> None:
         prepare_text_logs(spark, args.plays, args.mismatches, args.catalog, args.out)
     else:
         result = cluster_set_file(
-            spark, args.sets, args.out, args.fraction, args.k, args.max_iter, args.threshold, args.seed
+            spark, args.sets, args.out, args.fraction, args.k, args.max_iter, args.threshold, args.seed, args.line_ends
         )
         run = result.runs[0]
         print(f"{run.iterations} rounds, stopped: {run.stop_reason}; results in {args.out}")

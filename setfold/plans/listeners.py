@@ -9,7 +9,6 @@ a SparkSession and the folder holding them.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +40,7 @@ from setfold.plans.sql_parts import (
 )
 from setfold.sources import logs
 from setfold.sources.set_files import read_set_lines, write_set_file
+from setfold.sources.store import TableStore
 from setfold.sources.tables import new_output_folder, read_table, stream_table, utc_micros
 
 USER = "user_id"
@@ -216,35 +216,33 @@ def untitled_song_plays(spark: SparkSession, root: str) -> DataFrame:
     return item_play_stats(kept.join(titles, on="song_id", how="left_anti"))
 
 
-def merge_sets(existing: DataFrame, updates: DataFrame, key: str = USER) -> DataFrame:
-    """Upsert by key: union of old and new items, new keys inserted, none removed.
+def merge_new_sets(store: TableStore, new_sets: DataFrame) -> DataFrame:
+    """Add the items of ``new_sets`` (user_id, items) to the stored ``sets``.
 
-    Merging the same updates twice gives the same table, since set union is idempotent.
+    Returns the listeners who are new or gained an item: ``(user_id, old_items, items)``, ``old_items`` null for new ones. Only
+    their rows are written. When nobody gained anything the store stays as it is.
     """
-    old = existing.select(key, F.col("items").alias("_old"))
-    new = updates.select(key, F.col("items").alias("_new"))
-    empty = F.array().cast("array<string>")
-    merged = F.sort_array(F.array_union(F.coalesce("_old", empty), F.coalesce("_new", empty)))
-    return old.join(new, on=key, how="full").select(key, merged.alias("items"))
+    stored = store.read("sets").select(USER, F.col("items").alias("old_items"))
+    merged = F.sort_array(F.array_union("items", F.coalesce("old_items", F.array().cast("array<string>"))))
+    grown = new_sets.join(stored, USER, "left").select(USER, "old_items", merged.alias("items"))
+    grown = store.draft(grown.where(F.col("old_items").isNull() | (F.size("items") > F.size("old_items"))))
+    if not grown.isEmpty():
+        store.commit(merge={"sets": (grown.select(USER, "items"), USER)})
+    return grown
 
 
 def refresh_listener_sets(spark: SparkSession, root: str, cutoff: str = REFRESH_CUTOFF, store: str | None = None) -> DataFrame:
     """Merge the plays received from ``cutoff`` on into the stored set table.
 
-    A store that does not exist yet is first built from the earlier plays. The
-    table is versioned: each merge writes the next version beside the previous
-    one, and the result is read back from the newest.
+    A store that does not exist yet is first built from the earlier plays. A merge changes the table in one step: one that is
+    killed can be repeated, and one that is repeated changes nothing.
     """
-    store = store or new_output_folder(spark, "listener-set-table")
+    kept = TableStore(spark, store or new_output_folder(spark, "listener-set-table"))
     before = F.unix_micros("received_at") < F.lit(utc_micros(cutoff))
-    try:
-        version = spark.read.parquet(store).agg(F.max("version")).first()[0]
-    except AnalysisException:
-        version = 0
-        prepared_sets(spark, root, before).write.parquet(f"{store}/version=0")
-    merged = merge_sets(spark.read.parquet(f"{store}/version={version}"), prepared_sets(spark, root, ~before))
-    merged.write.parquet(f"{store}/version={version + 1}")
-    return spark.read.parquet(f"{store}/version={version + 1}")
+    if "sets" not in kept.names():
+        kept.commit(replace={"sets": prepared_sets(spark, root, before)})
+    merge_new_sets(kept, prepared_sets(spark, root, ~before))
+    return kept.read("sets")
 
 
 def cluster_listener_sets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -25,12 +25,13 @@ from setfold.operators.cluster import (
     complete_clusters,
 )
 from setfold.operators.report import cluster_report as render_report
-from setfold.operators.report import cluster_sizes, label_centroids, run_summary, write_report
+from setfold.operators.report import cluster_sizes, label_centroids, report_lines, run_summary, write_report
 from setfold.operators.pairs import approx_similar_pairs, similar_pairs
 from setfold.operators.sets import frequent_items, item_counts, jaccard_pairs, max_item_count
 from setfold.plans.fit import RUN, ClusterFit, RunSpec, fit_clusters, fit_history, fit_runs, new_state_dir
 from setfold.plans.sql_parts import PLAYLIST_SETS_CTE, assign_cte, fit_ctes, seeds_cte, set_sql, sizes_sql, update_cte
 from setfold.sources.set_files import read_sets
+from setfold.sources.store import TableStore
 from setfold.sources.tables import new_output_folder, read_table, stream_table, utc_micros
 
 ID = "playlist_id"
@@ -273,15 +274,14 @@ def fit_report(fit: ClusterFit, run: int = 0) -> DataFrame:
 
 
 def save_fit(fit: ClusterFit, out_dir: str, id_col: str, run: int = 0) -> None:
-    """Write assignments, centroids and the run summary as parquet, and the report as text.
+    """Save one run in the store ``out_dir``: tables ``assignments``, ``centroids`` and ``summary``, and the text ``report``.
 
-    Each part replaces the previous run's output at the same place.
+    The run replaces the previous one in a single step, so readers never see parts of both.
     """
+    store = TableStore(fit.assignments.sparkSession, out_dir)
     fit.keep_assignments()
-    fit_rows(fit, id_col, run).write.mode("overwrite").parquet(f"{out_dir}/assignments")
-    fit_centroids(fit, run).write.mode("overwrite").parquet(f"{out_dir}/centroids")
-    fit_summary(fit, run).write.mode("overwrite").parquet(f"{out_dir}/summary")
-    write_report(fit_report(fit, run), f"{out_dir}/report")
+    tables = {"assignments": fit_rows(fit, id_col, run), "centroids": fit_centroids(fit, run), "summary": fit_summary(fit, run)}
+    store.commit(replace=tables, texts={"report": report_lines(fit_report(fit, run))})
 
 
 def cluster_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

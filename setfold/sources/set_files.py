@@ -17,21 +17,22 @@ def read_sets(lines: DataFrame, id_col: str, line_col: str = "line", sep: str =
     return lines.select(F.col(id_col), parse_set_line(F.col(line_col), sep).alias("items"), *keep)
 
 
-def read_set_file(spark: SparkSession, path: str, sep: str = SET_SEPARATOR) -> DataFrame:
-    """Read text set files as ``(set_id, items)``.
+def read_set_file(spark: SparkSession, path: str, sep: str = SET_SEPARATOR, line_ends: str = "lf", keep=()) -> DataFrame:
+    """Read text set files as ``(set_id, items)``, with the ``line`` itself where ``keep`` names it.
 
     ``set_id`` is the line's md5, a colon and a number that counts equal lines
     from 1. It depends on the lines alone, not on their order or on how the
     files are split. Equal lines are counted before they are numbered, so a
-    line that is repeated very often is never gathered.
+    line that is repeated very often is never gathered. ``line_ends`` are those
+    of :func:`read_set_lines`.
     """
-    lines = read_set_lines(spark, path).groupBy("line").agg(F.count("*").alias("copies"))
+    lines = read_set_lines(spark, path, line_ends).groupBy("line").agg(F.count("*").alias("copies"))
     numbered = lines.select("line", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
     set_id = F.concat_ws(":", F.md5("line"), F.col("copy").cast("string"))
-    return numbered.select(set_id.alias("set_id"), parse_set_line(F.col("line"), sep).alias("items"))
+    return numbered.select(set_id.alias("set_id"), parse_set_line(F.col("line"), sep).alias("items"), *keep)
 
 
-# Set files end each line with a bare line feed; a carriage return stays part of the text.
+# Files written here end each line with a bare line feed; a carriage return stays part of the text.
 LINE_SEPARATOR = "\n"
 
 
@@ -43,9 +44,16 @@ def invalid_set_rows(sets: DataFrame, items_col: str = "items", sep: str = SET_S
     return sets.filter((F.size(items) == 0) | unreadable | items.isNull())
 
 
-def read_set_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The raw lines of set files, split on line feeds only, as ``(line)``."""
-    return spark.read.option("lineSep", LINE_SEPARATOR).text(path).select(F.col("value").alias("line"))
+def read_set_lines(spark: SparkSession, path: str, line_ends: str = "lf") -> DataFrame:
+    """The raw lines of set files as ``(line)``.
+
+    With ``line_ends`` "lf" only a line feed ends a line, as in files that :func:`write_set_file` wrote. With "any", as in files
+    from elsewhere, a carriage return does too, and both together end one line.
+    """
+    if line_ends not in ("lf", "any"):
+        raise ValueError("line_ends must be 'lf' or 'any'")
+    reader = spark.read.option("lineSep", LINE_SEPARATOR) if line_ends == "lf" else spark.read
+    return reader.text(path).select(F.col("value").alias("line"))
 
 
 def write_set_file(sets: DataFrame, path: str, items_col: str = "items", sep: str = SET_SEPARATOR) -> None:

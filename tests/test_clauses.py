@@ -2,10 +2,9 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from setfold.plans import listeners, playlists
 from setfold.sources.set_files import read_set_file
+from setfold.sources.store import TableStore
 from tests.helpers import data_root
 
 
@@ -55,4 +54,4 @@ def test_merging_the_same_plays_twice_changes_nothing(spark, scratch):
     root, store = data_root("sf0.001"), os.path.join(scratch, "store")
     once = sorted(listeners.refresh_listener_sets(spark, root, store=store).select("user_id", "items").collect())
     assert sorted(listeners.refresh_listener_sets(spark, root, store=store).select("user_id", "items").collect()) == once
-    assert spark.read.parquet(store).agg(F.max("version")).first()[0] == 2
+    assert TableStore(spark, store).version() == 2

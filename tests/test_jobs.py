@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from setfold.plans.jobs import cluster_set_file, main, prepare_text_logs
 from setfold.sources.set_files import read_set_lines
+from setfold.sources.store import TableStore
 
 SEP = "<SEP>"
 
@@ -41,13 +42,14 @@ def test_cluster_set_file_saves_results(spark, scratch):
     out = os.path.join(scratch, "out")
     fit = cluster_set_file(spark, path, out, fraction=1.0, k=2, seed=7)
     assert fit.runs[0].stop_reason is not None
-    summary = spark.read.parquet(f"{out}/summary").first()
+    saved = TableStore(spark, out)
+    summary = saved.read("summary").first()
     assert summary["data_count"] == 7
-    assignments = spark.read.parquet(f"{out}/assignments")
+    assignments = saved.read("assignments")
     assert assignments.count() == 7
     assert assignments.filter(F.col("cluster_id").isNull()).count() == summary["unclustered"]
-    assert spark.read.parquet(f"{out}/centroids").count() == 2
-    assert spark.read.text(f"{out}/report").count() > 0
+    assert saved.read("centroids").count() == 2
+    assert [r["value"] for r in saved.read("report").collect()][1:4] == ["CLUSTERING RESULTS", "Dataset Size = 7", "K = 2"]
 
 
 def test_command_line(spark, scratch):
@@ -56,4 +58,4 @@ def test_command_line(spark, scratch):
     main(["prepare", plays, mismatches, catalog, sets])
     out = os.path.join(scratch, "cli-out")
     main(["cluster", sets, out, "--k", "2", "--fraction", "1"])
-    assert spark.read.parquet(f"{out}/assignments").count() == 3
+    assert TableStore(spark, out).read("assignments").count() == 3
