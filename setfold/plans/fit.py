@@ -22,19 +22,20 @@ still runs one round). The returned assignment is the last round's, made
 against that round's input centroids; the returned centroids are its output,
 so the two agree only on convergence.
 
-The input and output centroids of every round are saved in ``state_dir``,
-and a later call with the same ``state_dir`` resumes where the last one ended.
+The centroids that every round ends with are saved in ``state_dir`` (round 0:
+those the run starts from), and a later call with the same ``state_dir``
+resumes where the last one ended.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +48,10 @@ from setfold.operators.cluster import (
     overlap_counts,
     ranked_draws,
 )
-from setfold.sources.tables import shared_folder
+from setfold.sources.tables import SharedFiles, shared_folder
 
 RUN = "run"
-STATE_SCHEMA = "run INT, role STRING, cluster_id INT, item STRING, m INT"
+STATE_SCHEMA = "run INT, cluster_id INT, item STRING, m INT"
 
 
 @dataclass
@@ -150,31 +151,28 @@ def _item_counts(points: DataFrame, centroids: DataFrame, id_col: str) -> DataFr
     return members.groupBy(RUN, "cluster_id", "item").agg(F.count("*").alias("n"))
 
 
-def _with_size(items: DataFrame, role: str) -> DataFrame:
-    """Centroid items ``(run, cluster_id, item)`` as state rows, each with its centroid's size ``m``."""
+def _with_size(items: DataFrame) -> DataFrame:
+    """Centroid items ``(run, cluster_id, item)``, each with its centroid's size ``m``."""
     sizes = items.groupBy(RUN, "cluster_id").agg(F.count("*").cast("int").alias("m"))
-    return items.join(sizes, on=[RUN, "cluster_id"]).select(RUN, F.lit(role).alias("role"), "cluster_id", "item", "m")
+    return items.join(sizes, on=[RUN, "cluster_id"]).select(RUN, "cluster_id", "item", "m")
 
 
-def _saved_centroids(spark: SparkSession, state_dir: str, r: int, role: str) -> DataFrame:
-    """``(run, cluster_id, item, m)`` of one saved round."""
-    saved = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/centroids/round={r}")
-    return saved.filter(F.col("role") == role).select(RUN, "cluster_id", "item", "m")
+def _saved_centroids(spark: SparkSession, state_dir: str, r: int) -> DataFrame:
+    """``(run, cluster_id, item, m)`` that round ``r`` ended with."""
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/centroids/round={r}")
 
 
 def _compare(spark: SparkSession, state_dir: str, r: int, ks: dict[int, int]) -> dict[int, list[tuple[int, int, int]]]:
     """Per run and cluster of round ``r``: (old size, new size, common items)."""
-    saved = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/centroids/round={r}")
-    per_item = saved.groupBy(RUN, "cluster_id", "item").agg(
-        F.max(F.col("role") == "in").alias("old"), F.max(F.col("role") == "out").alias("new")
-    )
-    stats = per_item.groupBy(RUN, "cluster_id").agg(
-        F.count_if("old").alias("o"), F.count_if("new").alias("n"), F.count_if(F.col("old") & F.col("new")).alias("c")
-    )
-    out = {run: [(0, 0, 0)] * k for run, k in ks.items()}
-    for s in stats.collect():
-        if s[RUN] in out:
-            out[s[RUN]][s["cluster_id"]] = (s["o"], s["n"], s["c"])
+    old = _saved_centroids(spark, state_dir, r - 1).select(RUN, "cluster_id", "item", F.lit(1).alias("side"))
+    both = old.unionByName(_saved_centroids(spark, state_dir, r).select(RUN, "cluster_id", "item", F.lit(2).alias("side")))
+    per_item = both.groupBy(RUN, "cluster_id", "item").agg(F.sum("side").alias("side"))
+    stats = per_item.groupBy(RUN, "cluster_id", "side").agg(F.count("*").alias("n"))
+    counts = {(s[RUN], s["cluster_id"], s["side"]): s["n"] for s in stats.collect()}
+    out = {}
+    for run, k in ks.items():
+        parts = [[counts.get((run, cluster, side), 0) for side in (1, 2, 3)] for cluster in range(k)]
+        out[run] = [(gone + kept, come + kept, kept) for gone, come, kept in parts]
     return out
 
 
@@ -183,15 +181,9 @@ def _load_state(spark: SparkSession, state_dir: str) -> dict[int, dict] | None:
 
     A round counts once its metadata is there, which is written last.
     """
-    try:
-        meta = spark.read.parquet(f"{state_dir}/meta").collect()
-    except AnalysisException:
-        return None
+    files = SharedFiles(spark, f"{state_dir}/meta")
     # Every run keeps its own last round: a finished run is not saved again.
-    latest: dict[int, dict] = {}
-    for m in meta:
-        if m["run"] not in latest or m["round"] > latest[m["run"]]["round"]:
-            latest[m["run"]] = m.asDict()
+    latest = {m["run"]: m for name in sorted(files.names(), key=int) for m in json.loads(files.read(name))}
     return latest or None
 
 
@@ -231,13 +223,14 @@ def _starting_items(points: DataFrame, id_col: str, specs: list[RunSpec]) -> Dat
         items = given.select(F.lit(s.run).alias(RUN), "cluster_id", F.explode(item_set(F.col("items"))).alias("item"))
         parts.append(items)
     if to_draw:
-        if RUN not in points.columns:
-            points = points.withColumn(RUN, F.explode(F.array(*[F.lit(s.run) for s in to_draw])))
-        draws = ranked_draws(points, id_col, RUN, {s.run: s.seed for s in to_draw}, {s.run: s.k for s in to_draw}).persist()
-        got = {r[RUN]: r["count"] for r in draws.groupBy(RUN).count().collect()}
+        split = RUN in points.columns
+        got = {r[RUN]: r["count"] for r in points.groupBy(RUN).count().collect()} if split else dict.fromkeys([s.run for s in to_draw], points.count())
         for s in to_draw:
             if got.get(s.run, 0) < s.k:
                 raise ValueError(f"run {s.run}: cannot draw {s.k} centroids from {got.get(s.run, 0)} sets")
+        if not split:
+            points = points.withColumn(RUN, F.explode(F.array(*[F.lit(s.run) for s in to_draw])))
+        draws = ranked_draws(points, id_col, RUN, {s.run: s.seed for s in to_draw}, {s.run: s.k for s in to_draw})
         parts.append(draws.select(RUN, "cluster_id", F.explode("items").alias("item")))
     return reduce(DataFrame.unionByName, parts)
 
@@ -270,25 +263,26 @@ def fit_runs(
     latest = _load_state(spark, state_dir) if state_dir else None
     state_dir = state_dir or new_state_dir(spark)
     if latest is not None:
-        results = {run: RunResult(run, m["k"], m["iteration"], m["stop_reason"], m["n_empty"]) for run, m in latest.items()}
-        r = max(m["round"] for m in latest.values())
+        results = {run: RunResult(**m) for run, m in latest.items()}
+        r = max(m["iterations"] for m in latest.values())
     else:
         results = {s.run: RunResult(s.run, s.k, 0, None) for s in specs}
         r = 0
-        start = _with_size(_starting_items(points, id_col, specs), "out")
+        start = _with_size(_starting_items(points, id_col, specs))
         start.write.mode("overwrite").parquet(f"{state_dir}/centroids/round=0")
 
     active = sorted(run for run, res in results.items() if not res.stop_reason)
     rounds_here = 0
+    meta = SharedFiles(spark, f"{state_dir}/meta")
     while active and (stop_after is None or rounds_here < stop_after):
-        current = _saved_centroids(spark, state_dir, r, "out").filter(F.col(RUN).isin(active))
+        current = _saved_centroids(spark, state_dir, r)
+        if len(active) < len(ks):
+            current = current.filter(F.col(RUN).isin(active))
         r += 1
         rounds_here += 1
         act_points = points.filter(F.col(RUN).isin(active)) if run_col and len(active) < len(ks) else points
         counts = _item_counts(act_points, current, id_col).persist(StorageLevel.MEMORY_AND_DISK)
-        moved = _with_size(centroid_items(counts, threshold, [RUN]), "out")
-        rows = current.select(RUN, F.lit("in").alias("role"), "cluster_id", "item", "m").unionByName(moved)
-        rows.write.mode("overwrite").parquet(f"{state_dir}/centroids/round={r}")
+        _with_size(centroid_items(counts, threshold, [RUN])).write.mode("overwrite").parquet(f"{state_dir}/centroids/round={r}")
         counts.unpersist()
         stats = _compare(spark, state_dir, r, {run: ks[run] for run in active})
         for run in active:
@@ -296,14 +290,14 @@ def fit_runs(
             res.iterations, res.stop_reason = r, _decide(stats[run], r, max_iter, stop_on_empty)
             res.n_empty = sum(not n for _, n, _ in stats[run])
         # The metadata comes last: a round without it is done again.
-        meta = [(run, ks[run], r, results[run].stop_reason, results[run].n_empty) for run in active]
-        meta = spark.createDataFrame(meta, "run INT, k INT, iteration INT, stop_reason STRING, n_empty INT")
-        meta.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/meta/round={r}")
+        meta.write(str(r), json.dumps([asdict(results[run]) for run in active]))
         active = [run for run in active if not results[run].stop_reason]
 
     finished = all(res.stop_reason for res in results.values())
     assignments, centroids = _final_tables(spark, points, id_col, results, state_dir)
-    return ClusterFit(results, assignments, centroids, points, id_col, finished, [points])
+    # What is still to be read comes from the checkpoint of the sets.
+    points.unpersist()
+    return ClusterFit(results, assignments, centroids, points, id_col, finished)
 
 
 def _final_tables(spark, points: DataFrame, id_col: str, results: dict[int, RunResult], state_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -312,11 +306,11 @@ def _final_tables(spark, points: DataFrame, id_col: str, results: dict[int, RunR
     for run, res in results.items():
         ends.setdefault(res.iterations, []).append(run)
 
-    def last(role: str) -> DataFrame:
-        return reduce(DataFrame.unionByName, [_saved_centroids(spark, state_dir, r, role).filter(F.col(RUN).isin(runs)) for r, runs in ends.items()])
+    def last(before: int) -> DataFrame:
+        return reduce(DataFrame.unionByName, [_saved_centroids(spark, state_dir, max(r - before, 0)).filter(F.col(RUN).isin(runs)) for r, runs in ends.items()])
 
     px = explode_sets(points, id_col, _split_keys(points))
-    best = best_centroid(overlap_counts(px, last("in"), id_col, [RUN]), id_col, [RUN])
+    best = best_centroid(overlap_counts(px, last(1), id_col, [RUN]), id_col, [RUN])
     if RUN in points.columns:
         assigned = points.join(best, on=[RUN, id_col], how="left")
     elif len(results) == 1:
@@ -328,7 +322,7 @@ def _final_tables(spark, points: DataFrame, id_col: str, results: dict[int, RunR
         RUN, id_col, "cluster_id", F.coalesce("similarity", F.lit(0.0)).alias("similarity"), "items"
     )
     grid = spark.createDataFrame([(run, cid) for run, res in results.items() for cid in range(res.k)], "run INT, cluster_id INT")
-    grouped = last("out").groupBy(RUN, "cluster_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    grouped = last(0).groupBy(RUN, "cluster_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
     centroids = grid.join(grouped, on=[RUN, "cluster_id"], how="left").select(
         RUN, "cluster_id", F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
@@ -376,9 +370,9 @@ def fit_history(fit: ClusterFit, state_dir: str, run: int = 0) -> DataFrame:
     spark = fit.points.sparkSession
     res = fit.runs[run]
     id_col = fit.id_col
-    saved = spark.read.parquet(f"{state_dir}/centroids").filter(
-        (F.col(RUN) == run) & (F.col("round") <= res.iterations)
-    )
+    saved = spark.read.parquet(f"{state_dir}/centroids").filter((F.col(RUN) == run) & (F.col("round") <= res.iterations))
+    ins = saved.filter(F.col("round") < res.iterations).withColumn("round", F.col("round") + 1).withColumn("role", F.lit("in"))
+    saved = ins.unionByName(saved.filter(F.col("round") > 0).withColumn("role", F.lit("out")))
     grid = spark.createDataFrame(
         [(r, c) for r in range(1, res.iterations + 1) for c in range(res.k)], "round INT, cluster_id INT"
     )

@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from setfold.sources.tables import SharedFiles
+
 MOST_LAYERS = 8
 
 
@@ -24,26 +26,14 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._text = jvm.org.apache.commons.io.IOUtils
-        self._files = self._path(self.folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._steps = SharedFiles(spark, f"{self.folder}/steps")
 
     def version(self) -> int:
         """The number of the latest step, 0 before the first."""
-        steps = self._path(f"{self.folder}/steps")
-        if not self._files.exists(steps):
-            return 0
-        return max([int(f.getPath().getName()) for f in self._files.listStatus(steps) if f.getPath().getName().isdigit()], default=0)
+        return max([int(name) for name in self._steps.names() if name.isdigit()], default=0)
 
     def _tables(self, version: int) -> dict:
-        if not version:
-            return {}
-        stream = self._files.open(self._path(f"{self.folder}/steps/{version:010d}"))
-        try:
-            return json.loads(self._text.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
+        return json.loads(self._steps.read(f"{version:010d}")) if version else {}
 
     def names(self) -> list[str]:
         """The tables of the latest step."""
@@ -85,13 +75,7 @@ class TableStore:
             table = tables[name] = {**table, "key": [key], "layers": [*table["layers"], layer]}
             if len(table["layers"]) > MOST_LAYERS:
                 table["layers"] = [self._write(name, self._read(table))]
-        draft = self._path(f"{self.folder}/drafts/{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        stream.write(bytearray(json.dumps(tables).encode()))
-        stream.close()
-        step = self._path(f"{self.folder}/steps/{version + 1:010d}")
-        self._files.mkdirs(step.getParent())
-        if self._files.exists(step) or not self._files.rename(draft, step):
+        if not self._steps.write(f"{version + 1:010d}", json.dumps(tables)):
             raise RuntimeError(f"another step was published in {self.folder} meanwhile")
         return version + 1
 

@@ -53,3 +53,35 @@ def shared_folder(spark: SparkSession) -> str:
 def new_output_folder(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing path under the shared folder for one job run."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+class SharedFiles:
+    """Small text files in a folder of the session's file systems, for what is too small to be a table."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._text = jvm.org.apache.commons.io.IOUtils
+        self._files = self._path(self.folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The files in the folder; none if it does not exist."""
+        folder = self._path(self.folder)
+        return sorted(f.getPath().getName() for f in self._files.listStatus(folder)) if self._files.exists(folder) else []
+
+    def read(self, name: str) -> str:
+        stream = self._files.open(self._path(f"{self.folder}/{name}"))
+        try:
+            return self._text.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write(self, name: str, text: str) -> bool:
+        """Write a new file, which appears whole or not at all. False if there is one of that name."""
+        target, draft = self._path(f"{self.folder}/{name}"), self._path(f"{self.folder}-drafts/{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        self._files.mkdirs(target.getParent())
+        return not self._files.exists(target) and self._files.rename(draft, target)
