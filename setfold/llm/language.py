@@ -49,7 +49,9 @@ _SCRIPT_OF_RANGE = np.array([_SCRIPT_NAMES.index(name) for _, name in SCRIPT_RAN
 
 BUCKETS = 1 << 16
 LONGEST_GRAM = 4
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Numbers that are no digits, such as fractions: a word character to a pattern, but no letter.
+_NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_LETTERS = re.compile(rf"[^\W\d_{re.escape(_NUMBERS)}]+")
 
 
 @dataclass
@@ -162,11 +164,12 @@ def label_words(model: LanguageModel, texts: list[list[str]]) -> list[np.ndarray
     flat = _word_ids(model, [w for k in order for w in texts[k]])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]) if len(sizes) else sizes
     emit = model.table[flat] if len(flat) else np.zeros((0, len(model.languages)), np.float32)
-    back = np.zeros((len(flat), len(model.languages)), np.int8)
+    places = np.min_scalar_type(len(model.languages))
+    back = np.zeros((len(flat), len(model.languages)), places)
     active = int((sizes > 0).sum())
     best = emit[starts[:active]].astype(np.float64)
     final = np.zeros(len(sizes), np.int64)
-    stay = np.arange(len(model.languages), dtype=np.int8)
+    stay = np.arange(len(model.languages), dtype=places)
     for step in range(1, int(sizes[0]) + 1 if len(sizes) else 0):
         left = int(np.searchsorted(-sizes, -step, side="left"))  # texts with more than `step` words
         final[left:active] = best[left:active].argmax(axis=1)

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +66,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(held.value)
         for batch in batches:
-            ids = [np.append(encoder.encode(t), np.uint32(end_id)) for t in batch["text"].to_pylist()]
-            wide = [i.astype("<u4" if i.max() > 0xFFFF else "<u2") for i in ids]
-            columns = [batch["doc_id"], pa.array([w.itemsize for w in wide], pa.int32()), pa.array([w.tobytes() for w in wide], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "width", "ids"])
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                ids, ends = encoder.encode_all(part["text"].to_pylist(), end_id)
+                flat = ids.astype("<u4" if ids.max(initial=0) > 0xFFFF else "<u2")
+                # Large offsets hold any block; Spark takes plain binary rows.
+                offsets = np.append(0, ends * flat.itemsize)
+                raw = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
+                width = pa.array(np.full(len(ends), flat.itemsize, np.int32))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], width, raw.cast(pa.binary())], ["doc_id", "width", "ids"])
 
     plain = new_output_folder(spark, "token-ids")
     encoded = rows.mapInArrow(encode, f"doc_id {kind}, width int, ids binary")
@@ -81,9 +87,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            seen = np.bincount(np.concatenate(ids_of(batch)))
-            total = np.pad(total, (0, max(0, len(seen) - len(total))))
-            total[: len(seen)] += seen
+            for width in (2, 4):
+                every = b"".join(batch.filter(pc.equal(batch["width"], width))["ids"].to_pylist())
+                seen = np.bincount(np.frombuffer(every, f"<u{width}"))
+                total = np.pad(total, (0, max(0, len(seen) - len(total))))
+                total[: len(seen)] += seen
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -28,6 +29,15 @@ def encoder_for(definition: str) -> "TextEncoder":
     return _encoders[key]
 
 
+class _ByteSigns(dict):
+    """The signs that byte-level models write for each character's UTF-8 bytes."""
+
+    def __missing__(self, code: int) -> str:
+        whole = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self[code] = whole.pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
 class TextEncoder:
     """Encodes texts word by word, for tokenizers that never join tokens across white space.
 
@@ -37,41 +47,44 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.bytes_of = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.signs = _ByteSigns()
         self._clear()
 
     def _clear(self) -> None:
         self.words: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {}
+        # Tuples of numbers, unlike lists, cost the garbage collector nothing.
+        self.ends: dict[str, tuple[int, ...]] = {}
+        self.parts: dict[str, tuple[int, ...]] = {}
         self.starts = np.zeros(1 << 16, np.int64)
         self.ids = np.zeros(1 << 18, np.uint32)
         self.used = 0
 
-    def _letters(self, part: str) -> list[int]:
-        ids = self.parts.get(part)
-        if ids is None:
-            mapped = part if part.isascii() else self.bytes_of.pre_tokenize_str(part)[0][0]
-            ids = self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(mapped)]
-        return ids
-
-    def _whole(self, part: str) -> list[int]:
-        ids = self.parts.get(part)
-        if ids is None:
-            ids = self.parts[part] = self.tokenizer.encode(part, add_special_tokens=False).ids
+    def _letters(self, part: str) -> tuple[int, ...]:
+        mapped = part if part.isascii() else part.translate(self.signs)
+        ids = self.parts[part] = tuple([t.id for t in self.tokenizer.model.tokenize(mapped)])
         return ids
 
-    def _learn(self, new: list[str]) -> None:
-        found = []
+    def _learn(self, new: list[str | int]) -> None:
+        found, known, encode = [], self.parts.get, self.tokenizer.encode
         for word in new:
+            if isinstance(word, int):
+                found.append((word,))
+                continue
             core = word.rstrip(".,;:!?")
             # Letters below U+0250 are already composed; lower case must not add a mark to them.
-            small = core.lower()
-            if small.isalpha() and max(core) < "ɐ":
-                found.append(self._letters(small) + (self._whole(word[len(core) :]) if len(core) < len(word) else []))
+            if core.isalpha() and (core.isascii() or max(core) < "ɐ" and core.lower().isalpha()):
+                small = core.lower()
+                ids = known(small) or self._letters(small)
+                if len(core) < len(word):
+                    end = word[len(core) :]
+                    if end not in self.ends:
+                        self.ends[end] = tuple(encode(end, add_special_tokens=False).ids)
+                    ids += self.ends[end]
+                found.append(ids)
             else:
-                found.append(self.tokenizer.encode(word, add_special_tokens=False).ids)
+                found.append(tuple(encode(word, add_special_tokens=False).ids))
         at, sizes = len(self.words), np.array([len(f) for f in found])
-        flat = np.fromiter((i for f in found for i in f), np.uint32, sizes.sum())
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())
         while at + len(new) + 1 > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
         while self.used + len(flat) > len(self.ids):
@@ -87,15 +100,30 @@ class TextEncoder:
             return np.zeros(0, np.uint32)
         if _OTHER_SPACES.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = text.split()
+        return self._ids(text.split())[0]
+
+    def encode_all(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, ``end_id`` after each, and where each text ends among them."""
+        words: list[str | int] = []
+        ends = np.zeros(len(texts), np.int64)
+        for k, text in enumerate(texts):
+            if text:
+                words += [text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+            words.append(end_id)
+            ends[k] = len(words)
+        ids, word_ends = self._ids(words)
+        return ids, word_ends[ends - 1]
+
+    def _ids(self, words: list[str | int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and where each word ends among them. An integer stands for itself."""
         try:
             rows = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         except KeyError:
             if len(self.words) > _MOST_WORDS:
                 self._clear()
-            self._learn(list({w for w in words if w not in self.words}))
+            self._learn(list(set(words).difference(self.words)))
             rows = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         first = self.starts[rows]
         sizes = self.starts[rows + 1] - first
         ends = np.cumsum(sizes)
-        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + sizes, sizes)]
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + sizes, sizes)], ends

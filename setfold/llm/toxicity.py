@@ -39,7 +39,12 @@ ORDER = 4
 BUCKETS = 1 << 18
 STEMS = (4, 5, 6)
 
+#: Tokens that a process remembers before it starts anew.
+_MOST_TOKENS = 400_000
+
 _EDGES = "".join(sorted(set("!?.,;:\"'()[]{}<>|/\\#%&*$~`_-+=…“”„«»¿¡")))
+#: Signs that end a word inside a token. Those that are read as letters end one only where they are repeated.
+_INNER = re.compile(r"[^\w@$!|+€£(*]+|([@$!|+€£(*])\1+")
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
 _DOUBLE = re.compile(r"([^\W\d_])\1+")
 _STRETCHED = re.compile(r"(\S)\1{2,}")
@@ -188,10 +193,17 @@ def restore_word(letters: np.ndarray, word: str, lexicon: dict[str, float]) -> s
     return single if single + " " in lexicon else made
 
 
+def token_words(letters: np.ndarray, token: str, lexicon: dict[str, float]) -> set[str]:
+    """What a lower-case token may say: the word it makes as a whole, and those that signs inside it set apart."""
+    parts = [part for part in _INNER.split(token) if part and len(part) >= min(STEMS)]
+    whole = restore_word(letters, token, lexicon)
+    return {whole, *(restore_word(letters, part, lexicon) for part in parts if len(part) < len(token))}
+
+
 def restored_words(model: ToxicityModel, text: str) -> set[str]:
     """Distinct words of a text after restoring; letters set apart by spaces or dots are also read together."""
     low, seen = text.lower(), model.seen
-    if len(seen) > 1_000_000:
+    if len(seen) > _MOST_TOKENS:
         seen.clear()
     out = set()
     for w in set(low.split()):
@@ -231,10 +243,19 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", t
         wanted = session.broadcast(among)
 
         def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            m = held.value
+            m, found = held.value, set()
+
+            def rows() -> pa.RecordBatch:
+                columns = [pa.array([f[k] for f in found], pa.string()) for k in (0, 1)]
+                found.clear()
+                return pa.RecordBatch.from_arrays(columns, ["feature", "beside"])
+
             for batch in batches:
-                found = set()
                 for text in batch["text"].to_pylist():
+                    if len(found) > 200_000:
+                        yield rows()
+                    if len(m.seen) > _MOST_TOKENS:
+                        m.seen.clear()
                     before = ""
                     for token in text.lower().split():
                         word = m.seen.get(token)
@@ -244,8 +265,7 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", t
                             if wanted.value is None or feature in wanted.value:
                                 found.add((feature, beside))
                         before = word
-                columns = [pa.array([f[k] for f in found], pa.string()) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays(columns, ["feature", "beside"])
+            yield rows()
 
         made = frame.select("text").mapInArrow(make, "feature string, beside string")
         return made.distinct().groupBy("feature").agg(F.count("*").alias("n"))
@@ -277,15 +297,14 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, score_name: str, text_c
 
     def score(texts: list[str | None]) -> list[pa.Array]:
         m, out = held.value, []
-        if len(harmless) > 1_000_000:
+        if len(harmless) > _MOST_TOKENS:
             harmless.clear()
         for text in texts:
             words, low = set(), (text or "").lower()
             for token in set(low.split()) - harmless:
-                word = restore_word(m.letters, token, m.lexicon)
-                if entry_weight(m.lexicon, word):
-                    words.add(word)
-                else:
+                found = {w for w in token_words(m.letters, token, m.lexicon) if entry_weight(m.lexicon, w)}
+                words |= found
+                if not found:
                     harmless.add(token)
             words |= spaced_words(m.letters, low)
             spared = 1.0 - m.base

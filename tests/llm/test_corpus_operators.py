@@ -287,3 +287,51 @@ def test_revisits_take_the_latest_earlier_response(spark):
             assert r["outcome"] == "changed" and r["response_id"] is None
         else:
             assert (r["outcome"], r["response_id"], r["headers"]["age"]) == ("resolved", max(earlier)[1], str(k))
+
+
+def plain_viterbi(emit, penalty):
+    """The best path of languages by comparing every pair of languages at every word."""
+    best, back = list(map(float, emit[0])), []
+    for row in emit[1:]:
+        came = [max(range(len(best)), key=lambda j: (best[j] - (0 if j == k else penalty), j == k)) for k in range(len(best))]
+        back.append(came)
+        best = [best[j] - (0 if j == k else penalty) + float(row[k]) for k, j in enumerate(came)]
+    path = [best.index(max(best))]
+    for came in reversed(back):
+        path.append(came[path[-1]])
+    return path[::-1], max(best)
+
+
+def test_labels_equal_a_plain_search_with_200_languages():
+    draw = np.random.default_rng(1)
+    words = [f"w{k}" for k in range(60)]
+    model = language.LanguageModel([f"l{k:03}" for k in range(200)], np.zeros((1, 200), np.float32), np.ones((1, 200), bool), 2.0)
+    model.words, model.table = dict(zip(words, range(60))), draw.normal(size=(60, 200)).astype(np.float32) * 2
+    texts = [[words[k] for k in draw.integers(0, 60, size)] for size in (0, 1, 5, 30, 30)]
+    for text, labels in zip(texts, language.label_words(model, texts)):
+        if text:
+            emit = model.table[[model.words[w] for w in text]]
+            score = sum(float(emit[k, label]) for k, label in enumerate(labels)) - 2.0 * int((np.diff(labels) != 0).sum())
+            assert score == pytest.approx(plain_viterbi(emit, 2.0)[1])
+
+
+def test_signs_for_numbers_are_no_letters(spark):
+    model = language.fit_languages(spark.createDataFrame([(1, "der Fluss", "de"), (2, "le fleuve", "fr")], "doc_id BIGINT, text STRING, lang STRING"))
+    texts = ["½ 12", "² ① Ⅷ ٣", "½ le fleuve"]
+    found = language.predict_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == ["und", "und", "fr"]
+
+
+def test_insults_joined_by_signs_are_found(spark):
+    letters = np.ones(toxicity.BUCKETS, np.float32)
+    model = toxicity.ToxicityModel(letters, {"grumbolt ": 0.9}, 0.01)
+    texts = ["river,grumbolt", "river/grumbolt", "table...grumbolt", "river-grumbolt", "river--grumbolt!!table", "x" * 60 + "/grumbolt", "river,table", "grum bolt"]
+    found = toxicity.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id INT, text STRING"), model).orderBy("doc_id").collect()
+    assert [r["score"] > 0.3 for r in found] == [True] * 6 + [False] * 2
+
+
+def test_batches_of_texts_encode_like_single_ones():
+    encoder = encoder_for(tokenizer_definition())
+    ids, ends = encoder.encode_all([*ODD, "it's 3 words"], 2)
+    assert ids.tolist() == [i for t in [*ODD, "it's 3 words"] for i in [*encoder.encode(t).tolist(), 2]]
+    assert ends[-1] == len(ids) and (ids[ends - 1] == 2).all()
