@@ -49,9 +49,12 @@ _SCRIPT_OF_RANGE = np.array([_SCRIPT_NAMES.index(name) for _, name in SCRIPT_RAN
 
 BUCKETS = 1 << 16
 LONGEST_GRAM = 4
-#: Numbers that are no digits, such as fractions: a word character to a pattern, but no letter.
-_NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-_LETTERS = re.compile(rf"[^\W\d_{re.escape(_NUMBERS)}]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def _has_letter(words: list[str]) -> bool:
+    """Whether any of the words does not only hold signs for numbers, such as fractions, which the pattern lets pass."""
+    return any(c.isalpha() for word in words for c in word)
 
 
 @dataclass
@@ -137,7 +140,7 @@ def _word_ids(model: LanguageModel, words: list[str]) -> np.ndarray:
     known = model.words
     new = list({w for w in words if w not in known})
     if new:
-        if len(known) + len(new) > 1_000_000:
+        if len(known) + len(new) > 300_000:
             known.clear()
             model.table = None
             new = list(set(words))
@@ -197,7 +200,7 @@ def label_words(model: LanguageModel, texts: list[list[str]]) -> list[np.ndarray
 
 def language_spans(model: LanguageModel, text: str | None) -> list[tuple[str, int, int]]:
     """(language, first character, end) of each run of words in one language; empty without letters."""
-    found = list(_LETTERS.finditer(text or ""))
+    found = [m for m in _LETTERS.finditer(text or "") if _has_letter([m.group()])]
     if not found or not model.languages:
         return []
     labels = label_words(model, [[m.group().lower() for m in found]])[0]
@@ -221,6 +224,7 @@ def with_language(docs: DataFrame, model: LanguageModel, lang_name: str, score_n
     def label(values: list[str | None]) -> list[pa.Array]:
         m = held.value
         texts = [_LETTERS.findall(t.lower()) if t else [] for t in values]
+        texts = [words if _has_letter(words) else [] for words in texts]
         names, scores = ["und"] * len(texts), [0.0] * len(texts)
         for k, path in enumerate(label_words(m, texts)) if m.languages else ():
             if len(path):

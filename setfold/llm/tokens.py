@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: Python splits words at these control characters, the tokenizer does not.
 _OTHER_SPACES = re.compile("[\x1c-\x1f]")
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 400_000
 _encoders: dict[int, "TextEncoder"] = {}
 
 
