@@ -171,8 +171,32 @@ def _counted(langs: pa.Array, size: int, phrases: pa.Array, counts: np.ndarray)
     return pa.RecordBatch.from_arrays([langs, pa.array(np.full(len(langs), size, np.int32)), phrases, pa.array(counts, pa.int64())], ["lang", "words", "phrase", "n"])
 
 
-def _in_blocks(docs: DataFrame, count: Callable[..., Iterator[pa.RecordBatch]], rules: tuple, schema: str) -> DataFrame:
-    """The rows that ``count`` gives for each block of ``docs`` (lang, text), with ``rules`` as its further arguments."""
+def _summed(parts: Iterator[pa.RecordBatch], most_rows: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """The counts of all blocks of a task, equal phrases added up; given out when more than ``most_rows`` have come together."""
+    held, rows = [], 0
+
+    def added() -> list[pa.RecordBatch]:
+        total = pa.Table.from_batches(held).group_by(["lang", "words", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return total.select(["lang", "words", "phrase", "n_sum"]).rename_columns(["lang", "words", "phrase", "n"]).to_batches(max_chunksize=100_000)
+
+    for part in parts:
+        held.append(part)
+        rows += part.num_rows
+        if rows > most_rows:
+            held = added()
+            rows = sum(batch.num_rows for batch in held)
+            if rows > most_rows // 2:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from added()
+
+
+def _in_blocks(docs: DataFrame, count: Callable[..., Iterator[pa.RecordBatch]], rules: tuple, schema: str, join: Callable = iter) -> DataFrame:
+    """The rows that ``count`` gives for each block of ``docs`` (lang, text), with ``rules`` as its further arguments.
+
+    ``join`` gets the rows of all blocks of a task and may put them together.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(rules)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +218,7 @@ def _in_blocks(docs: DataFrame, count: Callable[..., Iterator[pa.RecordBatch]],
         if block.size:
             yield from count(block, *sent.value)
 
-    return docs.select("lang", "text").mapInArrow(run, schema)
+    return docs.select("lang", "text").mapInArrow(lambda batches: join(run(batches)), schema)
 
 
 def _frequent_hashes(docs: DataFrame, least: int, sizes: range, known: PhraseBits | None, tested: int) -> DataFrame:
@@ -225,7 +249,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, share:
     missed = counted.where(F.col("words") < longest).join(reduce(DataFrame.unionByName, proposed), "h", "left_anti")
     # Phrases left out so far lie around a border phrase that turned out frequent, and all their words are frequent.
     rules = (longest, phrase_bits(counted), phrase_bits(missed))
-    exact = _in_blocks(docs, Block.phrase_counts, rules, "lang STRING, words INT, phrase STRING, n BIGINT")
+    exact = _in_blocks(docs, Block.phrase_counts, rules, "lang STRING, words INT, phrase STRING, n BIGINT", _summed)
     exact = exact.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
     return stored(exact.where((F.col("n") >= least) | (F.col("words") == 0)), "frequent-phrases")
 
