@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from setfold.functions.similarity import ratio
@@ -39,7 +39,7 @@ def _representatives(sets: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame
     return reps, members
 
 
-def _verify(candidates: DataFrame, reps: DataFrame, threshold: float) -> DataFrame:
+def verify_pairs(candidates: DataFrame, reps: DataFrame, threshold: float) -> DataFrame:
     """Exact similarity of candidate representative pairs ``(rep_a, rep_b)``; keeps those >= threshold."""
     a = reps.select(F.col("rep").alias("rep_a"), F.col("items").alias("_a"))
     b = reps.select(F.col("rep").alias("rep_b"), F.col("items").alias("_b"))
@@ -85,18 +85,29 @@ def _band(size_col, threshold: float):
     return F.floor(F.log(size_col.cast("double")) / F.lit(math.log(1.0 / threshold)) + F.lit(_EPS)).cast("int")
 
 
-def _prefix_candidates(reps: DataFrame, threshold: float) -> DataFrame:
-    """Candidate representative pairs ``(rep_a, rep_b)`` by prefix filtering within size bands."""
+def prefixes(reps: DataFrame, freq: DataFrame, threshold: float) -> DataFrame:
+    """``(rep, size, item, band)``: the first items of each set by ``freq`` (item, freq), rarest first, items it lacks before all."""
     exploded = reps.select("rep", "size", F.explode("items").alias("item"))
-    freq = exploded.groupBy("item").agg(F.count("*").alias("freq"))
-    ranked = exploded.join(freq, on="item")
+    ranked = exploded.join(freq, on="item", how="left").withColumn("freq", F.coalesce("freq", F.lit(0)))
     prefix_len = F.col("size") - F.ceil(F.col("size").cast("double") * F.lit(threshold) - F.lit(_EPS)) + 1
     w = Window.partitionBy("rep").orderBy("freq", "item")
-    prefix = (
+    return (
         ranked.withColumn("_pos", F.row_number().over(w))
         .filter(F.col("_pos") <= prefix_len)
         .select("rep", "size", "item", _band(F.col("size"), threshold).alias("band"))
     )
+
+
+def sizes_can_reach(threshold: float) -> Column:
+    """Whether sets of ``size_a`` and ``size_b`` items can be as similar as ``threshold``."""
+    a, b, t = F.col("size_a").cast("double"), F.col("size_b").cast("double"), F.lit(float(threshold))
+    return (b >= a * t - F.lit(_EPS)) & (a >= b * t - F.lit(_EPS))
+
+
+def _prefix_candidates(reps: DataFrame, threshold: float) -> DataFrame:
+    """Candidate representative pairs ``(rep_a, rep_b)`` by prefix filtering within size bands."""
+    freq = reps.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("freq"))
+    prefix = prefixes(reps, freq, threshold)
     probe = prefix.select(F.col("rep").alias("rep_a"), F.col("size").alias("size_a"), "item", "band")
     build = prefix.select(
         F.col("rep").alias("rep_b"),
@@ -104,12 +115,9 @@ def _prefix_candidates(reps: DataFrame, threshold: float) -> DataFrame:
         "item",
         F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"),
     )
-    t = F.lit(float(threshold))
     return (
         probe.join(build, on=["item", "band"])
-        .filter(F.col("rep_a") < F.col("rep_b"))
-        .filter(F.col("size_b").cast("double") >= F.col("size_a").cast("double") * t - F.lit(_EPS))
-        .filter(F.col("size_a").cast("double") >= F.col("size_b").cast("double") * t - F.lit(_EPS))
+        .filter((F.col("rep_a") < F.col("rep_b")) & sizes_can_reach(threshold))
         .select("rep_a", "rep_b")
         .distinct()
     )
@@ -122,7 +130,7 @@ def similar_pairs(sets: DataFrame, id_col: str, threshold: float = 0.8) -> DataF
     if not 0.0 < threshold <= 1.0:
         raise ValueError("threshold must be in (0, 1]")
     reps, members = _representatives(sets, id_col)
-    return _expand(_verify(_prefix_candidates(reps, threshold), reps, threshold), members, id_col)
+    return _expand(verify_pairs(_prefix_candidates(reps, threshold), reps, threshold), members, id_col)
 
 
 def approx_similar_pairs(
@@ -164,4 +172,4 @@ def approx_similar_pairs(
     a = signatures.select(F.col("rep").alias("rep_a"), "band", "sig")
     b = signatures.select(F.col("rep").alias("rep_b"), "band", "sig")
     candidates = a.join(b, on=["band", "sig"]).filter(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b").distinct()
-    return _expand(_verify(candidates, reps, threshold), members, id_col)
+    return _expand(verify_pairs(candidates, reps, threshold), members, id_col)
