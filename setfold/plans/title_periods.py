@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from setfold.operators.prepare import exclude_items, translate_items
 from setfold.plans import listeners
+from setfold.plans.sql_parts import CATALOG_CTE, MISMATCH_IDS_CTE, PLAY_FIELDS_CTE
 from setfold.sources import logs
 from setfold.sources.store import TableStore
 from setfold.sources.tables import new_output_folder
@@ -61,3 +62,14 @@ def listeners_per_title_by_period(spark: SparkSession, root: str, folder: str |
         kept = exclude_items(plays, listeners.parse_mismatch_log(spark, root))
         add_daily_listeners(store, translate_items(kept, listeners.current_song_titles(spark, root)))
     return listeners_in_periods(store, PERIODS)
+
+
+_PERIOD_ROWS = ", ".join(f"(DATE '{first}', DATE '{last}')" for first, last in PERIODS)
+
+LISTENERS_PER_TITLE_BY_PERIOD_SQL = (
+    f"WITH {PLAY_FIELDS_CTE}, {MISMATCH_IDS_CTE}, {CATALOG_CTE}, periods(first_day, last_day) AS (VALUES {_PERIOD_ROWS}), "
+    "plays AS (SELECT played_at::DATE AS day, f[1] AS user_id, f[2] AS song_id FROM fields WHERE len(f) >= 2), "
+    "named AS (SELECT day, user_id, coalesce(title, p.song_id) AS item FROM plays p LEFT JOIN titles t ON t.song_id = p.song_id "
+    "WHERE p.song_id NOT IN (SELECT song_id FROM mismatched)) "
+    "SELECT first_day, last_day, item, count(DISTINCT user_id)::DOUBLE AS n_est FROM periods JOIN named ON day BETWEEN first_day AND last_day GROUP BY ALL"
+)
