@@ -13,7 +13,7 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setfold.operators.prepare import exclude_items, translate_items
@@ -32,13 +32,24 @@ PERIODS = (
 )
 
 
+def utc_day(moment: str) -> Column:
+    """The UTC day of a timestamp column, whatever the session's time zone is."""
+    return F.date_add(F.lit(date(1970, 1, 1)), F.floor(F.unix_micros(moment) / MICROS_A_DAY).cast("int"))
+
+
+def titled_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The plays that the preparation keeps, redeliveries included, with their titles: ``(user_id, item, played_at)``."""
+    plays = logs.parse_plays(listeners.play_log_table(spark, root, ("line", "played_at")), keep=("played_at",))
+    kept = exclude_items(plays, listeners.parse_mismatch_log(spark, root))
+    return translate_items(kept, listeners.current_song_titles(spark, root)).select("user_id", "item", "played_at")
+
+
 def add_daily_listeners(store: TableStore, plays: DataFrame) -> None:
     """Store a summary per day and item of ``plays`` (user_id, item, played_at); plays without a time belong to no day.
 
     Days are UTC days. Rows are laid out by day, so a period reads little more than its own days.
     """
-    day = F.date_add(F.lit(date(1970, 1, 1)), F.floor(F.unix_micros("played_at") / MICROS_A_DAY).cast("int"))
-    daily = plays.where("played_at is not null").groupBy(day.alias("day"), "item").agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("listeners"))
+    daily = plays.where("played_at is not null").groupBy(utc_day("played_at").alias("day"), "item").agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("listeners"))
     daily = daily.repartitionByRange("day", "item").sortWithinPartitions("day")
     store.commit(**{"append" if "daily_listeners" in store.names() else "replace": {"daily_listeners": daily}})
 
@@ -58,9 +69,7 @@ def listeners_per_title_by_period(spark: SparkSession, root: str, folder: str |
     """The listeners of every title in three overlapping periods, answered from the summaries in ``folder``, made if missing."""
     store = TableStore(spark, folder or new_output_folder(spark, "daily-listeners"))
     if "daily_listeners" not in store.names():
-        plays = logs.parse_plays(listeners.play_log_table(spark, root, ("line", "played_at")), keep=("played_at",))
-        kept = exclude_items(plays, listeners.parse_mismatch_log(spark, root))
-        add_daily_listeners(store, translate_items(kept, listeners.current_song_titles(spark, root)))
+        add_daily_listeners(store, titled_plays(spark, root))
     return listeners_in_periods(store, PERIODS)
 
 
