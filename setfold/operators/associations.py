@@ -99,3 +99,21 @@ def suggest_items(sets: DataFrame, id_col: str, model: DataFrame, answers: int =
     rest = popular_items(short.select(id_col, "items"), id_col, model.select("item", "n"), answers, found.join(short.select(id_col), id_col, "left_semi").select(id_col, "item"))
     rest = rest.join(short.select(id_col, F.coalesce("found", F.lit(0)).alias("found")), id_col).select(id_col, "item", (F.col("place") + F.col("found")).alias("rank"))
     return found.unionByName(rest.where(F.col("rank") <= answers)).select(id_col, F.col("rank").cast("int").alias("rank"), "item")
+
+
+def distinctive_items(assigned: DataFrame, most: int = 20) -> DataFrame:
+    """The ``most`` items that lead each cluster: ``(cluster_id, rank, item, n_members, cluster_share, overall_share)``.
+
+    An item leads by the share of the cluster's sets that hold it less the share of all sets that do, those without a
+    cluster included. Leads are compared exactly, ties go by item, and leads of 0 or below rank too.
+    """
+    wide = "decimal(18,0)"
+    in_clusters = assigned.select("cluster_id", F.explode("items").alias("item")).groupBy("item", "cluster_id").agg(F.count("*").alias("n_members"))
+    # At most one row per cluster and item is left, so no window over an item is large.
+    counts = in_clusters.withColumn("n_all", F.sum("n_members").over(Window.partitionBy("item"))).where("cluster_id is not null")
+    sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("size")).withColumn("total", F.sum("size").over(Window.partitionBy()))
+    rows = counts.join(sizes, "cluster_id")
+    lead = F.col("n_members").cast(wide) * F.col("total").cast(wide) - F.col("n_all").cast(wide) * F.col("size").cast(wide)
+    rank = F.row_number().over(Window.partitionBy("cluster_id").orderBy(lead.desc(), "item"))
+    shares = (F.col("n_members") / F.col("size")).alias("cluster_share"), (F.col("n_all") / F.col("total")).alias("overall_share")
+    return rows.withColumn("rank", rank).where(F.col("rank") <= most).select("cluster_id", "rank", "item", "n_members", *shares)

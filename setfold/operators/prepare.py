@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from setfold.sources.logs import current_titles
+
 
 def exclude_items(interactions: DataFrame, blocklist: DataFrame, item_col: str = "song_id") -> DataFrame:
     """Anti-join: drop rows whose item id equals (exactly) a listed id."""
@@ -73,6 +75,36 @@ def prepare_sets(
     return build_sets(named, entity_col, "_item", out_col)
 
 
+def outdated_names(records: DataFrame) -> DataFrame:
+    """What no longer is a current title, with the title to use instead: ``(item, new_name, n_songs)``.
+
+    ``records`` are the valid catalog records ``(record_no, song_id, title)``. Listed are song ids and former titles. A
+    former title leads to the current title of the songs that ever had it; ``new_name`` is null if these differ. What is
+    both a song id and a former title counts as the song id.
+    """
+    current = current_titles(records).select("song_id", F.col("title").alias("new_name"))
+    former = records.select("song_id", F.col("title").alias("item")).distinct().join(current, "song_id")
+    # A common title may have very many songs, so only the first and last of their titles are kept.
+    merged = former.groupBy("item").agg(F.min("new_name").alias("first"), F.max("new_name").alias("last"), F.count("*").alias("n_songs"))
+    former = merged.select("item", F.when(F.col("first") == F.col("last"), F.col("first")).alias("new_name"), "n_songs", F.lit(1).alias("rule"))
+    ids = current.select(F.col("song_id").alias("item"), "new_name", F.lit(1).cast("bigint").alias("n_songs"), F.lit(0).alias("rule"))
+    names = ids.unionByName(former).groupBy("item").agg(F.min_by(F.struct("new_name", "n_songs"), "rule").alias("to"))
+    return names.join(current.select(F.col("new_name").alias("item")), "item", "left_anti").select("item", "to.*")
+
+
+def rename_items(sets: DataFrame, id_col: str, names: DataFrame, items_col: str = "items") -> DataFrame:
+    """The sets with items replaced as ``names`` (item, new_name) says: ``(id, items, n_replaced)``.
+
+    Items that become equal merge. Only replaced items are gathered again; the rest of a set never leaves its row.
+    """
+    held = sets.select(id_col, F.explode(items_col).alias("item"))
+    found = held.join(names.where("new_name is not null").select("item", "new_name"), "item")
+    changes = found.groupBy(id_col).agg(F.collect_list("item").alias("_old"), F.collect_set("new_name").alias("_new"))
+    items = F.when(F.col("_old").isNull(), F.col(items_col)).otherwise(F.sort_array(F.array_union(F.array_except(items_col, "_old"), "_new")))
+    replaced = F.when(F.col("_old").isNull(), 0).otherwise(F.size("_old"))
+    return sets.join(changes, id_col, "left").select(id_col, items.alias("items"), replaced.alias("n_replaced"))
+
+
 def shared_titles(titles: DataFrame) -> DataFrame:
     """Current titles held by two or more song ids, with those ids sorted."""
     return (

@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = (
     "playlists",
+    "playlist_owners",
     "play_log",
     "mismatch_log",
     "track_catalog",

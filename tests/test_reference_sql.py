@@ -6,10 +6,10 @@ repeated keys). The reference SQL sits beside each query as ``<NAME>_SQL``.
 
 import pytest
 
-from setfold.plans import jobs, listener_updates, listeners, new_playlists, play_reports, playlists, recommendations, shared_tables, title_periods
+from setfold.plans import jobs, listener_updates, listeners, new_playlists, people, play_reports, playlist_titles, playlists, recommendations, refits, shared_tables, title_periods
 from tests.helpers import compare, data_root, duck
 
-MODULES = (playlists, listeners, shared_tables, jobs, recommendations, listener_updates, new_playlists, title_periods, play_reports)
+MODULES = (playlists, listeners, shared_tables, jobs, recommendations, listener_updates, new_playlists, title_periods, play_reports, playlist_titles, refits, people)
 
 
 def _cases():
