@@ -26,9 +26,11 @@ from setfold.llm.tables import stored
 RUN_TOKENS = 8
 LEAST_PAGES = 3
 
-SKIPPED = {"script", "style", "noscript", "template", "title", "svg", "math", "iframe", "object", "textarea", "select", "canvas", "audio", "video"}
+SKIPPED = {"script", "style", "noscript", "template", "title", "svg", "annotation", "annotation-xml", "iframe", "object", "textarea", "select", "canvas", "audio", "video"}
 ASIDE = {"nav", "footer", "aside", "menu", "dialog", "button"}
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+# The parts of a formula stand in its line of text.
+INLINE |= set("math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role that mark an element as something beside the article.
 ASIDE_WORDS = set(
@@ -36,6 +38,12 @@ ASIDE_WORDS = set(
     "disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related share sharing "
     "sidebar signup social sponsor sponsored subscribe subscription toolbar widget contentinfo complementary search".split()
 )
+#: Words that say nothing about an element's topic. Inside an article a name marks an aside only if it has no other words
+#: beside those above: "share-buttons" does, "share-price" is a topic of the article.
+PART_WORDS = set(
+    "area article bar block body bottom box button buttons container content div entry form google gpt group header icons inline inner item items "
+    "label left link links list outer page panel post posts right section site slot stories text title top unit wrap wrapper".split()
+)
 ARTICLE_WORDS = {"main", "articlebody"}
 #: Names that begin so tell what the page has, not what the element is: "has-sidebar".
 LAYOUT_WORDS = {"has", "no", "with", "without"}
@@ -57,7 +65,10 @@ def _kind(tag: str, attributes: str, in_article: bool) -> str | None:
     article = tag in ("article", "main") or any(v in ARTICLE_WORDS for n, v in named if n in ("role", "itemprop"))
     names = [re.split(r"[_-]+", name) for n, v in named if n != "itemprop" for name in v.split()]
     # An article's names also list its topics ("category-social"): only their first words tell what it is.
-    words = {w for name in names if name[0] not in LAYOUT_WORDS for w in (name[:1] if article else name)}
+    names = [name[:1] if article else name for name in names if name[0] not in LAYOUT_WORDS]
+    if in_article:
+        names = [name for name in names if all(w in ASIDE_WORDS or w in PART_WORDS or len(w) < 2 or w.isdigit() for w in name)]
+    words = {w for name in names for w in name}
     if tag not in ("body", "html", "main") and words & ASIDE_WORDS:
         return "aside" if article or in_article else "named"
     if tag == "form":

@@ -335,3 +335,19 @@ def test_batches_of_texts_encode_like_single_ones():
     ids, ends = encoder.encode_all([*ODD, "it's 3 words"], 2)
     assert ids.tolist() == [i for t in [*ODD, "it's 3 words"] for i in [*encoder.encode(t).tolist(), 2]]
     assert ends[-1] == len(ids) and (ids[ends - 1] == 2).all()
+
+
+@pytest.mark.parametrize("part, kept", [
+    ("<p class='share-price'>Up 3 %</p>", "Up 3 %"),
+    ("<p class='notice-period'>One month</p>", "One month"),
+    ("<h2 class='search-results'>Found</h2>", "Found"),
+    ("<div class='c-social-history'><p>Since 1900</p></div>", "Since 1900"),
+    ("<p>So <math><mi>a</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>a=\\frac12</annotation></math> holds</p>", "So a=12 holds"),
+    ("<div class='share-buttons'>Share</div>", None),
+    ("<div id='comment-12'>Nice</div>", None),
+    ("<div class='article__related-posts'>More</div>", None),
+    ("<section class='newsletter signup'>Join</section>", None),
+])
+def test_names_inside_articles(part, kept):
+    blocks = html_text.page_blocks(f"<article><p>Start</p>{part}<p>End</p></article>")
+    assert [text for text, kind in blocks if kind == "article"] == ["Start", *([kept] if kept else []), "End"]
