@@ -1,49 +1,31 @@
-"""Approximate counting: distinct counts per key and the heaviest keys.
-
-Both avoid shuffling every row to its key's exact distinct set:
-
-* :func:`distinct_per_key` estimates keys with many rows with HyperLogLog++
-  (``approx_count_distinct``, sketches merged on the map side) and counts
-  exactly the keys with few rows or a small estimate.
-* :func:`heaviest_keys` finds the top keys by distinct row ids. Raw row counts
-  (redeliveries included) bound the distinct counts from above; the exact
-  counts of the keys with the highest raw counts bound the k-th distinct count
-  from below; only keys whose raw count reaches that bound are counted
-  exactly. Only their rows are ever de-duplicated.
+"""Approximate counting in one pass: distinct counts per key, and the heaviest keys.
+
+A theta sketch keeps hashes of the distinct values it saw, up to ``2 ** bits`` of them. Counts up to there
+are exact; beyond it the standard error is ``1 / sqrt(2 ** bits)``. Every task sketches its own rows first, so a
+key held by most rows costs the shuffle one sketch per task, and no row is ever shuffled for its own sake.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_per_key(rows: DataFrame, key: str, value: str, exact_up_to: int = 200, rsd: float = 0.01) -> DataFrame:
-    """``(key, n_est)``: distinct ``value`` per ``key``; exact when a key has at most ``exact_up_to``
-    rows or its estimate is not above that.
+def distinct_sketch(value: str, bits: int) -> Column:
+    """The aggregate that sketches the distinct values of a column; nulls do not count, the empty text does."""
+    # The sketch itself would skip empty texts.
+    return F.theta_sketch_agg(F.when(F.col(value).isNotNull(), F.xxhash64(value)), bits)
+
+
+def distinct_per_key(rows: DataFrame, key: str, value: str, bits: int = 14) -> DataFrame:
+    """``(key, n_est)``: distinct values per key, a whole number. Exact up to 16,384, with a standard error of 0.8 % above."""
+    return rows.groupBy(key).agg(F.theta_sketch_estimate(distinct_sketch(value, bits)).cast("double").alias("n_est"))
+
+
+def heaviest_keys(rows: DataFrame, key: str, row_id: str, k: int = 20, bits: int = 16) -> DataFrame:
+    """``(rank, key, count)``: the ``k`` keys with the most distinct ``row_id``s, ties by key.
 
-    With a relative standard deviation of 1%, a key with 100 distinct values
-    is estimated far below 200, so every count up to 100 is exact. A sketch is
-    larger than the few rows of a rare key, so only frequent keys get one.
+    Exact up to 65,536 ids a key, with a standard error of 0.4 % above.
     """
-    frequent = rows.groupBy(key).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > exact_up_to).select(key)
-    sketched = rows.join(frequent, on=key, how="left_semi").groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("n_est"))
-    large = sketched.filter(F.col("n_est") > exact_up_to)
-    exact = rows.join(large.select(key), on=key, how="left_anti").groupBy(key).agg(F.count_distinct(value).alias("n_est"))
-    return large.unionByName(exact).select(key, F.col("n_est").cast("double").alias("n_est"))
-
-
-def heaviest_keys(rows: DataFrame, key: str, row_id: str, k: int = 20) -> DataFrame:
-    """``(rank, key, count)``: the ``k`` keys with the most distinct ``row_id``s, ties by key."""
-    raw = rows.groupBy(key).agg(F.count("*").alias("_raw"))
-    top_raw = raw.orderBy(F.col("_raw").desc(), F.col(key)).limit(k).select(key)
-    probe = rows.join(top_raw, on=key, how="left_semi").select(key, row_id).distinct()
-    exact_top = probe.groupBy(key).agg(F.count("*").alias("_n"))
-    bound = exact_top.orderBy(F.col("_n").desc()).limit(k).agg(F.min("_n")).scalar()
-    candidates = raw.filter(F.col("_raw") >= F.coalesce(bound, F.lit(0))).select(key)
-    exact = rows.join(candidates, on=key, how="left_semi").select(key, row_id).distinct().groupBy(key).agg(
-        F.count("*").alias("count")
-    )
-    top = exact.orderBy(F.col("count").desc(), F.col(key)).limit(k)
-    w = Window.orderBy(F.col("count").desc(), F.col(key))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), key, "count")
+    top = distinct_per_key(rows, key, row_id, bits).withColumnRenamed("n_est", "count").orderBy(F.desc("count"), key).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(F.desc("count"), key)).cast("int").alias("rank"), key, "count")

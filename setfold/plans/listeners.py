@@ -49,16 +49,19 @@ K = 10
 REFRESH_CUTOFF = "2026-03-01 00:00:00"
 
 
+PLAY_LOG_SCHEMA = "event_id BIGINT, line STRING, played_at TIMESTAMP, received_at TIMESTAMP"
+
+
 def play_log_table(spark: SparkSession, root: str, columns=("event_id", "line")) -> DataFrame:
-    return read_table(spark, root, "play_log", list(columns))
+    return read_table(spark, root, "play_log", list(columns), PLAY_LOG_SCHEMA)
 
 
 def mismatch_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "mismatch_log", ["line_no", "line"])
+    return read_table(spark, root, "mismatch_log", schema="line_no BIGINT, line STRING")
 
 
 def catalog_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "track_catalog", ["record_no", "line"])
+    return read_table(spark, root, "track_catalog", schema="record_no BIGINT, line STRING")
 
 
 def parse_play_log(spark: SparkSession, root: str) -> DataFrame:
@@ -404,8 +407,7 @@ def _run_listener_stream(spark: SparkSession, root: str, folder: str | None) ->
     from setfold.streaming import listeners as stream
 
     folder = folder or new_output_folder(spark, "listener-stream")
-    schema = "event_id BIGINT, line STRING, played_at TIMESTAMP, received_at TIMESTAMP"
-    plays = stream_table(spark, root, "play_log", schema)
+    plays = stream_table(spark, root, "play_log", PLAY_LOG_SCHEMA)
     queries = stream.start_listener_stream(
         plays, mismatch_table(spark, root), catalog_table(spark, root), f"{folder}/store", f"{folder}/checkpoint"
     )
@@ -436,7 +438,7 @@ STREAM_LISTENER_TITLE_COUNTS_SQL = LISTENER_TITLE_COUNTS_SQL
 
 
 def approx_listeners_per_title(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated listeners per title; exact for titles with few plays, HyperLogLog++ above."""
+    """Estimated listeners per title, in one pass over the log; exact up to 16,384 listeners."""
     play_log = play_log_table(spark, root)
     plays = logs.parse_plays(play_log, keep=())
     kept = exclude_items(plays, logs.parse_mismatch_log(mismatch_table(spark, root)))
@@ -448,6 +450,6 @@ def approx_top_played_songs(spark: SparkSession, root: str, top: int = 20) -> Da
     """The most played song ids, counted by distinct delivery, without de-duplicating the whole log."""
     plays = logs.parse_plays(play_log_table(spark, root), keep=("event_id",))
     heavy = heaviest_keys(plays, "song_id", "event_id", top)
-    return heavy.select("rank", "song_id", F.col("count").cast("double").alias("plays_est"))
+    return heavy.select("rank", "song_id", F.col("count").alias("plays_est"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setfold.operators.prepare import exclude_items, translate_items
+from setfold.operators.sketches import distinct_sketch
 from setfold.plans import listeners
 from setfold.plans.sql_parts import CATALOG_CTE, MISMATCH_IDS_CTE, PLAY_FIELDS_CTE
 from setfold.sources import logs
@@ -49,7 +50,7 @@ def add_daily_listeners(store: TableStore, plays: DataFrame) -> None:
 
     Days are UTC days. Rows are laid out by day, so a period reads little more than its own days.
     """
-    daily = plays.where("played_at is not null").groupBy(utc_day("played_at").alias("day"), "item").agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("listeners"))
+    daily = plays.where("played_at is not null").groupBy(utc_day("played_at").alias("day"), "item").agg(distinct_sketch("user_id", SKETCH_BITS).alias("listeners"))
     daily = daily.repartitionByRange("day", "item").sortWithinPartitions("day")
     store.commit(**{"append" if "daily_listeners" in store.names() else "replace": {"daily_listeners": daily}})
 

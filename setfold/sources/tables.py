@@ -12,9 +12,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
-    """``spark.read.parquet('<root>/<name>.parquet')``, optionally projected."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(
+    spark: SparkSession, root: str, name: str, columns: list[str] | tuple[str, ...] | None = None, schema: str | None = None
+) -> DataFrame:
+    """``spark.read.parquet('<root>/<name>.parquet')``, optionally projected.
+
+    With a ``schema`` the columns and types are fixed: files that have others stop the job, and columns they lack are null.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
     return df.select(*columns) if columns else df
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from setfold.plans import listeners, playlists
 from setfold.operators.cluster import centroid_items
+from setfold.operators.sketches import distinct_per_key, heaviest_keys
 from setfold.plans.fit import RunSpec, _item_counts, _starting_items, _with_size, prepare_points
 from tests.helpers import data_root
 
@@ -39,6 +40,26 @@ def test_top_played_songs_within_bounds(spark, root):
         assert abs(r["plays_est"] - counts[r["song_id"]]) <= 0.02 * counts[r["song_id"]]
 
 
+def test_sketched_counts_of_odd_and_many_values(spark):
+    rows = [("a", ""), ("a", ""), ("a", "x"), ("a", None), ("b", None), (None, "x")]
+    counts = distinct_per_key(spark.createDataFrame(rows, "item STRING, user_id STRING"), "item", "user_id")
+    assert {r["item"]: r["n_est"] for r in counts.collect()} == {"a": 2.0, "b": 0.0, None: 1.0}
+    plays = spark.range(600_000).selectExpr("concat('s', id % 3) as song_id", "id % 300000 as event_id").where("song_id <> 's2' or event_id < 3000")
+    top = heaviest_keys(plays, "song_id", "event_id", 2).collect()
+    assert {r["song_id"] for r in top} == {"s0", "s1"} and all(abs(r["count"] - 100_000) <= 2_000 for r in top)
+
+
+def test_approximate_counts_read_the_log_once(spark, root):
+    for query in (listeners.approx_top_played_songs, listeners.approx_listeners_per_title):
+        assert _plan(query(spark, root)).count("play_log.parquet") == 1
+
+
+def test_files_of_another_type_stop_the_preparation(spark, scratch):
+    spark.createDataFrame([("1", "u,s,1")], "event_id STRING, line STRING").write.parquet(f"{scratch}/play_log.parquet")
+    with pytest.raises(Exception, match="(?i)convert"):
+        listeners.parse_play_log(spark, scratch).collect()
+
+
 def test_approx_pairs_recall_and_precision(spark, root):
     exact = {(r["playlist_a"], r["playlist_b"]) for r in playlists.similar_playlist_pairs(spark, root).collect()}
     approx = playlists.approx_similar_playlist_pairs(spark, root).collect()
