@@ -22,6 +22,8 @@ from setfold.llm.tables import stored
 from setfold.llm.tokens import encoder_for
 
 GROUP_PIECES = 10_000
+#: Texts encoded at a time.
+BATCH_TEXTS = 500
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = 2048,
@@ -34,21 +36,21 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, length: in
     held = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder_for(held.value).encode
-        for batch in batches:
-            owner, piece, sizes, sums = [], [], [], []
-            for k, text in enumerate(batch["text"].to_pylist()):
-                ids = np.append(encode(text), np.uint32(end_id)).astype("<u4")
-                for n, at in enumerate(range(0, len(ids), length)):
-                    part = ids[at : at + length]
-                    owner.append(k)
-                    piece.append(n)
-                    sizes.append(len(part))
-                    sums.append(zlib.crc32(part.tobytes()))
-            number = np.array(piece, np.int64)
-            columns = [batch["doc_id"].take(pa.array(owner, pa.int64())), pa.array(piece, pa.int32()),
-                       pa.array(number * length), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+        encoder = encoder_for(held.value)
+        for whole in batches:
+            for first in range(0, whole.num_rows, BATCH_TEXTS):
+                batch = whole.slice(first, BATCH_TEXTS)
+                ids, ends = encoder.encode_all(batch["text"].to_pylist(), end_id)
+                ids = np.ascontiguousarray(ids, "<u4")
+                tokens = np.diff(ends, prepend=0)
+                pieces = -(-tokens // length)
+                owner = np.repeat(np.arange(len(tokens)), pieces)
+                piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                sizes = np.minimum(length, tokens[owner] - piece * length)
+                starts = (ends - tokens)[owner] + piece * length
+                sums = [zlib.crc32(ids[at : at + n]) for at, n in zip(starts.tolist(), sizes.tolist())]
+                columns = [batch["doc_id"].take(pa.array(owner)), pa.array(piece.astype(np.int32)), pa.array(piece * length), pa.array(sizes), pa.array(sums, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return rows.mapInArrow(cut, schema)
 
