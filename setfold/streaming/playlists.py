@@ -14,15 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from setfold.operators.cluster import assign_clusters
 from setfold.sources.set_files import read_sets
+from setfold.sources.tables import BATCH_BYTES
 
 
-def playlist_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def playlist_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", batch_bytes: int = BATCH_BYTES) -> DataFrame:
     schema = "playlist_id BIGINT, line STRING, created_at TIMESTAMP"
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(folder)
     )
 

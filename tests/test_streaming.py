@@ -54,6 +54,31 @@ def test_listener_stream_restarts_without_loss_or_double_count(spark, scratch):
     assert {r["event_id"] for r in stream.current_rejects(spark, store).collect()} == {3}
 
 
+def test_many_small_files_are_read_in_few_batches(spark, scratch):
+    t = datetime(2026, 1, 5, 10)
+    source, store = os.path.join(scratch, "in"), os.path.join(scratch, "store")
+    for k in range(6):
+        # Invented play lines: every file repeats a pair of the one before.
+        _batch(spark, [(k, f"u1,S{k},1", t, t), (k + 10, f"u1,S{k + 1},1", t, t)], source, f"b{k}")
+    nothing = spark.createDataFrame([], "line_no BIGINT, line STRING"), spark.createDataFrame([], "record_no BIGINT, line STRING")
+
+    def run(**options):
+        plays = stream.play_log_stream(spark, source, **options)
+        queries = stream.start_listener_stream(plays, *nothing, store, os.path.join(scratch, "ck"))
+        for q in queries:
+            q.awaitTermination()
+        return sum(p["numInputRows"] > 0 for p in queries[0].recentProgress)
+
+    assert run() == 1
+    for k in (6, 7):
+        _batch(spark, [(k, f"u1,S{k},1", t, t), (k + 10, f"u2,S{k - 1},1", t, t)], source, f"b{k}")
+    assert run(batch_bytes=1) == 2
+    assert [tuple(r) for r in stream.current_listener_sets(spark, store).orderBy("user_id").collect()] == [
+        ("u1", [f"S{k}" for k in range(8)]),
+        ("u2", ["S5", "S6"]),
+    ]
+
+
 def test_playlist_labels_match_batch_assignment(spark, scratch):
     source = os.path.join(scratch, "pl")
     rows = [(i, line, datetime(2026, 1, 1)) for i, line in enumerate(["a<SEP>b", "b<SEP>c", "x", "", "a<SEP>a<SEP>"])]
