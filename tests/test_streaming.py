@@ -77,6 +77,7 @@ def test_many_small_files_are_read_in_few_batches(spark, scratch):
         ("u1", [f"S{k}" for k in range(8)]),
         ("u2", ["S5", "S6"]),
     ]
+    assert {r["item"]: r["n"] for r in stream.current_title_counts(spark, store).collect()} == {f"S{k}": 1 + (k in (5, 6)) for k in range(8)}
 
 
 def test_playlist_labels_match_batch_assignment(spark, scratch):
