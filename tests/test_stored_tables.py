@@ -4,6 +4,7 @@ All titles and ids here are made up for these tests.
 """
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -91,3 +92,9 @@ def test_suggestions_for_few_titles_end_where_titles_end(spark):
     sets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "c"]), (3, []), (4, ["a", "b", "c", "d"])], "playlist_id INT, items ARRAY<STRING>")
     got = suggest_items(sets, "playlist_id", learn_companions(sets, "playlist_id")).orderBy("playlist_id", "rank").collect()
     assert [tuple(r) for r in got] == [(1, 1, "c"), (1, 2, "d"), (2, 1, "b"), (2, 2, "d")]
+
+
+def test_scores_of_a_set_stay_in_its_task(spark):
+    sets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "c"]), (3, ["b", "c"])], "playlist_id INT, items ARRAY<STRING>")
+    plan = suggest_items(sets, "playlist_id", learn_companions(sets, "playlist_id"))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(playlist_id#" in plan and not re.search(r"hashpartitioning\(playlist_id#\d+L?, \w+#", plan)
