@@ -18,21 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setfold.operators.pairs import prefixes, sizes_can_reach, verify_pairs
+from setfold.operators.pairs import can_be_similar, distinct_sets, item_frequencies, keyed_sets, near_bands, prefix_side, prefixes, verify_pairs
 from setfold.sources.store import TableStore
 
 PAIR_COLUMNS = "n_common INT, n_total INT, similarity DOUBLE"
 
 
 def _keyed(sets: DataFrame, id_col: str) -> DataFrame:
-    """``(id, rep, size, items)`` of the non-empty sets; equal sets have the same ``rep``, a digest of their sorted items."""
-    items = F.sort_array("items")
-    keyed = sets.where(F.size("items") > 0).select(id_col, F.sha2(F.to_json(items), 256).alias("rep"), F.size("items").alias("size"), items.alias("items"))
-    return keyed.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
-
-
-def _distinct(keyed: DataFrame) -> DataFrame:
-    return keyed.select("rep", "size", "items").dropDuplicates(["rep"])
+    return keyed_sets(sets, id_col).dropDuplicates([id_col])
 
 
 def create_pair_index(store: TableStore, sets: DataFrame, id_col: str, threshold: float = 0.8) -> None:
@@ -44,8 +37,8 @@ def create_pair_index(store: TableStore, sets: DataFrame, id_col: str, threshold
         raise ValueError("threshold must be in (0, 1]")
     spark = sets.sparkSession
     keyed = store.draft(_keyed(sets, id_col))
-    distinct = store.draft(_distinct(keyed))
-    counts = store.draft(distinct.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("freq")))
+    distinct = store.draft(distinct_sets(keyed))
+    counts = store.draft(item_frequencies(distinct))
     kind = sets.schema[id_col].dataType.simpleString()
     store.commit(
         replace={
@@ -69,17 +62,16 @@ def add_to_pair_index(store: TableStore, sets: DataFrame, id_col: str) -> None:
     batch = store.draft(_keyed(sets, id_col).join(members, id_col, "left_anti"))
     if batch.isEmpty():
         return
-    own = _distinct(batch)
+    own = distinct_sets(batch)
     fresh = store.draft(own.join(known, "rep", "left_anti"))
     looked_up = store.draft(prefixes(own, store.read("item_counts"), threshold))
     added = looked_up.join(fresh, "rep", "left_semi")
 
     # The batch is the smaller side: its prefixes are copied to the neighbouring bands, the index is only read.
-    near = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band")
-    probe = looked_up.select(F.col("rep").alias("rep_a"), F.col("size").alias("size_a"), "item", near)
-    index = store.read("prefixes").unionByName(added).select(F.col("rep").alias("rep_b"), F.col("size").alias("size_b"), "item", "band")
-    candidates = probe.join(index, ["item", "band"]).where((F.col("rep_a") != F.col("rep_b")) & sizes_can_reach(threshold))
-    similar = verify_pairs(candidates.select("rep_a", "rep_b").distinct(), known.unionByName(fresh), threshold)
+    index = store.read("prefixes").unionByName(added)
+    met = prefix_side(looked_up, "a", near_bands()).join(prefix_side(index, "b"), ["item", "band"])
+    candidates = met.where((F.col("rep_a") != F.col("rep_b")) & can_be_similar(threshold)).select("rep_a", "rep_b").distinct()
+    similar = verify_pairs(candidates, known.unionByName(fresh), threshold, own)
     equal = own.select(F.col("rep").alias("rep_a"), F.col("rep").alias("rep_b"), F.col("size").alias("n_common"), F.col("size").alias("n_total"), F.lit(1.0).alias("similarity"))
 
     new = batch.select(F.col(id_col).alias("_new"), F.col("rep").alias("rep_a"))

@@ -5,7 +5,14 @@ rarest to most common; two sets with similarity >= t must share one of the
 first ``|A| - ceil(t |A|) + 1`` items of each (their prefixes). Only prefix
 items are joined, and only between sets whose sizes can reach t (sizes are
 bucketed into geometric length bands, and a set meets only its own and the
-neighbouring bands). Every candidate is then verified exactly.
+neighbouring bands).
+
+Common items bring together ever more sets that have little else in common. Two
+cheap bounds rule nearly all of these out before any pair is shuffled: how many
+items can still follow the shared one in both orders, and how many bits differ
+between the sets' parity sketches (each item flips one of 128 bits, so similar
+sets differ in few). What is left is verified exactly. For speed, prefixes hold
+hashes of items; a shared hash can only add a candidate.
 
 Equal sets are collapsed first into one representative, so a set saved many
 times is searched once; the pairs among its copies, and between the copies of
@@ -30,18 +37,31 @@ from setfold.functions.similarity import ratio
 _EPS = 1e-9
 
 
+def keyed_sets(sets: DataFrame, id_col: str) -> DataFrame:
+    """``(id, rep, size, items)`` of the non-empty sets with an id; equal sets have the same ``rep``, 128 bits of a digest of their sorted items."""
+    items = F.sort_array("items")
+    rep = F.unhex(F.substring(F.sha2(F.to_json(items), 256), 1, 32))
+    return sets.where((F.size("items") > 0) & F.col(id_col).isNotNull()).select(id_col, rep.alias("rep"), F.size("items").alias("size"), items.alias("items"))
+
+
+def distinct_sets(keyed: DataFrame) -> DataFrame:
+    """``(rep, size, items)``, one row per distinct set."""
+    # The size comes last: so every reader needs the same columns, and Spark shuffles the sets once for all of them.
+    return keyed.select("rep", "items").dropDuplicates(["rep"]).select("rep", F.size("items").alias("size"), "items")
+
+
 def _representatives(sets: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
-    """``(rep, items, size)`` per distinct non-empty set and ``(id, rep, size)`` per set."""
-    nonempty = sets.select(id_col, "items").filter(F.size("items") > 0)
-    groups = nonempty.groupBy("items").agg(F.min(id_col).alias("rep"))
-    reps = groups.select("rep", "items", F.size("items").alias("size"))
-    members = nonempty.join(groups, on="items").select(id_col, "rep", F.size("items").alias("size"))
-    return reps, members
+    """``(rep, size, items)`` per distinct non-empty set and ``(id, rep, size)`` per set."""
+    keyed = keyed_sets(sets, id_col)
+    return distinct_sets(keyed), keyed.select(id_col, "rep", "size")
 
 
-def verify_pairs(candidates: DataFrame, reps: DataFrame, threshold: float) -> DataFrame:
-    """Exact similarity of candidate representative pairs ``(rep_a, rep_b)``; keeps those >= threshold."""
-    a = reps.select(F.col("rep").alias("rep_a"), F.col("items").alias("_a"))
+def verify_pairs(candidates: DataFrame, reps: DataFrame, threshold: float, first: DataFrame | None = None) -> DataFrame:
+    """Exact similarity of candidate representative pairs ``(rep_a, rep_b)``; keeps those >= threshold.
+
+    ``first`` are the sets that ``rep_a`` may name, if not all ``reps``.
+    """
+    a = (reps if first is None else first).select(F.col("rep").alias("rep_a"), F.col("items").alias("_a"))
     b = reps.select(F.col("rep").alias("rep_b"), F.col("items").alias("_b"))
     j = candidates.join(a, on="rep_a").join(b, on="rep_b")
     common = F.size(F.array_intersect("_a", "_b"))
@@ -85,42 +105,59 @@ def _band(size_col, threshold: float):
     return F.floor(F.log(size_col.cast("double")) / F.lit(math.log(1.0 / threshold)) + F.lit(_EPS)).cast("int")
 
 
+def _hashed_items(reps: DataFrame) -> DataFrame:
+    return reps.select("rep", "size", F.explode("items").alias("item")).select("rep", "size", F.xxhash64("item").alias("item"))
+
+
+def item_frequencies(reps: DataFrame) -> DataFrame:
+    """``(item, freq)``: how many sets hold each item, given by its hash."""
+    return _hashed_items(reps).groupBy("item").agg(F.count("*").alias("freq"))
+
+
 def prefixes(reps: DataFrame, freq: DataFrame, threshold: float) -> DataFrame:
-    """``(rep, size, item, band)``: the first items of each set by ``freq`` (item, freq), rarest first, items it lacks before all."""
-    exploded = reps.select("rep", "size", F.explode("items").alias("item"))
-    ranked = exploded.join(freq, on="item", how="left").withColumn("freq", F.coalesce("freq", F.lit(0)))
+    """``(rep, size, item, pos, low, high, band)``: the first items of each set by ``freq`` (item, freq), rarest first, items it lacks before all.
+
+    ``pos`` is the item's place in that order, from 1; ``low`` and ``high`` are the set's parity sketch.
+    """
+    ranked = _hashed_items(reps).join(freq, on="item", how="left").withColumn("freq", F.coalesce("freq", F.lit(0)))
     prefix_len = F.col("size") - F.ceil(F.col("size").cast("double") * F.lit(threshold) - F.lit(_EPS)) + 1
-    w = Window.partitionBy("rep").orderBy("freq", "item")
+    whole = Window.partitionBy("rep")
+    slot = F.shiftrightunsigned("item", 32).bitwiseAND(127).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot.bitwiseAND(63))
+    low, high = (F.bit_xor(F.when(half, bit).otherwise(F.lit(0).cast("bigint"))).over(whole) for half in (slot < 64, slot >= 64))
     return (
-        ranked.withColumn("_pos", F.row_number().over(w))
-        .filter(F.col("_pos") <= prefix_len)
-        .select("rep", "size", "item", _band(F.col("size"), threshold).alias("band"))
+        ranked.select("rep", "size", "item", low.alias("low"), high.alias("high"), F.row_number().over(whole.orderBy("freq", "item")).alias("pos"))
+        .filter(F.col("pos") <= prefix_len)
+        .select("rep", "size", "item", "pos", "low", "high", _band(F.col("size"), threshold).alias("band"))
     )
 
 
-def sizes_can_reach(threshold: float) -> Column:
-    """Whether sets of ``size_a`` and ``size_b`` items can be as similar as ``threshold``."""
-    a, b, t = F.col("size_a").cast("double"), F.col("size_b").cast("double"), F.lit(float(threshold))
-    return (b >= a * t - F.lit(_EPS)) & (a >= b * t - F.lit(_EPS))
+def prefix_side(prefix: DataFrame, side: str, band: Column | str = "band") -> DataFrame:
+    """Prefixes as one side of a join on ``item`` and ``band``; the other columns end in ``_<side>``."""
+    named = [F.col(c).alias(f"{c}_{side}") for c in ("rep", "size", "pos", "low", "high")]
+    return prefix.select("item", (F.col(band) if isinstance(band, str) else band).alias("band"), *named)
+
+
+def near_bands() -> Column:
+    """The band of a set and its two neighbours, as rows."""
+    return F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1))
+
+
+def can_be_similar(threshold: float) -> Column:
+    """Whether two sets that meet at a prefix item can be as similar as ``threshold``. True for similar sets at the first item they share."""
+    a, b, t = F.col("size_a").cast("double"), F.col("size_b").cast("double"), float(threshold)
+    sizes = (b >= a * F.lit(t) - F.lit(_EPS)) & (a >= b * F.lit(t) - F.lit(_EPS))
+    common = F.ceil((a + b) * F.lit(t / (1.0 + t)) - F.lit(_EPS))
+    follow = F.least(F.col("size_a") - F.col("pos_a"), F.col("size_b") - F.col("pos_b")) + 1
+    differ = F.bit_count(F.col("low_a").bitwiseXOR(F.col("low_b"))) + F.bit_count(F.col("high_a").bitwiseXOR(F.col("high_b")))
+    return sizes & (follow >= common) & (differ <= a + b - 2 * common)
 
 
 def _prefix_candidates(reps: DataFrame, threshold: float) -> DataFrame:
     """Candidate representative pairs ``(rep_a, rep_b)`` by prefix filtering within size bands."""
-    freq = reps.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("freq"))
-    prefix = prefixes(reps, freq, threshold)
-    probe = prefix.select(F.col("rep").alias("rep_a"), F.col("size").alias("size_a"), "item", "band")
-    build = prefix.select(
-        F.col("rep").alias("rep_b"),
-        F.col("size").alias("size_b"),
-        "item",
-        F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"),
-    )
-    return (
-        probe.join(build, on=["item", "band"])
-        .filter((F.col("rep_a") < F.col("rep_b")) & sizes_can_reach(threshold))
-        .select("rep_a", "rep_b")
-        .distinct()
-    )
+    prefix = prefixes(reps, item_frequencies(reps), threshold)
+    met = prefix_side(prefix, "a").join(prefix_side(prefix, "b", near_bands()), on=["item", "band"])
+    return met.filter((F.col("rep_a") < F.col("rep_b")) & can_be_similar(threshold)).select("rep_a", "rep_b").distinct()
 
 
 def similar_pairs(sets: DataFrame, id_col: str, threshold: float = 0.8) -> DataFrame:

@@ -1,11 +1,15 @@
 """Allowed error of the approximate queries, and the shape of the physical plans."""
 
+import random
+
 import pytest
 
+from setfold.operators import pair_index, pairs
 from setfold.plans import listeners, playlists
 from setfold.operators.cluster import centroid_items
 from setfold.operators.sketches import distinct_per_key, heaviest_keys
 from setfold.plans.fit import RunSpec, _item_counts, _starting_items, _with_size, prepare_points
+from setfold.sources.store import TableStore
 from tests.helpers import data_root
 
 
@@ -85,7 +89,7 @@ def _plan(df):
 
 def test_round_plan_is_jvm_only_and_keeps_clusters_spread(spark, root):
     points = prepare_points(playlists.read_playlist_sets(spark, root), "playlist_id").cache()
-    start = _with_size(_starting_items(points, "playlist_id", [RunSpec(0, 10, 42)]), "out").drop("role")
+    start = _with_size(_starting_items(points, "playlist_id", [RunSpec(0, 10, 42)]))
     plan = _plan(centroid_items(_item_counts(points, start, "playlist_id"), 0.65, ["run"]))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert not [line for line in plan.splitlines() if "Window [" in line and "max(" in line]
@@ -97,3 +101,25 @@ def test_scans_read_only_needed_columns(spark, root):
     assert "ReadSchema: struct<event_id:bigint,line:string,played_at:timestamp,received_at:timestamp>" in plan
     plan = _plan(playlists.read_playlist_sets(spark, root))
     assert "ReadSchema: struct<playlist_id:bigint,line:string>" in plan
+
+
+def _crowded_sets(spark):
+    """Sets of few titles, made up for the test: many share rare ones, two are alike."""
+    draw = random.Random(3)
+    sets = [sorted(draw.sample([f"t{k}" for k in range(40)], 12)) for _ in range(200)]
+    return spark.createDataFrame(list(enumerate([*sets, [*sets[0], "new"]])), "id INT, items ARRAY<STRING>")
+
+
+def test_index_looks_at_few_candidates(spark, scratch, monkeypatch):
+    seen = []
+
+    def verify(candidates, *args):
+        seen.append(candidates.count())
+        return pairs.verify_pairs(candidates, *args)
+
+    monkeypatch.setattr(pair_index, "verify_pairs", verify)
+    sets, store = _crowded_sets(spark), TableStore(spark, f"{scratch}/store")
+    pair_index.create_pair_index(store, sets.where("id < 100"), "id")
+    pair_index.add_to_pair_index(store, sets.where("id >= 100"), "id")
+    assert [(r["id_a"], r["id_b"]) for r in store.read("pairs").collect()] == [(0, 200)]
+    assert len(seen) == 1 and seen[0] <= 10
