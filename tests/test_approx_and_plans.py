@@ -110,6 +110,11 @@ def _crowded_sets(spark):
     return spark.createDataFrame(list(enumerate([*sets, [*sets[0], "new"]])), "id INT, items ARRAY<STRING>")
 
 
+def test_sets_that_only_share_some_items_are_no_candidates(spark):
+    reps, _ = pairs._representatives(_crowded_sets(spark), "id")
+    assert 1 <= pairs._prefix_candidates(reps, 0.8).count() <= 5
+
+
 def test_index_looks_at_few_candidates(spark, scratch, monkeypatch):
     seen = []
 
