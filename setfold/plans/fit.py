@@ -147,7 +147,9 @@ def _item_counts(points: DataFrame, centroids: DataFrame, id_col: str) -> DataFr
     px = explode_sets(points, id_col, keys)
     best = best_centroid(overlap_counts(px, centroids, id_col, [RUN]), id_col, [RUN])
     # Both sides are partitioned on (*keys, id): a hash join per partition, never a broadcast of the sets.
-    members = px.join(best.select(RUN, id_col, "cluster_id").hint("shuffle_hash"), on=[*keys, id_col])
+    # Sets are joined whole and taken apart afterwards, so the join has a row per set, not one per item.
+    members = points.join(best.select(RUN, id_col, "cluster_id").hint("shuffle_hash"), on=[*keys, id_col])
+    members = members.select(RUN, "cluster_id", F.explode("items").alias("item"))
     return members.groupBy(RUN, "cluster_id", "item").agg(F.count("*").alias("n"))
 
 

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from setfold.functions.text import word_set
 from setfold.operators import pair_index, pairs
 from setfold.plans import listeners, playlists
 from setfold.operators.cluster import centroid_items
@@ -103,6 +104,12 @@ def test_scans_read_only_needed_columns(spark, root):
     assert "ReadSchema: struct<playlist_id:bigint,line:string>" in plan
 
 
+def test_words_are_gathered_without_a_function_call_per_word(spark):
+    texts = spark.createDataFrame([(" b a\u2003b\n",), ("",), (None,)], "text STRING").select(word_set("text").alias("words"))
+    assert "lambda" not in _plan(texts)
+    assert [r["words"] for r in texts.collect()] == [["a", "b"], [], None]
+
+
 def _crowded_sets(spark):
     """Sets of few titles, made up for the test: many share rare ones, two are alike."""
     draw = random.Random(3)
