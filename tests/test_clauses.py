@@ -1,8 +1,11 @@
 """Rules that hold whatever the file layout and the session's time zone are."""
 
 import os
+import time
 
+from setfold.functions.text import field_count, split_fields
 from setfold.plans import listeners, playlists
+from setfold.sources.logs import parse_plays
 from setfold.sources.set_files import read_set_file
 from setfold.sources.store import TableStore
 from tests.helpers import data_root
@@ -41,6 +44,16 @@ def test_text_set_ids_do_not_depend_on_file_splits(spark, scratch):
     assert len({r["set_id"] for r in whole}) == len(lines)
 
 
+def test_plays_with_very_many_empty_fields_are_read_at_once(spark):
+    # Invented lines: a long run of separators inside, and none, one or many at the end.
+    lines = [f"u{k},S{k}{',' * 300_000}x{end}" for k, end in enumerate(["", ",", "," * 300_000])]
+    plays = spark.createDataFrame([(line,) for line in lines], "line STRING")
+    start = time.monotonic()
+    assert sorted(map(tuple, parse_plays(plays, keep=()).collect())) == [("u0", "S0"), ("u1", "S1"), ("u2", "S2")]
+    assert plays.select(field_count(split_fields("line", ",")).alias("n")).distinct().collect() == [(300_002,)]
+    assert time.monotonic() - start < 30
+
+
 def test_months_are_utc_in_any_session(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
