@@ -36,6 +36,9 @@ from setfold.functions.similarity import ratio
 # Slack for floating-point products in the filters; filters only widen with it.
 _EPS = 1e-9
 
+# Common items each make up at least one in so many of all items in sets, so there are no more of them than this.
+_MOST_COMMON = 1 << 21
+
 
 def keyed_sets(sets: DataFrame, id_col: str) -> DataFrame:
     """``(id, rep, size, items)`` of the non-empty sets with an id; equal sets have the same ``rep``, 128 bits of a digest of their sorted items."""
@@ -47,7 +50,8 @@ def keyed_sets(sets: DataFrame, id_col: str) -> DataFrame:
 def distinct_sets(keyed: DataFrame) -> DataFrame:
     """``(rep, size, items)``, one row per distinct set."""
     # The size comes last: so every reader needs the same columns, and Spark shuffles the sets once for all of them.
-    return keyed.select("rep", "items").dropDuplicates(["rep"]).select("rep", F.size("items").alias("size"), "items")
+    # For the same reason the null test that joins add stands here already.
+    return keyed.select("rep", "items").where("rep is not null").dropDuplicates(["rep"]).select("rep", F.size("items").alias("size"), "items")
 
 
 def _representatives(sets: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
@@ -114,6 +118,13 @@ def item_frequencies(reps: DataFrame) -> DataFrame:
     return _hashed_items(reps).groupBy("item").agg(F.count("*").alias("freq"))
 
 
+def common_frequencies(reps: DataFrame) -> DataFrame:
+    """The frequencies of common items alone: a bounded table, small enough to be sent to every task."""
+    total = reps.agg(F.sum("size").alias("total"))
+    common = item_frequencies(reps).join(F.broadcast(total), F.col("freq") * F.lit(_MOST_COMMON) >= F.col("total"))
+    return common.select("item", "freq")
+
+
 def prefixes(reps: DataFrame, freq: DataFrame, threshold: float) -> DataFrame:
     """``(rep, size, item, pos, low, high, band)``: the first items of each set by ``freq`` (item, freq), rarest first, items it lacks before all.
 
@@ -155,9 +166,13 @@ def can_be_similar(threshold: float) -> Column:
 
 def _prefix_candidates(reps: DataFrame, threshold: float) -> DataFrame:
     """Candidate representative pairs ``(rep_a, rep_b)`` by prefix filtering within size bands."""
-    prefix = prefixes(reps, item_frequencies(reps), threshold)
-    met = prefix_side(prefix, "a").join(prefix_side(prefix, "b", near_bands()), on=["item", "band"])
-    return met.filter((F.col("rep_a") < F.col("rep_b")) & can_be_similar(threshold)).select("rep_a", "rep_b").distinct()
+    # With the common items at hand in every task, sets stay where they are; the others all count as rare, in a fixed order.
+    prefix = prefixes(reps, F.broadcast(common_frequencies(reps)), threshold)
+    # The first set of a pair is the larger one, so the second is of its band or the one below.
+    smaller = prefix_side(prefix, "b", F.explode(F.array(F.col("band"), F.col("band") + 1)))
+    met = prefix_side(prefix, "a").join(smaller, on=["item", "band"])
+    ordered = (F.col("size_a") > F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("rep_a") < F.col("rep_b")))
+    return met.filter(ordered & can_be_similar(threshold)).select("rep_a", "rep_b").distinct()
 
 
 def similar_pairs(sets: DataFrame, id_col: str, threshold: float = 0.8) -> DataFrame:

@@ -122,6 +122,16 @@ def test_sets_that_only_share_some_items_are_no_candidates(spark):
     assert 1 <= pairs._prefix_candidates(reps, 0.8).count() <= 5
 
 
+def test_sets_are_shuffled_once_to_find_candidates(spark):
+    reps, _ = pairs._representatives(_crowded_sets(spark), "id")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(pairs._prefix_candidates(reps, 0.8))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum("- Exchange hashpartitioning(rep#" in line for line in plan.splitlines()) == 1
+
+
 def test_index_looks_at_few_candidates(spark, scratch, monkeypatch):
     seen = []
 
