@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -48,9 +48,6 @@ class TextEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.signs = _ByteSigns()
-        self._clear()
-
-    def _clear(self) -> None:
         self.words: dict[str, int] = {}
         # Tuples of numbers, unlike lists, cost the garbage collector nothing.
         self.ends: dict[str, tuple[int, ...]] = {}
@@ -59,6 +56,13 @@ class TextEncoder:
         self.ids = np.zeros(1 << 18, np.uint32)
         self.used = 0
 
+    def _forget(self) -> None:
+        """Make room by forgetting all but the words learned first: common words are among those."""
+        kept = _MOST_WORDS // 2
+        self.words = dict(islice(self.words.items(), kept))
+        self.parts = dict(islice(self.parts.items(), kept))
+        self.used = int(self.starts[len(self.words)])
+
     def _letters(self, part: str) -> tuple[int, ...]:
         mapped = part if part.isascii() else part.translate(self.signs)
         ids = self.parts[part] = tuple([t.id for t in self.tokenizer.model.tokenize(mapped)])
@@ -120,7 +124,7 @@ class TextEncoder:
             rows = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         except KeyError:
             if len(self.words) > _MOST_WORDS:
-                self._clear()
+                self._forget()
             self._learn(list(set(words).difference(self.words)))
             rows = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         first = self.starts[rows]

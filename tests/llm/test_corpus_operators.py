@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from setfold.llm import embeddings, html_text, language, mixing, packing, revisits, simhash, spot_signatures, token_files, toxicity
+from setfold.llm import embeddings, html_text, language, mixing, packing, revisits, simhash, spot_signatures, token_files, tokens, toxicity
 from setfold.llm.tokens import encoder_for, tokenizer_definition
 
 ODD = [None, "", " \n ", "x", "x", "12 34 !!", "The cat sat on the mat with a very old hat and the dog ran from it", "é" * 5000, "a\x1cb c", "안녕 세계 wörter 😀"]
@@ -351,3 +351,17 @@ def test_batches_of_texts_encode_like_single_ones():
 def test_names_inside_articles(part, kept):
     blocks = html_text.page_blocks(f"<article><p>Start</p>{part}<p>End</p></article>")
     assert [text for text, kind in blocks if kind == "article"] == ["Start", *([kept] if kept else []), "End"]
+
+
+def test_common_words_are_remembered_when_rare_ones_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "_MOST_WORDS", 20)
+    encoder = tokens.TextEncoder(tokenizer_definition())
+    learned, learn = [], encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda new: (learned.extend(new), learn(new)))
+    encoder.encode("the house")
+    for k in range(60):
+        # Invented words, each seen once.
+        text = f"the house x{k}y, Größe{k} {'ab' * (k + 1)}."
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert learned.count("the") == learned.count("house") == 1
+    assert len(encoder.words) < 30
