@@ -1,27 +1,26 @@
 """Collocations: phrases whose parts stand together far more often than chance explains.
 
-Phrases are mined in the manner of Toivonen. A sample of the documents proposes the frequent
-phrases. One pass over all documents then counts every proposed phrase and the border around them:
-all phrases that are not proposed though both phrases one word shorter are. If a border phrase turns
-out frequent, longer phrases around it may have been missed, and an expansion takes in all of those,
+The frequent words of each language are counted first and numbered, since no other word can be part of
+a frequent phrase. Phrases are then mined in the manner of Toivonen. A sample of the documents proposes
+the frequent phrases. One pass over all documents counts every proposed phrase and the border around
+them: all phrases that are not proposed though both phrases one word shorter are. If a border phrase
+turns out frequent, longer phrases around it may have been missed, and an expansion counts all of those,
 which closes the set. The sample only decides how much work it takes, never what is found.
 
-Most of the border is rare, so that pass counts 64-bit hashes instead of texts. The last pass, which
-the expansion is part of, writes out and counts the phrases themselves, so a shared hash never adds
-two phrases up. Which phrases matter to a pass is told to the tasks by bit tables of fixed size; a
-phrase taken in by mistake is counted for nothing, and none is missed.
+Tasks give out phrases as packed word numbers, which tell them apart exactly and take less room than
+texts; only phrases found to be frequent are written out in words, once each. Which phrases matter to a
+pass is told to the tasks by bit tables of fixed size; a phrase taken in by mistake is counted for
+nothing, and none is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ _MOST_WORDS = 500_000
 
 
 class PhraseBits:
-    """A set of phrases as a bit table of fixed size, told apart by a hash of language and words."""
+    """A set of phrases as a bit table of fixed size, told apart by a hash of their words' numbers."""
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
@@ -59,10 +58,58 @@ def phrase_bits(phrases: DataFrame, log2_bits: int = 26) -> PhraseBits:
     return PhraseBits(bits)
 
 
+class Vocabulary:
+    """The frequent words of all languages, numbered from 1. A word has a number of its own in each language.
+
+    There are at most as many as the corpus has words, divided by the least count, and in natural text far fewer.
+    """
+
+    def __init__(self, words: DataFrame):
+        found = words.select("lang", "word", "n").toArrow().sort_by([("lang", "ascending"), ("n", "descending"), ("word", "ascending")])
+        self.words = pa.concat_arrays([pa.array([], pa.string()), *found["word"].chunks])
+        runs = found["lang"].value_counts().to_pylist()
+        self.langs = sorted((run["values"] for run in runs), key=str.encode)
+        sizes = {run["values"]: run["counts"] for run in runs}
+        self.starts = np.cumsum([0, *(sizes[lang] for lang in self.langs)])
+        self.bits = max(1, len(self.words).bit_length())
+
+    def numbers(self, lang: str, words: pa.Array) -> np.ndarray:
+        """The number of each word, 0 for those that are not frequent in the language."""
+        if lang not in self.langs:
+            return np.zeros(len(words), np.int64)
+        start, end = self.starts[self.langs.index(lang) :][:2]
+        at = pc.index_in(words, self.words.slice(start, end - start)).fill_null(-1).to_numpy()
+        return np.where(at < 0, 0, at + start + 1)
+
+    def columns(self, longest: int) -> list[str]:
+        """The names of the numbers that a phrase of up to ``longest`` words is packed into."""
+        return [f"c{k}" for k in range(-(-longest // (63 // self.bits)))]
+
+    def packed(self, words: list[np.ndarray], longest: int) -> list[np.ndarray]:
+        """Phrases, given as the numbers of their first words, second words and so on, packed into few numbers."""
+        each = 63 // self.bits
+        columns = [np.zeros(len(words[0]), np.int64) for _ in self.columns(longest)]
+        for k, numbers in enumerate(words):
+            columns[k // each] |= numbers << (k % each * self.bits)
+        return columns
+
+    def unpacked(self, columns: list[np.ndarray], longest: int) -> list[np.ndarray]:
+        """What ``packed`` was given, with 0 for the words that a phrase does not have."""
+        each = 63 // self.bits
+        return [columns[k // each] >> (k % each * self.bits) & ((1 << self.bits) - 1) for k in range(longest)]
+
+
 def _next(flags: np.ndarray) -> np.ndarray:
     return np.append(flags[1:], False)
 
 
+def _mixed(hashes: np.ndarray | int, words: np.ndarray) -> np.ndarray:
+    """The hashes of phrases, given those of all their words but the last and the number of that."""
+    own = words.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+    hashes = (hashes ^ own ^ own >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+    return hashes ^ hashes >> np.uint64(29)
+
+
 class Block:
     """Texts as word numbers (0 between pieces), collected until there are enough to count."""
 
@@ -95,56 +142,88 @@ class Block:
         """Make single arrays of what was collected."""
         self.all_words, self.all_langs = np.concatenate(self.words), np.concatenate(self.lang_of)
 
+    def word_counts(self) -> Iterator[pa.RecordBatch]:
+        """How often each word occurs in each language; with a null word, how many words the language has."""
+        self.join()
+        names, texts = pa.array(list(self.langs), pa.string()), self.texts()
+        yield _counted({"lang": names, "word": pa.nulls(len(names), pa.string())}, np.bincount(self.all_langs[self.all_words > 0], minlength=len(names)))
+        keys, counts = np.unique((self.all_langs * len(self.numbers) + self.all_words)[self.all_words > 0], return_counts=True)
+        langs, words = np.divmod(keys, len(self.numbers))
+        yield _counted({"lang": names.take(pa.array(langs)), "word": texts.take(pa.array(words))}, counts)
+
+    def texts(self) -> pa.Array:
+        return pa.array(list(self.numbers), pa.binary()).cast(pa.string())
+
+    def number(self, vocabulary: Vocabulary) -> None:
+        """Join what was collected, with the words' numbers in ``vocabulary``. Other words end a piece like signs do."""
+        self.join()
+        texts = self.texts()
+        for lang, k in self.langs.items():
+            at = np.flatnonzero(self.all_langs == k)
+            words = self.all_words[at]
+            used = np.flatnonzero(np.bincount(words))
+            new = np.zeros(len(texts), np.int64)
+            new[used] = vocabulary.numbers(lang, texts.take(pa.array(used)))
+            self.all_words[at] = new[words]
+
     def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each size up to ``longest``: the hash of the phrase that starts at each word, and whether one piece holds it."""
         words = np.concatenate([self.all_words, np.zeros(longest, np.int64)])
-        own = np.fromiter(map(xxhash.xxh64_intdigest, self.numbers), np.uint64, len(self.numbers))[words]
-        hashes = np.array([xxhash.xxh64_intdigest(name.encode()) for name in self.langs], np.uint64)[self.all_langs]
-        whole = np.ones(len(hashes), bool)
+        hashes, whole = np.zeros(len(self.all_words), np.uint64), np.ones(len(self.all_words), bool)
         for size in range(1, longest + 1):
-            end = size - 1 + len(hashes)
-            hashes = (hashes ^ own[size - 1 : end]) * np.uint64(0x9E3779B97F4A7C15)
-            hashes ^= hashes >> np.uint64(29)
-            whole &= words[size - 1 : end] > 0
+            last = words[size - 1 : size - 1 + len(hashes)]
+            hashes = _mixed(hashes, last)
+            whole &= last > 0
             yield size, hashes, whole
 
-    def hash_counts(self, sizes: range, known: PhraseBits | None, tested: int) -> Iterator[pa.RecordBatch]:
-        """Counts of the phrases of ``sizes`` words, by hash, whose parts of up to ``tested`` words are all known."""
-        self.join()
+    def hash_counts(self, vocabulary: Vocabulary, sizes: range, known: PhraseBits | None) -> Iterator[pa.RecordBatch]:
+        """Counts of the phrases of ``sizes`` words, by hash, whose parts of fewer words than those are all known."""
+        self.number(vocabulary)
         open_to = np.ones(len(self.all_words), bool)
         for size, hashes, whole in self.phrases(sizes[-1]):
-            open_to &= _next(open_to) & whole
+            open_to &= _next(open_to) & whole if size > 1 else whole
             if size in sizes:
                 found = np.sort(hashes[open_to])
                 starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, np.int64)
-                longer = np.full(len(starts), size, np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(found[starts].view(np.int64)), pa.array(longer), pa.array(np.diff(starts, append=len(found)))], ["h", "words", "n"])
-            if size <= tested:
+                yield _counted({"h": pa.array(found[starts].view(np.int64))}, np.diff(starts, append=len(found)))
+            elif size > 1:
                 open_to &= known.holds(hashes)
 
-    def phrase_counts(self, longest: int, frequent: PhraseBits, missed: PhraseBits) -> Iterator[pa.RecordBatch]:
-        """Counts of the phrases that are ``frequent``, or that lie around ``missed`` ones and have frequent words alone.
+    def phrase_counts(self, vocabulary: Vocabulary, longest: int, known: PhraseBits) -> Iterator[pa.RecordBatch]:
+        """Counts of the phrases of two words and more whose parts are all known."""
+        self.number(vocabulary)
+        open_to = np.ones(len(self.all_words), bool)
+        for size, hashes, whole in self.phrases(longest):
+            open_to &= _next(open_to) & whole if size > 1 else whole
+            if size > 1:
+                yield self.counted_at(np.flatnonzero(open_to), hashes, size, vocabulary, longest)
+                open_to &= known.holds(hashes)
+
+    def missed_counts(self, vocabulary: Vocabulary, longest: int, known: PhraseBits, frequent: PhraseBits, missed: PhraseBits) -> Iterator[pa.RecordBatch]:
+        """Counts of the phrases around ``missed`` ones that :meth:`phrase_counts` leaves out and that may be frequent.
 
-        The number of words of each language comes too, as a phrase of no words.
+        Those of their parts that it counts are all ``frequent``.
         """
-        self.join()
-        names = pa.array(list(self.langs), pa.string())
-        texts = pa.array(list(self.numbers), pa.binary()).cast(pa.string())
-        yield _counted(names, 0, pa.nulls(len(names), pa.string()), np.bincount(self.all_langs[self.all_words > 0], minlength=len(names)))
-        possible = np.ones(len(self.all_words), bool)
+        self.number(vocabulary)
+        open_to, possible = np.ones(len(self.all_words), bool), np.ones(len(self.all_words), bool)
         around = np.zeros(len(self.all_words), bool)
         for size, hashes, whole in self.phrases(longest):
-            possible &= _next(possible) & whole
-            around |= _next(around)
-            held = frequent.holds(hashes)
-            at = np.flatnonzero(possible & (held | around))
-            codes, first = self.same_phrases(hashes[at], at, size)
-            phrases = [texts.take(pa.array(self.all_words[first + k])) for k in range(size)]
-            phrase = phrases[0] if size == 1 else pc.binary_join_element_wise(*phrases, " ")
-            yield _counted(names.take(pa.array(self.all_langs[first])), size, phrase, np.bincount(codes, minlength=len(first)))
             if size == 1:
-                possible &= held
+                open_to &= whole
+                possible &= whole
+                continue
+            open_to &= _next(open_to) & whole
+            around |= _next(around)
+            possible &= _next(possible) & whole & np.where(open_to, frequent.holds(hashes), around)
+            yield self.counted_at(np.flatnonzero(possible & ~open_to), hashes, size, vocabulary, longest)
             around |= missed.holds(hashes)
+            open_to &= known.holds(hashes)
+
+    def counted_at(self, at: np.ndarray, hashes: np.ndarray, size: int, vocabulary: Vocabulary, longest: int) -> pa.RecordBatch:
+        """Counts of the phrases of ``size`` words at the places ``at``."""
+        codes, first = self.same_phrases(hashes[at], at, size)
+        columns = vocabulary.packed([self.all_words[first + k] for k in range(size)], longest)
+        return _counted(dict(zip(vocabulary.columns(longest), map(pa.array, columns))), np.bincount(codes, minlength=len(first)))
 
     def same_phrases(self, hashes: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """A number for the phrase at each place of ``at``, the same for equal ones, and one place of each phrase."""
@@ -167,17 +246,17 @@ class Block:
         return codes, first
 
 
-def _counted(langs: pa.Array, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([langs, pa.array(np.full(len(langs), size, np.int32)), phrases, pa.array(counts, pa.int64())], ["lang", "words", "phrase", "n"])
+def _counted(keys: dict[str, pa.Array], counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*keys.values(), pa.array(counts, pa.int64())], [*keys, "n"])
 
 
 def _summed(parts: Iterator[pa.RecordBatch], most_rows: int = 1_000_000) -> Iterator[pa.RecordBatch]:
-    """The counts of all blocks of a task, equal phrases added up; given out when more than ``most_rows`` have come together."""
+    """The word counts of all blocks of a task, equal words added up; given out when more than ``most_rows`` have come together."""
     held, rows = [], 0
 
     def added() -> list[pa.RecordBatch]:
-        total = pa.Table.from_batches(held).group_by(["lang", "words", "phrase"], use_threads=False).aggregate([("n", "sum")])
-        return total.select(["lang", "words", "phrase", "n_sum"]).rename_columns(["lang", "words", "phrase", "n"]).to_batches(max_chunksize=100_000)
+        total = pa.Table.from_batches(held).group_by(["lang", "word"], use_threads=False).aggregate([("n", "sum")])
+        return total.select(["lang", "word", "n_sum"]).rename_columns(["lang", "word", "n"]).to_batches(max_chunksize=100_000)
 
     for part in parts:
         held.append(part)
@@ -221,11 +300,36 @@ def _in_blocks(docs: DataFrame, count: Callable[..., Iterator[pa.RecordBatch]],
     return docs.select("lang", "text").mapInArrow(lambda batches: join(run(batches)), schema)
 
 
-def _frequent_hashes(docs: DataFrame, least: int, sizes: range, known: PhraseBits | None, tested: int) -> DataFrame:
-    """(h, words) of the phrases that :meth:`Block.hash_counts` counts ``least`` times or more in all."""
-    counts = _in_blocks(docs, Block.hash_counts, (sizes, known, tested), "h BIGINT, words INT, n BIGINT")
+def _frequent(docs: DataFrame, least: int, count: Callable[..., Iterator[pa.RecordBatch]], rules: tuple, keys: list[str]) -> DataFrame:
+    """(keys, n) of the phrases that ``count`` finds ``least`` times or more in all."""
+    counts = _in_blocks(docs, count, rules, ", ".join(f"{k} BIGINT" for k in [*keys, "n"]))
     # Blocks have summed up equal phrases already: dealing the rows out first spares a second sum before the shuffle.
-    return stored(counts.repartition("h").groupBy("h", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("h", "words"), "phrase-hashes")
+    return counts.repartition(*keys).groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def _written_out(packed: DataFrame, vocabulary: Vocabulary, longest: int, known: PhraseBits) -> DataFrame:
+    """(lang, words, phrase, n, h, proposed) of packed phrases: their texts, hashes and whether ``known`` holds them."""
+    sent = packed.sparkSession.sparkContext.broadcast((vocabulary, known))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, known = sent.value
+        langs = pa.array(vocabulary.langs, pa.string())
+        for batch in batches:
+            numbers = vocabulary.unpacked([column.to_numpy() for column in batch.columns[:-1]], longest)
+            sizes = sum((n > 0).astype(np.int32) for n in numbers)
+            lang = langs.take(pa.array(np.searchsorted(vocabulary.starts, numbers[0] - 1, "right") - 1))
+            texts = [vocabulary.words.take(pa.array(n - 1, mask=n == 0)) for n in numbers]
+            phrase = pc.binary_join_element_wise(*texts, " ", null_handling="skip")
+            hashes, each = np.zeros(len(sizes), np.uint64), np.zeros(len(sizes), np.uint64)
+            for size, n in enumerate(numbers, 1):
+                each = _mixed(each, n)
+                hashes[sizes == size] = each[sizes == size]
+            yield pa.RecordBatch.from_arrays(
+                [lang, pa.array(sizes), phrase, batch.column(batch.num_columns - 1), pa.array(hashes.view(np.int64)), pa.array(known.holds(hashes))],
+                ["lang", "words", "phrase", "n", "h", "proposed"],
+            )
+
+    return packed.mapInArrow(run, "lang STRING, words INT, phrase STRING, n BIGINT, h BIGINT, proposed BOOLEAN")
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, share: float = 0.125, slack: float = 2.0) -> DataFrame:
@@ -236,22 +340,31 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, share:
     words tells how many words it has.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    words = _in_blocks(docs, Block.word_counts, (), "lang STRING, word STRING, n BIGINT", _summed).groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    words = stored(words.where((F.col("n") >= least) | F.col("word").isNull()), "frequent-words")
+    vocabulary = Vocabulary(words.where(F.col("word").isNotNull()))
     mean = least * share
     lowered = max(2, round(mean - slack * mean**0.5))
     sample = docs.where(F.pmod(F.xxhash64(F.lit("phrases"), "text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    proposed, known = [], None
-    # Words first, then pairs, then all longer ones at once.
-    for sizes in (range(1, 2), range(2, 3), range(3, longest)):
+    known = PhraseBits(np.zeros(1, np.uint64))
+    # Pairs first, then all longer ones at once.
+    for sizes in (range(2, 3), range(3, longest)):
         if sizes and sizes[0] < longest:
-            proposed.append(_frequent_hashes(sample, lowered, sizes, known, sizes[0] - 1))
-            known = phrase_bits(proposed[-1]) | known if known else phrase_bits(proposed[-1])
-    counted = _frequent_hashes(docs, least, range(1, longest + 1), known, longest - 1)
-    missed = counted.where(F.col("words") < longest).join(reduce(DataFrame.unionByName, proposed), "h", "left_anti")
-    # Phrases left out so far lie around a border phrase that turned out frequent, and all their words are frequent.
-    rules = (longest, phrase_bits(counted), phrase_bits(missed))
-    exact = _in_blocks(docs, Block.phrase_counts, rules, "lang STRING, words INT, phrase STRING, n BIGINT", _summed)
-    exact = exact.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
-    return stored(exact.where((F.col("n") >= least) | (F.col("words") == 0)), "frequent-phrases")
+            found = phrase_bits(_frequent(sample, lowered, Block.hash_counts, (vocabulary, sizes, known), ["h"]))
+            known = found | known
+    keys = vocabulary.columns(longest)
+    counted = _frequent(docs, least, Block.phrase_counts, (vocabulary, longest, known), keys)
+    counted = stored(_written_out(counted, vocabulary, longest, known), "frequent-phrases")
+    columns = ["lang", "words", "phrase", "n"]
+    found = words.select("lang", F.when(F.col("word").isNull(), 0).otherwise(1).alias("words"), F.col("word").alias("phrase"), "n")
+    found = found.unionByName(counted.select(*columns))
+    missed = counted.where(~F.col("proposed") & (F.col("words") < longest))
+    if missed.isEmpty():
+        return found
+    # Phrases left out so far lie around a border phrase that turned out frequent.
+    rules = (vocabulary, longest, known, phrase_bits(counted), phrase_bits(missed))
+    rest = _written_out(_frequent(docs, least, Block.missed_counts, rules, keys), vocabulary, longest, known)
+    return found.unionByName(stored(rest, "missed-phrases").select(*columns))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, kept_percent: int = 100, top: int = 2000) -> DataFrame:

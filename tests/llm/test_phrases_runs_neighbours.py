@@ -57,6 +57,32 @@ def test_collocations_equal_brute_force_whatever_the_sample_proposes(spark, shar
     assert got == plain_collocations(rows, 12, 4, 50) and len(got) > 60
 
 
+def test_frequent_phrases_are_written_out_once_not_by_every_task(spark, monkeypatch):
+    docs = spark.createDataFrame([("xa", text) for _, text in some_texts(2, 40)] * 12, "lang STRING, text STRING").repartition(12)
+    passes, in_blocks = [], phrases._in_blocks
+    monkeypatch.setattr(phrases, "_in_blocks", lambda *given: passes.append(in_blocks(*given)) or passes[-1])
+    # The sample is all documents here, so that it proposes every frequent phrase.
+    found = phrases.frequent_phrases(docs, 24, 4, 1.0, 0.0).where("words > 1")
+    written = sum(rows.count() for rows in passes if "phrase" in rows.columns)
+    assert written <= found.count() == found.select("phrase").distinct().count() > 100
+
+
+def test_missed_phrases_are_counted_without_those_counted_before(spark):
+    words = phrases.Vocabulary(spark.createDataFrame([("xa", "a", 3), ("xa", "b", 3), ("xa", "c", 3)], "lang STRING, word STRING, n BIGINT"))
+    none, every = phrases.PhraseBits(np.zeros(1, np.uint64)), phrases.PhraseBits(~np.zeros(1, np.uint64))
+
+    def places(count, *rules):
+        """How many phrases of two, three and four words are counted, repeats included."""
+        block = phrases.Block()
+        block.add("xa", [b"a b c a b c, b c a"])
+        return [sum(batch["n"].to_pylist()) for batch in count(block, words, 4, *rules)]
+
+    assert places(phrases.Block.phrase_counts, every) == [7, 5, 3]
+    assert places(phrases.Block.phrase_counts, none) == [7, 0, 0]
+    assert places(phrases.Block.missed_counts, every, every, every) == [0, 0, 0]
+    assert places(phrases.Block.missed_counts, none, every, every) == [0, 5, 3]
+
+
 def test_collocations_of_no_rows(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang STRING, text STRING")).count() == 0
 
