@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain, islice
+from itertools import islice, repeat
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -12,6 +12,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 #: Python splits words at these control characters, the tokenizer does not.
 _OTHER_SPACES = re.compile("[\x1c-\x1f]")
 _MOST_WORDS = 400_000
+_SIGNS = ".,;:!?"
+#: Stands between words that are encoded together; words that hold it are encoded alone.
+_BORDER = "!"
 _encoders: dict[int, "TextEncoder"] = {}
 
 
@@ -42,61 +45,78 @@ class TextEncoder:
     """Encodes texts word by word, for tokenizers that never join tokens across white space.
 
     The ids equal those of ``Tokenizer.encode(text, add_special_tokens=False)``. Words made of letters
-    and closing punctuation are split there, lower-cased, and passed to the merge model directly.
+    and closing punctuation are split there, lower-cased, and passed to the merge model directly, many at a time.
     """
 
     def __init__(self, definition: str):
+        # Every task encodes on a core of its own; further threads would only take time from other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        self.border = self.merges.encode(_BORDER, add_special_tokens=False).ids[-1]
         self.signs = _ByteSigns()
-        self.words: dict[str, int] = {}
-        # Tuples of numbers, unlike lists, cost the garbage collector nothing.
-        self.ends: dict[str, tuple[int, ...]] = {}
-        self.parts: dict[str, tuple[int, ...]] = {}
+        # A word has two parts: letters and closing signs, or itself and nothing. It stands for the row of
+        # the first part, plus that of the second one shifted by 32 bits. Row 0 is empty.
+        self.words: dict[str | int, int] = {}
+        self.parts: dict[str | int, int] = {"": 0}
         self.starts = np.zeros(1 << 16, np.int64)
         self.ids = np.zeros(1 << 18, np.uint32)
-        self.used = 0
 
     def _forget(self) -> None:
         """Make room by forgetting all but the words learned first: common words are among those."""
-        kept = _MOST_WORDS // 2
-        self.words = dict(islice(self.words.items(), kept))
-        self.parts = dict(islice(self.parts.items(), kept))
-        self.used = int(self.starts[len(self.words)])
-
-    def _letters(self, part: str) -> tuple[int, ...]:
-        mapped = part if part.isascii() else part.translate(self.signs)
-        ids = self.parts[part] = tuple([t.id for t in self.tokenizer.model.tokenize(mapped)])
-        return ids
+        self.words = dict(islice(self.words.items(), _MOST_WORDS // 2))
+        rows = np.fromiter(self.words.values(), np.int64, len(self.words))
+        self.parts = dict(islice(self.parts.items(), int(max(rows.astype(np.uint32).max(), (rows >> 32).max())) + 1))
+
+    def _keep(self, parts: list[str] | list[int], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember new parts, given the ids of all and how many each has."""
+        at = len(self.parts)
+        used = int(self.starts[at])
+        while at + len(parts) + 1 > len(self.starts):
+            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
+        while used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[used : used + len(ids)] = ids
+        self.starts[at + 1 : at + len(parts) + 1] = used + np.cumsum(sizes)
+        self.parts.update(zip(parts, range(at, at + len(parts))))
+
+    def _keep_encoded(self, tokenizer: Tokenizer, parts: list[str], texts: list[str]) -> None:
+        """Remember parts that do not hold the border, encoded together as ``texts``."""
+        joined = [f" {_BORDER} ".join([*texts[k : k + 1000], ""]) for k in range(0, len(texts), 1000)]
+        found = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(f.ids, np.uint32) for f in found)])
+        border = ids == self.border
+        self._keep(parts, ids[~border], np.diff(np.flatnonzero(border), prepend=-1) - 1)
 
     def _learn(self, new: list[str | int]) -> None:
-        found, known, encode = [], self.parts.get, self.tokenizer.encode
+        firsts, seconds, letters, others = [], [], {}, {}
         for word in new:
-            if isinstance(word, int):
-                found.append((word,))
-                continue
-            core = word.rstrip(".,;:!?")
+            core = "" if isinstance(word, int) else word.rstrip(_SIGNS)
             # Letters below U+0250 are already composed; lower case must not add a mark to them.
             if core.isalpha() and (core.isascii() or max(core) < "ɐ" and core.lower().isalpha()):
-                small = core.lower()
-                ids = known(small) or self._letters(small)
-                if len(core) < len(word):
-                    end = word[len(core) :]
-                    if end not in self.ends:
-                        self.ends[end] = tuple(encode(end, add_special_tokens=False).ids)
-                    ids += self.ends[end]
-                found.append(ids)
+                end = word[len(core) :]
+                word = core.lower()
+                letters[word] = None
+                if end:
+                    others[end] = None
             else:
-                found.append(tuple(encode(word, add_special_tokens=False).ids))
-        at, sizes = len(self.words), np.array([len(f) for f in found])
-        flat = np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())
-        while at + len(new) + 1 > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        while self.used + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.used : self.used + len(flat)] = flat
-        self.starts[at + 1 : at + len(new) + 1] = self.used + np.cumsum(sizes)
-        self.used += len(flat)
-        self.words.update(zip(new, range(at, at + len(new))))
+                end = ""
+                others[word] = None
+            firsts.append(word)
+            seconds.append(end)
+        small = [part for part in letters if part not in self.parts]
+        self._keep_encoded(self.merges, small, [part if part.isascii() else part.translate(self.signs) for part in small])
+        rest = [part for part in others if part not in self.parts]
+        together = [part for part in rest if isinstance(part, str) and _BORDER not in part]
+        self._keep_encoded(self.tokenizer, together, together)
+        for part in rest:
+            if part not in self.parts:
+                ids = [part] if isinstance(part, int) else self.tokenizer.encode(part, add_special_tokens=False).ids
+                self._keep([part], np.array(ids, np.uint32), np.array([len(ids)]))
+        row = self.parts.__getitem__
+        rows = np.fromiter(map(row, firsts), np.int64, len(new)) + (np.fromiter(map(row, seconds), np.int64, len(new)) << 32)
+        self.words.update(zip(new, rows.tolist()))
 
     def encode(self, text: str | None) -> np.ndarray:
         """All token ids of the text; none for null."""
@@ -120,14 +140,16 @@ class TextEncoder:
 
     def _ids(self, words: list[str | int]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and where each word ends among them. An integer stands for itself."""
-        try:
-            rows = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
-        except KeyError:
-            if len(self.words) > _MOST_WORDS:
-                self._forget()
-            self._learn(list(set(words).difference(self.words)))
-            rows = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
-        first = self.starts[rows]
-        sizes = self.starts[rows + 1] - first
+        if len(self.words) > _MOST_WORDS:
+            self._forget()
+        rows = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        places = np.flatnonzero(rows < 0)
+        if len(places):
+            missing = [words[k] for k in places.tolist()]
+            self._learn(list(dict.fromkeys(missing)))
+            rows[places] = np.fromiter(map(self.words.__getitem__, missing), np.int64, len(missing))
+        parts = np.stack([rows & 0xFFFFFFFF, rows >> 32], axis=1).reshape(-1)
+        first = self.starts[parts]
+        sizes = self.starts[parts + 1] - first
         ends = np.cumsum(sizes)
-        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + sizes, sizes)], ends
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + sizes, sizes)], ends[1::2]

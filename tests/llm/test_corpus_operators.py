@@ -365,3 +365,25 @@ def test_common_words_are_remembered_when_rare_ones_are_forgotten(monkeypatch):
         assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
     assert learned.count("the") == learned.count("house") == 1
     assert len(encoder.words) < 30
+
+
+def test_new_words_are_encoded_together():
+    encoder = tokens.TextEncoder(tokenizer_definition())
+    whole, alone = encoder.tokenizer, []
+
+    class Watched:
+        model = whole.model
+
+        def encode(self, text, **rules):
+            alone.append(text)
+            return whole.encode(text, **rules)
+
+        def encode_batch_fast(self, texts, **rules):
+            return whole.encode_batch_fast(texts, **rules)
+
+    encoder.tokenizer = Watched()
+    # Invented words; only those that hold the border between words are encoded alone.
+    text = " ".join(f"Wort{k} it's-{k} Größe, ÉTÉ?! a!b ! <|endoftext|> {k}. ... İx 안녕 é" for k in range(1200))
+    ids, ends = encoder.encode_all([text, None, "!"], 2)
+    assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2, 2, *whole.encode("!", add_special_tokens=False).ids, 2]
+    assert sorted(alone) == ["!", "?!", "a!b"] and ends[-1] == len(ids)
