@@ -49,6 +49,9 @@ _SCRIPT_OF_RANGE = np.array([_SCRIPT_NAMES.index(name) for _, name in SCRIPT_RAN
 
 BUCKETS = 1 << 16
 LONGEST_GRAM = 4
+#: Distinct words that a task counts before it passes its counts on, and words whose n-grams are made at a time.
+_MOST_WORDS = 200_000
+_WORDS_AT_ONCE = 20_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -92,11 +95,44 @@ def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes).astype(np.int64), np.concatenate(owners)
 
 
+def _parts(words: list[str], weight: np.ndarray) -> Iterator[tuple[list[str], np.ndarray]]:
+    """The words and their weights, so many at a time that their n-grams take little memory."""
+    for k in range(0, len(words), _WORDS_AT_ONCE):
+        yield words[k : k + _WORDS_AT_ONCE], weight[k : k + _WORDS_AT_ONCE]
+
+
 def _scripts(words: list[str]) -> np.ndarray:
     first = np.array([ord(w[0]) for w in words])
     return _SCRIPT_OF_RANGE[np.searchsorted(_SCRIPT_STARTS, first, side="right") - 1]
 
 
+def _slots_of(lang: str, words: Counter) -> pa.RecordBatch:
+    """How often each hashed n-gram and each script occurs in counted words of a language."""
+    counts = np.zeros(BUCKETS + len(_SCRIPT_NAMES))
+    for texts, weight in _parts(list(words), np.array(list(words.values()), np.float64)):
+        grams, owner = _grams(texts)
+        counts[:BUCKETS] += np.bincount(grams, weight[owner], BUCKETS)
+        counts[BUCKETS:] += np.bincount(_scripts(texts), weight, len(_SCRIPT_NAMES))
+    slots = np.flatnonzero(counts)
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(slots), pa.string()), pa.array(slots), pa.array(counts[slots].astype(np.int64))], ["lang", "slot", "n"])
+
+
+def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, slot, n) of all texts; a slot may come several times, because only so many words are held at once."""
+    seen: dict[str, Counter] = {}
+    held = 0
+    for batch in batches:
+        for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
+            words = seen.setdefault(lang, Counter())
+            held -= len(words)
+            words.update(_LETTERS.findall(text.lower()))
+            held += len(words)
+            if held > _MOST_WORDS:
+                yield from (_slots_of(*found) for found in seen.items())
+                seen, held = {}, 0
+    yield from (_slots_of(*found) for found in seen.items())
+
+
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   sample_rows: int = 20_000, penalty: float = 6.0) -> LanguageModel:
     """Learn from at most about ``sample_rows`` labelled texts of each language. Rows without text or label are left out;
@@ -104,24 +140,8 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = bounded_sample(rows.where("text is not null and lang is not null"), "id", sample_rows, "lang")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, Counter] = {}
-        for batch in batches:
-            for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
-                seen.setdefault(lang, Counter()).update(_LETTERS.findall(text.lower()))
-        for lang, words in seen.items():
-            if not words:
-                continue
-            texts, weight = list(words), np.array(list(words.values()), np.float64)
-            grams, owner = _grams(texts)
-            counts = np.bincount(grams, weight[owner], BUCKETS)
-            scripts = np.bincount(_scripts(texts), weight, len(_SCRIPT_NAMES))
-            slots = np.concatenate([np.flatnonzero(counts), BUCKETS + np.flatnonzero(scripts)])
-            n = np.concatenate([counts[counts > 0], scripts[scripts > 0]]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slots)), pa.array(slots), pa.array(n)], ["lang", "slot", "n"])
-
     # One row per language and hash slot: bounded whatever the corpus holds.
-    found = rows.select("text", "lang").mapInArrow(count, "lang string, slot long, n long")
+    found = rows.select("text", "lang").mapInArrow(count_slots, "lang string, slot long, n long")
     table = found.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(table["lang"].unique())
     counts = np.zeros((BUCKETS + len(_SCRIPT_NAMES), len(languages)))
@@ -144,9 +164,6 @@ def _word_ids(model: LanguageModel, words: list[str]) -> np.ndarray:
             known.clear()
             model.table = None
             new = list(set(words))
-        grams, owner = _grams(new)
-        scores = np.stack([np.bincount(owner, model.scores[grams, k], len(new)) for k in range(len(model.languages))], axis=1)
-        scores[~model.scripts[_scripts(new)]] = -1e4
         start = len(known)
         known.update(zip(new, range(start, start + len(new))))
         if model.table is None:
@@ -155,7 +172,11 @@ def _word_ids(model: LanguageModel, words: list[str]) -> np.ndarray:
             grown = np.empty((max(2 * len(model.table), start + len(new)), len(model.languages)), np.float32)
             grown[:start] = model.table[:start]
             model.table = grown
-        model.table[start : start + len(new)] = scores
+        for words_now, rows in _parts(new, np.arange(start, start + len(new))):
+            grams, owner = _grams(words_now)
+            scores = np.stack([np.bincount(owner, model.scores[grams, k], len(words_now)) for k in range(len(model.languages))], axis=1)
+            scores[~model.scripts[_scripts(words_now)]] = -1e4
+            model.table[rows] = scores
     return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
 

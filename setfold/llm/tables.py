@@ -50,7 +50,7 @@ def quantile_range(df: DataFrame, column: str, ranges: int) -> tuple[Column, lis
     return F.size(F.filter(held, lambda c: c <= F.col(column))), bounds
 
 
-def append_columns(df: DataFrame, column: str, make: Callable[[list], list[pa.Array]], added: dict[str, str], rows: int = 2000) -> DataFrame:
+def append_columns(df: DataFrame, column: str, make: Callable[[list], list[pa.Array]], added: dict[str, str], rows: int = 500) -> DataFrame:
     """``df`` with the columns ``added`` (name to type), which ``make`` gives for every ``rows`` values of ``column``."""
     schema = StructType(list(df.schema.fields))
     for name, kind in added.items():
@@ -62,5 +62,6 @@ def append_columns(df: DataFrame, column: str, make: Callable[[list], list[pa.Ar
             for start in range(0, batch.num_rows, rows):
                 part = batch.slice(start, rows)
                 yield pa.RecordBatch.from_arrays([*part.columns, *make(part.column(at).to_pylist())], [*part.schema.names, *added])
+        pa.default_memory_pool().release_unused()  # the process lives on and may next do something else
 
     return df.mapInArrow(run, schema)

@@ -79,8 +79,9 @@ def letter_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         words: Counter = Counter()
 
         def add() -> None:
-            plain = [w for w in words if w.isalpha()]
-            if plain:
+            every = [w for w in words if w.isalpha()]
+            for start in range(0, len(every), 20_000):
+                plain = every[start : start + 20_000]
                 codes = np.array([ord(c) for w in plain for c in f" {w} "], np.uint64)
                 owner = np.repeat(np.arange(len(plain)), [len(w) + 2 for w in plain])
                 weight = np.array([words[w] for w in plain], np.float64)[owner]

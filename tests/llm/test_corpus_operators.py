@@ -6,8 +6,10 @@ All texts, insults and pages here are made up for these tests.
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -387,3 +389,21 @@ def test_new_words_are_encoded_together():
     ids, ends = encoder.encode_all([text, None, "!"], 2)
     assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2, 2, *whole.encode("!", add_special_tokens=False).ids, 2]
     assert sorted(alone) == ["!", "?!", "a!b"] and ends[-1] == len(ids)
+
+
+def test_language_counting_makes_n_grams_of_few_words_at_a_time(monkeypatch):
+    texts = [" ".join("".join(chr(97 + k // 26**n % 26) for n in range(4)) for k in range(start, start + 15_000)) for start in range(0, 60_000, 10_000)]
+    sizes, grams = [], language._grams
+    monkeypatch.setattr(language, "_grams", lambda words: (sizes.append(len(words)), grams(words))[1])
+    monkeypatch.setattr(language, "_MOST_WORDS", 30_000)
+    batch = pa.RecordBatch.from_pydict({"text": [*texts, "12", ""], "lang": ["xx"] * 4 + ["yy"] * 4})
+    found = Counter()
+    for part in language.count_slots(iter([batch])):
+        for lang, slot, n in zip(*part.to_pydict().values()):
+            found[lang, slot] += n
+    plain = Counter((lang, slot) for lang, own in (("xx", texts[:4]), ("yy", texts[4:])) for text in own for slot in grams(text.split())[0].tolist())
+    assert {k: n for k, n in found.items() if k[1] < language.BUCKETS} == plain
+    assert sum(n for (_, slot), n in found.items() if slot >= language.BUCKETS) == 6 * 15_000
+    model = language.LanguageModel(["xx", "yy"], np.zeros((language.BUCKETS, 2), np.float32), np.ones((len(language._SCRIPT_NAMES), 2), bool), 6.0)
+    language.label_words(model, [text.split() for text in texts])
+    assert max(sizes) <= 20_000
