@@ -19,11 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setfold.llm.tables import stored
-from setfold.llm.tokens import encoder_for
+from setfold.llm.tokens import encoder_for, text_slices
 
 GROUP_PIECES = 10_000
-#: Texts encoded at a time.
-BATCH_TEXTS = 500
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = 2048,
@@ -33,14 +31,13 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, length: in
     that holds the end id only. ``tokenizer`` is the content of the tokenizer file."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
-    held = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    held = docs.sparkSession.sparkContext.broadcast(encoder_for(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(held.value)
+        encoder = held.value
         for whole in batches:
-            for first in range(0, whole.num_rows, BATCH_TEXTS):
-                batch = whole.slice(first, BATCH_TEXTS)
-                ids, ends = encoder.encode_all(batch["text"].to_pylist(), end_id)
+            for batch in text_slices(whole):
+                ids, ends = encoder.encode_all(batch["text"], end_id)
                 ids = np.ascontiguousarray(ids, "<u4")
                 tokens = np.diff(ends, prepend=0)
                 pieces = -(-tokens // length)
@@ -51,6 +48,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, length: in
                 sums = [zlib.crc32(ids[at : at + n]) for at, n in zip(starts.tolist(), sizes.tolist())]
                 columns = [batch["doc_id"].take(pa.array(owner)), pa.array(piece.astype(np.int32)), pa.array(piece * length), pa.array(sizes), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+        pa.default_memory_pool().release_unused()  # the process lives on and may next do something else
 
     return rows.mapInArrow(cut, schema)
 

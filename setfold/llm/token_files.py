@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setfold.llm.tokens import encoder_for
+from setfold.llm.tokens import encoder_for, text_slices
 from setfold.sources.tables import new_output_folder
 
 #: Byte lengths that each control byte stands for.
@@ -61,20 +61,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    held = spark.sparkContext.broadcast(tokenizer)
+    held = spark.sparkContext.broadcast(encoder_for(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(held.value)
+        encoder = held.value
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids, ends = encoder.encode_all(part["text"].to_pylist(), end_id)
+            for part in text_slices(batch):
+                ids, ends = encoder.encode_all(part["text"], end_id)
                 flat = ids.astype("<u4" if ids.max(initial=0) > 0xFFFF else "<u2")
                 # Large offsets hold any block; Spark takes plain binary rows.
                 offsets = np.append(0, ends * flat.itemsize)
                 raw = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
                 width = pa.array(np.full(len(ends), flat.itemsize, np.int32))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], width, raw.cast(pa.binary())], ["doc_id", "width", "ids"])
+        pa.default_memory_pool().release_unused()  # the process lives on and may next do something else
 
     plain = new_output_folder(spark, "token-ids")
     encoded = rows.mapInArrow(encode, f"doc_id {kind}, width int, ids binary")

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Python splits words at these control characters, the tokenizer does not.
-_OTHER_SPACES = re.compile("[\x1c-\x1f]")
+#: Splitting at white space takes these control characters for it, the tokenizer does not.
+_OTHER_SPACES = "[\x1c-\x1f]"
 _MOST_WORDS = 400_000
-_SIGNS = ".,;:!?"
-#: Stands between words that are encoded together; words that hold it are encoded alone.
+#: Letters below U+0250 are already composed; lower case must not add a mark to them.
+_LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and c.lower().isalpha())
+_SMALL = frozenset(_LETTERS.lower())
+_LETTERS_AND_SIGNS = f"^(?P<letters>[{_LETTERS}]+)(?P<signs>[.,;:!?]*)$"
+#: Stands between words with other signs that are encoded together; those that hold it are encoded alone.
 _BORDER = "!"
+#: Text encoded at a time: the more, the fewer words are looked up again; the less, the less memory it takes.
+_BATCH_BYTES = 4 << 20
 _encoders: dict[int, "TextEncoder"] = {}
 
 
@@ -25,13 +32,21 @@ def tokenizer_definition(path: str | None = None) -> str:
 
 
 def encoder_for(definition: str) -> "TextEncoder":
-    """One encoder per process and definition: its memory of words serves all tasks of a worker."""
+    """One encoder per process and definition. Broadcast, it is made anew in each worker, serves all tasks of the job there and then goes."""
     key = hash(definition)
     if key not in _encoders:
         _encoders[key] = TextEncoder(definition)
     return _encoders[key]
 
 
+def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices to encode at a time, by the size of their texts and not by their number."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy().astype(np.int64))
+    starts = [0, *(np.flatnonzero(np.diff(ends // _BATCH_BYTES)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(starts, starts[1:]):
+        yield batch.slice(start, end - start)
+
+
 class _ByteSigns(dict):
     """The signs that byte-level models write for each character's UTF-8 bytes."""
 
@@ -44,112 +59,109 @@ class _ByteSigns(dict):
 class TextEncoder:
     """Encodes texts word by word, for tokenizers that never join tokens across white space.
 
-    The ids equal those of ``Tokenizer.encode(text, add_special_tokens=False)``. Words made of letters
-    and closing punctuation are split there, lower-cased, and passed to the merge model directly, many at a time.
+    The ids equal those of ``Tokenizer.encode(text, add_special_tokens=False)``. Each distinct word of a batch is
+    looked up once. Words made of letters and closing punctuation are split there, lower-cased, and passed to the
+    merge model directly, many at a time.
     """
 
     def __init__(self, definition: str):
         # Every task encodes on a core of its own; further threads would only take time from other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         self.merges = Tokenizer(self.tokenizer.model)
         self.merges.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
         self.border = self.merges.encode(_BORDER, add_special_tokens=False).ids[-1]
         self.signs = _ByteSigns()
-        # A word has two parts: letters and closing signs, or itself and nothing. It stands for the row of
-        # the first part, plus that of the second one shifted by 32 bits. Row 0 is empty.
-        self.words: dict[str | int, int] = {}
-        self.parts: dict[str | int, int] = {"": 0}
+        # How many signs each token of the merge model stands for.
+        vocabulary, end = self.merges.get_vocab(), self.tokenizer.model.end_of_word_suffix or ""
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self.lengths[list(vocabulary.values())] = [len(token.removesuffix(end)) for token in vocabulary]
+        # Small letters, closing signs and all other words, in the order learned. The ids of the k-th one are
+        # those from starts[k] to starts[k + 1].
+        self.words: dict[str, int] = {"": 0}
         self.starts = np.zeros(1 << 16, np.int64)
         self.ids = np.zeros(1 << 18, np.uint32)
 
-    def _forget(self) -> None:
-        """Make room by forgetting all but the words learned first: common words are among those."""
-        self.words = dict(islice(self.words.items(), _MOST_WORDS // 2))
-        rows = np.fromiter(self.words.values(), np.int64, len(self.words))
-        self.parts = dict(islice(self.parts.items(), int(max(rows.astype(np.uint32).max(), (rows >> 32).max())) + 1))
+    def __reduce__(self):
+        return TextEncoder, (self.definition,)
 
-    def _keep(self, parts: list[str] | list[int], ids: np.ndarray, sizes: np.ndarray) -> None:
-        """Remember new parts, given the ids of all and how many each has."""
-        at = len(self.parts)
+    def _keep(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember new words, given the ids of all and how many each has."""
+        at = len(self.words)
         used = int(self.starts[at])
-        while at + len(parts) + 1 > len(self.starts):
+        while at + len(words) + 1 > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
         while used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[used : used + len(ids)] = ids
-        self.starts[at + 1 : at + len(parts) + 1] = used + np.cumsum(sizes)
-        self.parts.update(zip(parts, range(at, at + len(parts))))
-
-    def _keep_encoded(self, tokenizer: Tokenizer, parts: list[str], texts: list[str]) -> None:
-        """Remember parts that do not hold the border, encoded together as ``texts``."""
-        joined = [f" {_BORDER} ".join([*texts[k : k + 1000], ""]) for k in range(0, len(texts), 1000)]
-        found = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
-        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(f.ids, np.uint32) for f in found)])
-        border = ids == self.border
-        self._keep(parts, ids[~border], np.diff(np.flatnonzero(border), prepend=-1) - 1)
-
-    def _learn(self, new: list[str | int]) -> None:
-        firsts, seconds, letters, others = [], [], {}, {}
-        for word in new:
-            core = "" if isinstance(word, int) else word.rstrip(_SIGNS)
-            # Letters below U+0250 are already composed; lower case must not add a mark to them.
-            if core.isalpha() and (core.isascii() or max(core) < "ɐ" and core.lower().isalpha()):
-                end = word[len(core) :]
-                word = core.lower()
-                letters[word] = None
-                if end:
-                    others[end] = None
-            else:
-                end = ""
-                others[word] = None
-            firsts.append(word)
-            seconds.append(end)
-        small = [part for part in letters if part not in self.parts]
-        self._keep_encoded(self.merges, small, [part if part.isascii() else part.translate(self.signs) for part in small])
-        rest = [part for part in others if part not in self.parts]
-        together = [part for part in rest if isinstance(part, str) and _BORDER not in part]
-        self._keep_encoded(self.tokenizer, together, together)
-        for part in rest:
-            if part not in self.parts:
-                ids = [part] if isinstance(part, int) else self.tokenizer.encode(part, add_special_tokens=False).ids
-                self._keep([part], np.array(ids, np.uint32), np.array([len(ids)]))
-        row = self.parts.__getitem__
-        rows = np.fromiter(map(row, firsts), np.int64, len(new)) + (np.fromiter(map(row, seconds), np.int64, len(new)) << 32)
-        self.words.update(zip(new, rows.tolist()))
+        self.starts[at + 1 : at + len(words) + 1] = used + np.cumsum(sizes)
+        self.words.update(zip(words, range(at, at + len(words))))
+
+    def _learn(self, new: list[str]) -> None:
+        small = [word for word in new if _SMALL.issuperset(word)]
+        for k in range(0, len(small), 200):
+            words = small[k : k + 200]
+            signs = [word if word.isascii() else word.translate(self.signs) for word in words]
+            ids = self._together(self.merges, " ".join(signs))
+            # The merge model keeps every sign, so the tokens' lengths tell where words end.
+            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(word) for word in signs])) + 1
+            self._keep(words, ids, np.diff(ends, prepend=0))
+        others = [word for word in new if word not in self.words]
+        together = [word for word in others if _BORDER not in word]
+        for k in range(0, len(together), 200):
+            ids = self._together(self.tokenizer, f" {_BORDER} ".join([*together[k : k + 200], ""]))
+            border = ids == self.border
+            self._keep(together[k : k + 200], ids[~border], np.diff(np.flatnonzero(border), prepend=-1) - 1)
+        for word in others:
+            if _BORDER in word:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+                self._keep([word], np.array(ids, np.uint32), np.array([len(ids)]))
+
+    @staticmethod
+    def _together(tokenizer: Tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def encode(self, text: str | None) -> np.ndarray:
         """All token ids of the text; none for null."""
-        if not text:
-            return np.zeros(0, np.uint32)
-        if _OTHER_SPACES.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self._ids(text.split())[0]
+        return self.encode_all([text], 0)[0][:-1]
 
-    def encode_all(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode_all(self, texts: pa.Array | list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, ``end_id`` after each, and where each text ends among them."""
-        words: list[str | int] = []
-        ends = np.zeros(len(texts), np.int64)
-        for k, text in enumerate(texts):
-            if text:
-                words += [text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
-            words.append(end_id)
-            ends[k] = len(words)
-        ids, word_ends = self._ids(words)
-        return ids, word_ends[ends - 1]
-
-    def _ids(self, words: list[str | int]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, and where each word ends among them. An integer stands for itself."""
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        if pc.any(pc.match_substring_regex(texts, _OTHER_SPACES)).as_py():
+            whole = pc.match_substring_regex(texts, _OTHER_SPACES).to_pylist()
+            split = pa.array([[text] if w else text.split() for text, w in zip(texts.to_pylist(), whole)], pa.list_(pa.string()))
+        else:
+            split = pc.utf8_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        ids, ends = self._ids(coded.dictionary)
+        # The end id is one more word, put after the last one of each text.
+        ids, offsets = np.append(ids, np.uint32(end_id)), np.concatenate([[0], ends, [len(ids) + 1]]) * 4
+        encoded = pa.Array.from_buffers(pa.large_binary(), len(ends) + 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+        last = np.cumsum(pc.list_value_length(split).to_numpy())
+        found = encoded.take(pa.array(np.insert(coded.indices.to_numpy(), last, len(ends))))
+        _, places, data = found.buffers()
+        ends = np.frombuffer(places, np.int64)[last + np.arange(1, len(last) + 1)] // 4
+        return np.frombuffer(data, np.uint32, ends[-1] if len(ends) else 0), ends
+
+    def _ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and where each word ends among them."""
         if len(self.words) > _MOST_WORDS:
-            self._forget()
-        rows = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+            # Common words are among those learned first.
+            self.words = dict(islice(self.words.items(), _MOST_WORDS // 2))
+        found = pc.extract_regex(words, _LETTERS_AND_SIGNS)
+        letters, signs = pc.utf8_lower(pc.struct_field(found, 0)), pc.struct_field(found, 1)
+        parts = pa.concat_arrays([pc.coalesce(letters, words), pc.fill_null(signs, "")]).dictionary_encode()
+        names = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        rows = np.fromiter(map(self.words.get, names, repeat(-1)), np.int64, len(names))
         places = np.flatnonzero(rows < 0)
         if len(places):
-            missing = [words[k] for k in places.tolist()]
-            self._learn(list(dict.fromkeys(missing)))
-            rows[places] = np.fromiter(map(self.words.__getitem__, missing), np.int64, len(missing))
-        parts = np.stack([rows & 0xFFFFFFFF, rows >> 32], axis=1).reshape(-1)
-        first = self.starts[parts]
-        sizes = self.starts[parts + 1] - first
+            new = [names[k] for k in places.tolist()]
+            self._learn(new)
+            rows[places] = np.fromiter(map(self.words.__getitem__, new), np.int64, len(new))
+        rows = rows[parts.indices.to_numpy()].reshape(2, -1).T.reshape(-1)
+        first = self.starts[rows]
+        sizes = self.starts[rows + 1] - first
         ends = np.cumsum(sizes)
         return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + sizes, sizes)], ends[1::2]

@@ -4,6 +4,7 @@ All texts, insults and pages here are made up for these tests.
 """
 
 import hashlib
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -407,3 +408,36 @@ def test_language_counting_makes_n_grams_of_few_words_at_a_time(monkeypatch):
     model = language.LanguageModel(["xx", "yy"], np.zeros((language.BUCKETS, 2), np.float32), np.ones((len(language._SCRIPT_NAMES), 2), bool), 6.0)
     language.label_words(model, [text.split() for text in texts])
     assert max(sizes) <= 20_000
+
+
+def test_each_word_of_a_batch_is_looked_up_once():
+    encoder = tokens.TextEncoder(tokenizer_definition())
+
+    class Watched(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+    encoder.words = Watched(encoder.words)
+    text = "The house, the HOUSE. " * 500
+    ids, ends = encoder.encode_all([text, None, text], 2)
+    whole = [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    assert ids.tolist() == [*whole, 2, *whole] and ends.tolist() == [len(whole), len(whole) + 1, 2 * len(whole) + 1]
+    assert encoder.words.asked <= 5
+
+
+def test_texts_are_encoded_in_slices_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(tokens, "_BATCH_BYTES", 100)
+    texts = ["a" * n for n in (10, 0, 80, 20, 500, 5)] + [None] * 3 + ["b" * 60] * 5
+    slices = [part["text"].to_pylist() for part in tokens.text_slices(pa.RecordBatch.from_pydict({"text": texts}))]
+    assert [text for part in slices for text in part] == texts
+    assert all(len(part) == 1 or sum(len(t or "") for t in part[1:]) <= 100 for part in slices)
+
+
+def test_encoders_are_sent_without_the_words_they_remember():
+    encoder = tokens.TextEncoder(tokenizer_definition())
+    encoder.encode("Many invented wordlets")
+    sent = pickle.loads(pickle.dumps(encoder))
+    assert len(sent.words) == 1 and sent.encode("Many wordlets").tolist() == encoder.encode("Many wordlets").tolist()
